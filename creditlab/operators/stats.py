@@ -49,6 +49,8 @@ def label_correlations(df: DataFrame, features: list[str] = S.FEATURE_COLUMNS,
     """Pearson correlation of each feature with the label over rows where both are set.
 
     NULL when either side is constant over those rows or fewer than two rows.
+    Built from the stable central-moment aggregates, so a constant feature never
+    divides by zero.
     """
     y = F.col(label).cast("double")
     aggs, structs = [], []
@@ -57,7 +59,8 @@ def label_correlations(df: DataFrame, features: list[str] = S.FEATURE_COLUMNS,
         xs, ys = _paired(x, y), _paired(y, x)
         aggs += [
             F.count(_paired(x, y)).alias(f"__n{i}"),
-            F.corr(x, y).alias(f"__r{i}"),
+            F.try_divide(
+                F.covar_samp(x, y), F.sqrt(F.var_samp(xs) * F.var_samp(ys))).alias(f"__r{i}"),
             (F.min(xs) < F.max(xs)).alias(f"__vx{i}"),
             (F.min(ys) < F.max(ys)).alias(f"__vy{i}"),
         ]
