@@ -378,3 +378,11 @@ FEATURE_MEAN_SHIFT_SQL = (
         for i, n in enumerate(S.FEATURE_COLUMNS)
     )
 )
+
+# Label and 80 slots of each labelled training row, NULL slots as 0.0, one row per slot.
+TRAINING_EXAMPLES_SQL = (
+    f"SELECT rowno, CAST(SeriousDlqin2yrs AS DOUBLE) AS label, CAST(s.i - 1 AS INTEGER) AS slot, "
+    f"coalesce(CAST(list_extract(v, s.i) AS DOUBLE), 0e0) AS value FROM (SELECT rowno, SeriousDlqin2yrs, "
+    f"[{', '.join(f'CAST({n} AS DOUBLE)' for n in S.FEATURE_COLUMNS)}] AS v FROM ({TRAINING_FEATURE_TABLE_SQL}) "
+    f"WHERE SeriousDlqin2yrs IS NOT NULL), range(1, {len(S.FEATURE_COLUMNS) + 1}) AS s(i)"
+)

@@ -232,12 +232,18 @@ class TrainedModel:
         return self.summary.sparkSession.read.parquet(f"{self.location}/{name}")
 
 
-def _input_fingerprint(spark: SparkSession, path: str) -> int:
+def input_digest(spark: SparkSession, path: str) -> str:
+    """A digest of an input's file listing (paths, sizes, modification times).
+
+    Only file metadata is read; it changes whenever a file is added, replaced
+    or rewritten, so outputs keyed by it are never reused for other data.
+    """
     listing = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
         .select(F.xxhash64("path", "length", "modificationTime").alias("h"))
     )
-    return int(listing.agg(F.coalesce(F.sum("h"), F.lit(0))).first()[0])
+    value = listing.agg(F.coalesce(F.sum("h"), F.lit(0))).first()[0]
+    return f"{int(value) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
 def trained_model(spark: SparkSession, input_path: str, cutoff: int = S.DEFAULT_CUTOFF,
@@ -248,7 +254,7 @@ def trained_model(spark: SparkSession, input_path: str, cutoff: int = S.DEFAULT_
     listing (paths, sizes, modification times) and the settings, so scoring jobs
     load the model a training job saved instead of refitting it.
     """
-    key = (input_path, _input_fingerprint(spark, input_path), cutoff, tuple(asdict(settings).items()))
+    key = (input_path, input_digest(spark, input_path), cutoff, tuple(asdict(settings).items()))
     digest = hashlib.sha1(repr(key).encode()).hexdigest()[:16]
     location = workspace.fixed_location(spark, f"credit-model-{digest}")
     try:
