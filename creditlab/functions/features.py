@@ -47,15 +47,34 @@ def cleaned_columns(raw: dict[str, Column] | None = None) -> dict[str, Column]:
     }
 
 
-def feature_columns(raw: dict[str, Column] | None = None) -> dict[str, Column]:
-    """The 80 feature expressions, keyed by name, in vector-slot order."""
+def shared_columns(raw: dict[str, Column] | None = None) -> dict[str, Column]:
+    """Cleaned values and intermediate results that many features read."""
     r = raw or _raw()
     c = cleaned_columns(r)
+    dr = r[S.DEBT_RATIO]
+    return {
+        "dep_c": c[S.DEPENDENTS], "inc_c": c[S.INCOME], "dr_c": c[S.DEBT_RATIO], "u_c": c[S.UTILIZATION],
+        "p30_c": c[S.LATE_30_59], "p60_c": c[S.LATE_60_89], "p90_c": c[S.LATE_90], "late": c[S.LATE_TOTAL],
+        "revolving": O.difference(r[S.OPEN_LINES], r[S.REAL_ESTATE]),
+        "log_debt": O.floored_log_product(c[S.INCOME], c[S.DEBT_RATIO], floor=1),
+        "raw_ratio": F.when(dr == F.lit(0), F.lit(0.0).cast("float")).otherwise(dr),
+    }
+
+
+def feature_columns(raw: dict[str, Column] | None = None,
+                    shared: dict[str, Column] | None = None) -> dict[str, Column]:
+    """The 80 feature expressions, keyed by name, in vector-slot order.
+
+    ``shared`` may map the names of ``shared_columns`` to columns already
+    computed by an earlier projection, so they are evaluated once per row.
+    """
+    r = raw or _raw()
+    sh = shared or shared_columns(r)
     u, dr, inc, dep = r[S.UTILIZATION], r[S.DEBT_RATIO], r[S.INCOME], r[S.DEPENDENTS]
     age, opn, re_ = r[S.AGE], r[S.OPEN_LINES], r[S.REAL_ESTATE]
     p30, p60, p90 = r[S.LATE_30_59], r[S.LATE_60_89], r[S.LATE_90]
-    dep_c, inc_c, dr_c, u_c = c[S.DEPENDENTS], c[S.INCOME], c[S.DEBT_RATIO], c[S.UTILIZATION]
-    p30_c, p60_c, p90_c, late = c[S.LATE_30_59], c[S.LATE_60_89], c[S.LATE_90], c[S.LATE_TOTAL]
+    dep_c, inc_c, dr_c, u_c = sh["dep_c"], sh["inc_c"], sh["dr_c"], sh["u_c"]
+    p30_c, p60_c, p90_c, late = sh["p30_c"], sh["p60_c"], sh["p90_c"], sh["late"]
 
     f = {}
     # Missing values, zero values and the utilization outlier.
@@ -65,15 +84,15 @@ def feature_columns(raw: dict[str, Column] | None = None) -> dict[str, Column]:
     no_income = O.equals_flag(inc, 0)
     f["NoIncome"] = no_income
     f["ZeroDebtRatio"] = O.equals_flag(dr, 0)
-    raw_ratio = F.when(dr == F.lit(0), F.lit(0.0).cast("float")).otherwise(dr)
+    raw_ratio = sh["raw_ratio"]
     f["UnknownIncomeDebtRatio"] = raw_ratio
     f["WeirdRevolvingUtilization"] = O.outlier_value(u, S.UTILIZATION_OUTLIER_LIMIT)
 
     # Debt, credit mix and debt-to-income.
     f["ZeroRevolvingUtilization"] = O.equals_flag(u, 0)
-    log_debt = O.floored_log_product(inc_c, dr_c, floor=1)
+    log_debt = sh["log_debt"]
     f["LogDebt"] = log_debt
-    revolving = O.difference(opn, re_)
+    revolving = sh["revolving"]
     f["RevolvingLines"] = revolving
     f["HasRevolvingLines"] = O.above_flag(revolving, 0)
     f["HasRealEstateLoans"] = O.above_flag(re_, 0)
@@ -180,13 +199,19 @@ def with_features(df: DataFrame, keep: list[str] | None = None,
                   features: list[str] | None = None) -> DataFrame:
     """Project ``keep`` columns followed by the chosen features (all 80 by default).
 
-    One ``select``: Catalyst prunes the predictors a subset of features does not
-    read, so a narrow request scans only the columns it needs.
+    Two stacked projections: the first computes the cleaned values and shared
+    intermediates once per row, the second the features from them.  Both run
+    in one whole-stage-generated loop, and Catalyst prunes the predictors a
+    subset of features does not read, so the scan reads only what is needed.
     """
     keep = list(keep or [])
-    cols = feature_columns()
     chosen = features or S.FEATURE_COLUMNS
-    return df.select(*[F.col(k) for k in keep], *[cols[n].alias(n) for n in chosen])
+    shared = shared_columns()
+    names = {k: f"__{k}" for k in shared}
+    carried = [c for c in dict.fromkeys([*keep, *S.PREDICTORS]) if c in df.columns]
+    stage = df.select(*[F.col(c) for c in carried], *[col.alias(names[k]) for k, col in shared.items()])
+    cols = feature_columns(shared={k: F.col(v) for k, v in names.items()})
+    return stage.select(*[F.col(k) for k in keep], *[cols[n].alias(n) for n in chosen])
 
 
 def with_cleaned_inputs(df: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -49,27 +49,28 @@ def label_correlations(df: DataFrame, features: list[str] = S.FEATURE_COLUMNS,
     """Pearson correlation of each feature with the label over rows where both are set.
 
     NULL when either side is constant over those rows or fewer than two rows.
-    Built from the stable central-moment aggregates, so a constant feature never
-    divides by zero.
+    Rows are unfolded into (slot, value, label) records and grouped by slot:
+    the per-slot aggregation is small generated code, partial aggregates are
+    merged per task, and the stable central-moment aggregates never divide a
+    constant feature by zero.
     """
     y = F.col(label).cast("double")
-    aggs, structs = [], []
-    for i, name in enumerate(features):
-        x = F.col(name).cast("double")
-        xs, ys = _paired(x, y), _paired(y, x)
-        aggs += [
-            F.count(_paired(x, y)).alias(f"__n{i}"),
-            F.try_divide(
-                F.covar_samp(x, y), F.sqrt(F.var_samp(xs) * F.var_samp(ys))).alias(f"__r{i}"),
-            (F.min(xs) < F.max(xs)).alias(f"__vx{i}"),
-            (F.min(ys) < F.max(ys)).alias(f"__vy{i}"),
-        ]
-        ok = (F.col(f"__n{i}") >= 2) & F.col(f"__vx{i}") & F.col(f"__vy{i}")
-        structs.append(F.struct(
-            F.lit(i).alias("slot"), F.lit(name).alias("feature"), F.col(f"__n{i}").alias("rows"),
-            F.when(ok, F.col(f"__r{i}")).alias("correlation"),
-        ))
-    return _rows_of(df.agg(*aggs), structs)
+    pairs = df.where(y.isNotNull()).select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("slot"), F.col(c).cast("double").alias("x"), y.alias("y"))
+        for i, c in enumerate(features)
+    ]))).where(F.col("x").isNotNull())
+    x, yy = F.col("x"), F.col("y")
+    per_slot = pairs.groupBy("slot").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.covar_samp(x, yy).alias("cov"), F.var_samp(x).alias("vx"), F.var_samp(yy).alias("vy"),
+        (F.min(x) < F.max(x)).alias("x_varies"), (F.min(yy) < F.max(yy)).alias("y_varies"),
+    )
+    names = df.sparkSession.createDataFrame(list(enumerate(features)), "slot int, feature string")
+    ok = (F.col("rows") >= 2) & F.col("x_varies") & F.col("y_varies")
+    return names.join(per_slot, "slot", "left").select(
+        "slot", "feature", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
+        F.when(ok, F.try_divide(F.col("cov"), F.sqrt(F.col("vx") * F.col("vy")))).alias("correlation"),
+    )
 
 
 def _pair_sums(batches, k: int, shift: np.ndarray):

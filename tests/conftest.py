@@ -1,19 +1,16 @@
 import os
-import sys
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+from creditlab.session import builder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     checkpoints = tmp_path_factory.mktemp("checkpoints")
     session = (
-        SparkSession.builder.master("local[*]")
-        .appName("creditlab-tests")
+        builder("creditlab-tests").master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
