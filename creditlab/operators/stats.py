@@ -40,122 +40,127 @@ def flag_rates(df: DataFrame, flags: list[str] = S.FLAG_FEATURES, label: str = S
     )
 
 
-def _paired(x: Column, y: Column) -> Column:
-    return F.when(y.isNotNull(), x)
+def _pair_moments_of_task(batches, k: int):
+    """Per-task central moments of every ordered pair of columns over rows where both are set.
 
-
-def label_correlations(df: DataFrame, features: list[str] = S.FEATURE_COLUMNS,
-                       label: str = S.LABEL) -> DataFrame:
-    """Pearson correlation of each feature with the label over rows where both are set.
-
-    NULL when either side is constant over those rows or fewer than two rows.
-    Rows are unfolded into (slot, value, label) records and grouped by slot:
-    the per-slot aggregation is small generated code, partial aggregates are
-    merged per task, and the stable central-moment aggregates never divide a
-    constant feature by zero.
+    Batches are folded into running sums one at a time.  Values are shifted by
+    the column means of the task's first batch, which keeps the sums small, so
+    the conversion to central moments at the end loses no precision.
     """
-    y = F.col(label).cast("double")
-    pairs = df.where(y.isNotNull()).select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("slot"), F.col(c).cast("double").alias("x"), y.alias("y"))
-        for i, c in enumerate(features)
-    ]))).where(F.col("x").isNotNull())
-    x, yy = F.col("x"), F.col("y")
-    per_slot = pairs.groupBy("slot").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.covar_samp(x, yy).alias("cov"), F.var_samp(x).alias("vx"), F.var_samp(yy).alias("vy"),
-        (F.min(x) < F.max(x)).alias("x_varies"), (F.min(yy) < F.max(yy)).alias("y_varies"),
-    )
-    names = df.sparkSession.createDataFrame(list(enumerate(features)), "slot int, feature string")
-    ok = (F.col("rows") >= 2) & F.col("x_varies") & F.col("y_varies")
-    return names.join(per_slot, "slot", "left").select(
-        "slot", "feature", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-        F.when(ok, F.try_divide(F.col("cov"), F.sqrt(F.col("vx") * F.col("vy")))).alias("correlation"),
-    )
-
-
-def _pair_sums(batches, k: int, shift: np.ndarray):
-    """Per-task co-moment sums of every feature pair over rows where both are set."""
+    shift = None
     n = np.zeros((k, k))
-    sx = np.zeros((k, k))
-    sxx = np.zeros((k, k))
-    sxy = np.zeros((k, k))
+    sa = np.zeros((k, k))
+    saa = np.zeros((k, k))
+    sab = np.zeros((k, k))
     lo = np.full((k, k), np.inf)
     hi = np.full((k, k), -np.inf)
-    seen = False
     for pdf in batches:
         if pdf.empty:
             continue
-        seen = True
-        x = pdf.to_numpy(dtype=float, na_value=np.nan) - shift
+        x = pdf.to_numpy(dtype=float, na_value=np.nan)
         m = ~np.isnan(x)
+        if shift is None:
+            counts = m.sum(axis=0)
+            shift = np.where(counts > 0, np.where(m, x, 0.0).sum(axis=0) / np.maximum(counts, 1), 0.0)
+        xs = np.where(m, x - shift, 0.0)
         mf = m.astype(float)
-        xz = np.where(m, x, 0.0)
-        n += mf.T @ mf
-        sx += xz.T @ mf          # sum of a over rows where b is set: [a, b]
-        sxx += (xz * xz).T @ mf
-        sxy += xz.T @ xz
+        n += mf.T @ mf                  # [a, b]: rows where both a and b are set
+        sa += xs.T @ mf                 # [a, b]: sum of a over those rows
+        saa += (xs * xs).T @ mf         # [a, b]: sum of a squared over those rows
+        sab += xs.T @ xs                # [a, b]: sum of a times b
         pos = np.where(m, x, np.inf)
         neg = np.where(m, x, -np.inf)
         col_lo, col_hi = pos.min(axis=0), neg.max(axis=0)
-        for a in range(k):
-            # min/max of every feature over the rows where feature a is set
-            rows = m[:, a]
+        for b in range(k):
+            # min and max of every column a over the rows where column b is set
+            rows = m[:, b]
             if rows.all():
-                lo[a] = np.fmin(lo[a], col_lo)
-                hi[a] = np.fmax(hi[a], col_hi)
+                lo[:, b] = np.fmin(lo[:, b], col_lo)
+                hi[:, b] = np.fmax(hi[:, b], col_hi)
             elif rows.any():
-                lo[a] = np.fmin(lo[a], pos[rows].min(axis=0))
-                hi[a] = np.fmax(hi[a], neg[rows].max(axis=0))
-    if not seen:
+                lo[:, b] = np.fmin(lo[:, b], pos[rows].min(axis=0))
+                hi[:, b] = np.fmax(hi[:, b], neg[rows].max(axis=0))
+    if shift is None:
         return
     a_idx, b_idx = np.triu_indices(k, 1)
+    nn = n[a_idx, b_idx]
+    safe = np.maximum(nn, 1.0)
+    mean_a = sa[a_idx, b_idx] / safe
+    mean_b = sa[b_idx, a_idx] / safe
     yield pd.DataFrame({
-        "slot_a": a_idx.astype("int32"), "slot_b": b_idx.astype("int32"),
-        "n": n[a_idx, b_idx],
-        "sa": sx[a_idx, b_idx], "sb": sx[b_idx, a_idx],
-        "saa": sxx[a_idx, b_idx], "sbb": sxx[b_idx, a_idx],
-        "sab": sxy[a_idx, b_idx],
-        # feature a over rows where b is set is [b, a] in lo/hi
-        "lo_a": lo[b_idx, a_idx], "hi_a": hi[b_idx, a_idx],
-        "lo_b": lo[a_idx, b_idx], "hi_b": hi[a_idx, b_idx],
+        "slot_a": a_idx.astype("int32"), "slot_b": b_idx.astype("int32"), "n": nn,
+        "mean_a": mean_a + shift[a_idx], "mean_b": mean_b + shift[b_idx],
+        "m2_a": saa[a_idx, b_idx] - nn * mean_a * mean_a,
+        "m2_b": saa[b_idx, a_idx] - nn * mean_b * mean_b,
+        "c_ab": sab[a_idx, b_idx] - nn * mean_a * mean_b,
+        "lo_a": lo[a_idx, b_idx], "hi_a": hi[a_idx, b_idx],
+        "lo_b": lo[b_idx, a_idx], "hi_b": hi[b_idx, a_idx],
     })
 
 
-PAIR_SUMS_SCHEMA = (
-    "slot_a int, slot_b int, n double, sa double, sb double, saa double, sbb double, sab double, "
+PAIR_MOMENTS_SCHEMA = (
+    "slot_a int, slot_b int, n double, mean_a double, mean_b double, m2_a double, m2_b double, c_ab double, "
     "lo_a double, hi_a double, lo_b double, hi_b double"
 )
 
 
-def correlation_matrix(df: DataFrame, features: list[str] = S.FEATURE_COLUMNS) -> DataFrame:
-    """Pearson correlation of every pair of features (slot_a < slot_b), pairwise complete.
+def pair_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Pearson correlation of every pair of columns (slot_a < slot_b), pairwise complete.
 
-    Each task folds its rows into per-pair sums with matrix products (rows are
-    never paired with each other), so the shuffle carries one record per pair
-    and task however many rows there are.  Values are shifted by the feature
-    means first, which keeps the sums numerically stable.
+    One pass over the rows: each task folds its rows into per-pair central
+    moments with matrix products (rows are never paired with each other), and
+    the per-task moments are merged exactly (parallel-variance formulas) by a
+    grouped aggregation over one record per pair and task.  NULL where a side
+    is constant over the shared rows or fewer than two rows are shared.
     """
-    k = len(features)
-    x = df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(features)])
-    means = x.agg(*[F.avg(c).alias(c) for c in x.columns]).first()
-    shift = np.array([0.0 if means[c] is None else float(means[c]) for c in x.columns])
-    sums = x.mapInPandas(lambda it: _pair_sums(it, k, shift), PAIR_SUMS_SCHEMA)
-    total = sums.groupBy("slot_a", "slot_b").agg(
-        F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("sb").alias("sb"),
-        F.sum("saa").alias("saa"), F.sum("sbb").alias("sbb"), F.sum("sab").alias("sab"),
+    k = len(columns)
+    x = df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(columns)])
+    parts = x.mapInPandas(lambda it: _pair_moments_of_task(it, k), PAIR_MOMENTS_SCHEMA).where(F.col("n") > 0)
+    pair = ["slot_a", "slot_b"]
+    totals = parts.groupBy(*pair).agg(
+        F.sum("n").alias("tot_n"),
+        (F.sum(F.col("n") * F.col("mean_a")) / F.sum("n")).alias("tot_mean_a"),
+        (F.sum(F.col("n") * F.col("mean_b")) / F.sum("n")).alias("tot_mean_b"),
         F.min("lo_a").alias("lo_a"), F.max("hi_a").alias("hi_a"),
         F.min("lo_b").alias("lo_b"), F.max("hi_b").alias("hi_b"),
     )
-    n = F.col("n")
-    cov = n * F.col("sab") - F.col("sa") * F.col("sb")
-    va = n * F.col("saa") - F.col("sa") * F.col("sa")
-    vb = n * F.col("sbb") - F.col("sb") * F.col("sb")
-    varies = (F.col("lo_a") < F.col("hi_a")) & (F.col("lo_b") < F.col("hi_b"))
-    corr = F.least(F.greatest(cov / F.sqrt(va * vb), F.lit(-1.0)), F.lit(1.0))
-    return total.select(
-        "slot_a", "slot_b", n.cast("long").alias("rows"),
-        F.when((n >= 2) & varies & (va > 0) & (vb > 0), corr).alias("correlation"),
+    da, db = F.col("mean_a") - F.col("tot_mean_a"), F.col("mean_b") - F.col("tot_mean_b")
+    merged = parts.drop("lo_a", "hi_a", "lo_b", "hi_b").join(totals, pair).groupBy(*pair).agg(
+        F.first("tot_n").alias("tot_n"),
+        F.sum(F.col("m2_a") + F.col("n") * da * da).alias("tot_m2_a"),
+        F.sum(F.col("m2_b") + F.col("n") * db * db).alias("tot_m2_b"),
+        F.sum(F.col("c_ab") + F.col("n") * da * db).alias("tot_c"),
+        F.first(F.col("lo_a") < F.col("hi_a")).alias("varies_a"), F.first(F.col("lo_b") < F.col("hi_b")).alias("varies_b"),
     )
+    ok = (F.col("tot_n") >= 2) & F.col("varies_a") & F.col("varies_b") & (F.col("tot_m2_a") > 0) & (F.col("tot_m2_b") > 0)
+    corr = F.least(F.greatest(F.try_divide(F.col("tot_c"), F.sqrt(F.col("tot_m2_a") * F.col("tot_m2_b"))), F.lit(-1.0)),
+                   F.lit(1.0))
+    every_pair = df.sparkSession.createDataFrame(
+        [(a, b) for a in range(k) for b in range(a + 1, k)], "slot_a int, slot_b int")
+    return every_pair.join(merged, pair, "left").select(
+        *pair, F.coalesce(F.col("tot_n"), F.lit(0)).cast("long").alias("rows"),
+        F.when(ok, corr).alias("correlation"),
+    )
+
+
+def correlation_matrix(df: DataFrame, features: list[str] = S.FEATURE_COLUMNS) -> DataFrame:
+    """Pairwise Pearson correlations between the features (slot_a < slot_b)."""
+    return pair_correlations(df, features)
+
+
+def label_correlations(df: DataFrame, features: list[str] = S.FEATURE_COLUMNS,
+                       label: str = S.LABEL) -> DataFrame:
+    """Pearson correlation of each feature with the label over rows where both are set.
+
+    The label is one more column of the pairwise computation; its pairs with
+    each feature are the result.  NULL when either side is constant over the
+    shared rows or fewer than two rows are shared.
+    """
+    k = len(features)
+    pairs = pair_correlations(df, [*features, label]).where(F.col("slot_b") == F.lit(k))
+    names = df.sparkSession.createDataFrame(list(enumerate(features)), "slot int, feature string")
+    return names.join(pairs.withColumnRenamed("slot_a", "slot"), "slot").select(
+        "slot", "feature", "rows", "correlation")
 
 
 def degenerate_features(df: DataFrame, features: list[str] = S.FEATURE_COLUMNS) -> DataFrame:

@@ -89,7 +89,7 @@ def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=S.FEATURE_COLUMNS, outputCol=VECTOR_COL, handleInvalid="error")
 
 
-def default_fit_partitions(rows: int, rows_per_partition: int = 250_000, minimum: int = 8) -> int:
+def default_fit_partitions(rows: int, rows_per_partition: int = 250_000, minimum: int = 16) -> int:
     """A layout that depends only on the data size, so reruns rebuild the same trees."""
     return max(minimum, math.ceil(rows / rows_per_partition))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlab import schema as S
 from creditlab.sources import credit_file as cf
+from creditlab.sources.layout import spread
 
 CREDIT_FILE = "credit_file"
 APPLICATIONS = "loan_applications"
@@ -21,7 +22,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
 def credit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
