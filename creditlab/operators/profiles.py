@@ -153,7 +153,7 @@ def approx_quantiles(df: DataFrame, columns: list[str], quantiles: list[float],
     missing = F.array_repeat(F.lit(None).cast("double"), len(quantiles))
     return (
         out.select(name, F.posexplode(F.coalesce(F.col("values"), missing)).alias("i", "value"))
-        .select(name, qs.getItem(F.col("i")).alias("q"), "value")
+        .select(name, F.element_at(qs, F.col("i") + 1).alias("q"), "value")
     )
 
 
