@@ -261,7 +261,14 @@ def trained_model(spark: SparkSession, input_path: str, cutoff: int = S.DEFAULT_
         summary = spark.read.parquet(f"{location}/summary")
     except AnalysisException:
         summary = run_training_job(spark, input_path, location, cutoff, settings, input_format=input_format)
-    return TrainedModel(location, summary, PipelineModel.load(f"{location}/model"))
+    if location not in _LOADED:
+        _LOADED[location] = PipelineModel.load(f"{location}/model")
+    return TrainedModel(location, summary, _LOADED[location])
+
+
+# Pipelines already loaded in this process, by run folder; a run folder is
+# written once and never changed, so its loaded model stays valid.
+_LOADED: dict[str, PipelineModel] = {}
 
 
 def main(argv: list[str] | None = None) -> None:

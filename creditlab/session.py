@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF: dict[str, str] = {
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",  # see fit_generated_code_for_jit
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -33,3 +33,18 @@ def builder(app_name: str = "creditlab", conf: dict[str, str] | None = None) ->
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         b = b.config(key, value)
     return b
+
+
+SPARK_DEFAULT_HUGE_METHOD_LIMIT = "65535"
+JIT_FRIENDLY_HUGE_METHOD_LIMIT = "8000"
+
+
+def fit_generated_code_for_jit(spark: SparkSession) -> None:
+    """Lower the whole-stage code size limit to what the JVM still compiles.
+
+    Only changes a session still at Spark's default limit; a value the user
+    set is kept.  Plans whose generated method stays small are unaffected.
+    """
+    key = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(key, SPARK_DEFAULT_HUGE_METHOD_LIMIT) == SPARK_DEFAULT_HUGE_METHOD_LIMIT:
+        spark.conf.set(key, JIT_FRIENDLY_HUGE_METHOD_LIMIT)
