@@ -162,8 +162,12 @@ def _value_key(c: Column) -> Column:
     return F.when(c == F.lit(0), F.lit(0)).otherwise(c)
 
 
-def approx_distinct(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct non-NULL values per column (HyperLogLog++)."""
+def approx_distinct(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.02) -> DataFrame:
+    """Approximate distinct non-NULL values per column (HyperLogLog++).
+
+    ``rsd`` is the relative standard deviation: 0.02 keeps two deviations
+    within 4%, with a 4096-register sketch per column and task.
+    """
     columns = columns or df.columns
     aggs = [
         F.approx_count_distinct(_value_key(F.col(c)).cast(df.schema[c].dataType), rsd).alias(f"__d{i}")

@@ -143,7 +143,7 @@ def predictor_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct values of each typed column."""
-    return P.approx_distinct(tables.borrowers(spark, data_dir), rsd=0.01)
+    return P.approx_distinct(tables.borrowers(spark, data_dir), rsd=0.02)
 
 
 def income_median_by_age_band_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,10 +55,14 @@ class ForestSettings:
     seed: int = 42
 
     def classifier(self) -> RandomForestClassifier:
+        """The estimator.  Caching node ids per row (checkpointed into the
+        session's checkpoint folder) spares re-walking every tree at each level
+        and does not change the fitted trees."""
         return RandomForestClassifier(
             labelCol=LABEL_COL, featuresCol=VECTOR_COL, numTrees=self.num_trees,
             maxDepth=self.max_depth, maxBins=self.max_bins, impurity=self.impurity,
             featureSubsetStrategy=self.feature_subset, seed=self.seed,
+            cacheNodeIds=True, checkpointInterval=10,
         )
 
 
@@ -117,6 +121,7 @@ def fit_forest(feature_table: DataFrame, settings: ForestSettings = ForestSettin
     and sorted within them, so the bootstrap samples, and hence the trees, are
     the same on every rerun with the same data and settings.
     """
+    workspace.work_root(feature_table.sparkSession)  # node-id caching checkpoints there
     examples = training_examples(feature_table)
     if partitions is None:
         partitions = default_fit_partitions(examples.count())
