@@ -117,16 +117,19 @@ def fit_forest(feature_table: DataFrame, settings: ForestSettings = ForestSettin
                partitions: int | None = None) -> PipelineModel:
     """Fit the forest on a feature table's labelled rows and wrap it with its feature stages.
 
-    Rows are hash-partitioned on the row key into a fixed number of partitions
-    and sorted within them, so the bootstrap samples, and hence the trees, are
-    the same on every rerun with the same data and settings.
+    Rows are dealt round-robin into a number of partitions that depends only on
+    the row count, and sorted within them.  Spark sorts each input partition
+    before dealing, so the same input layout (such as a written feature table)
+    always gives the same partitions, the same bootstrap samples and hence the
+    same trees.  Dealing rather than hashing the key keeps the partitions even
+    when one line is repeated very many times.
     """
     workspace.work_root(feature_table.sparkSession)  # node-id caching checkpoints there
     examples = training_examples(feature_table)
     if partitions is None:
         partitions = default_fit_partitions(examples.count())
     laid_out = (
-        examples.repartition(partitions, S.ROW_KEY)
+        examples.repartition(partitions)
         .sortWithinPartitions(S.ROW_KEY, LABEL_COL, *S.FEATURE_COLUMNS)
     )
     vectors = assembler().transform(laid_out).select(S.ROW_KEY, LABEL_COL, VECTOR_COL)
