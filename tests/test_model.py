@@ -65,3 +65,22 @@ def test_training_examples_have_80_slots_without_key_or_label(spark, small_dir):
     assert tuple(counts) == (80, 80) or tuple(counts)[0] % 80 == 0
     assert ex.where(F.col("value").isNull()).count() == 0
     assert ex.select(F.min("slot"), F.max("slot")).first() == (0, 79)
+
+
+def test_holdout_lift_table_matches_brute_force(spark, run, small_dir):
+    from creditlab.plans import monitoring as MO
+
+    lift = {r.decile: r for r in MO.holdout_lift_table(spark, small_dir, cutoff=1200).collect()}
+    scores = sorted(((-r.probability, r.rowno, r.SeriousDlqin2yrs) for r in run.table("holdout_scores").collect()
+                     if r.SeriousDlqin2yrs is not None))
+    n = len(scores)
+    bad_total = sum(1 for s in scores if s[2] == 1.0)
+    captured = 0
+    for d in range(1, 11):
+        members = [s for i, s in enumerate(scores) if i * 10 // n + 1 == d]
+        bad = sum(1 for s in members if s[2] == 1.0)
+        captured += bad
+        assert lift[d].rows == len(members) and lift[d].delinquents == bad
+        if bad_total:
+            assert lift[d].capture == pytest.approx(captured / bad_total)
+            assert lift[d].lift == pytest.approx((bad / len(members)) / (bad_total / n))
