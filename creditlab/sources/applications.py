@@ -48,14 +48,17 @@ def latest_labels(outcomes: DataFrame) -> DataFrame:
     """The latest recorded label per application, from labelled outcome rows.
 
     Rows with a NULL label are ignored; ``records`` counts the distinct
-    (application, recorded_at) pairs.  Rows equal in both are copies.
+    (application, recorded_at) pairs.  Rows equal in both are copies; they
+    collapse in each task before any shuffle (the distinct count aggregates on
+    application and time first), so a record repeated very many times costs
+    one row per task.  The result is hash-partitioned on the application key,
+    which the joins that follow reuse.
     """
     labelled = outcomes.where(F.col(S.LABEL).isNotNull())
-    per_record = labelled.groupBy(S.APPLICATION_ID, S.RECORDED_AT).agg(F.first(S.LABEL).alias(S.LABEL))
-    return per_record.groupBy(S.APPLICATION_ID).agg(
+    return labelled.groupBy(S.APPLICATION_ID).agg(
         F.max(S.RECORDED_AT).alias(S.RECORDED_AT),
         F.max_by(S.LABEL, S.RECORDED_AT).alias(S.LABEL),
-        F.count(F.lit(1)).alias("records"),
+        F.count_distinct(S.RECORDED_AT).alias("records"),
     )
 
 
