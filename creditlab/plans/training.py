@@ -202,8 +202,9 @@ def run_training_job(spark: SparkSession, input_path: str, output_dir: str,
     """Read, validate, split, featurise, count, fit, evaluate and save.
 
     Writes under ``output_dir``: ``quarantine`` (problem fields),
-    ``training_features``, ``model`` (the pipeline), ``holdout_scores`` and
-    ``summary`` (training_rows, trees, holdout_rows, holdout_auc), in that order.
+    ``training_features``, ``model`` (the pipeline), ``holdout_features``,
+    ``holdout_scores`` and ``summary`` (training_rows, trees, holdout_rows,
+    holdout_auc), in that order.
     """
     out = output_dir.rstrip("/")
     lines = read_delivered(spark, input_path, input_format)
@@ -217,6 +218,7 @@ def run_training_job(spark: SparkSession, input_path: str, output_dir: str,
     model = fit_forest(features, settings, fit_partitions or default_fit_partitions(training_rows))
     model.write().overwrite().save(f"{out}/model")
     holdout = SP.holdout_rows(typed, cutoff)
+    _write(FE.with_features(holdout, keep=[S.ROW_KEY, S.LABEL]), f"{out}/holdout_features")
     scores = _write(score(model, holdout, [S.ROW_KEY, S.LABEL]), f"{out}/holdout_scores")
     # A global aggregate: exactly one row, also for an empty holdout.
     summary = RK.auc(scores, PROBABILITY, S.LABEL).select(
@@ -279,6 +281,27 @@ def trained_model(spark: SparkSession, input_path: str, cutoff: int = S.DEFAULT_
 _LOADED: dict[str, PipelineModel] = {}
 
 
+def variant_summary(base: TrainedModel, settings: ForestSettings) -> DataFrame:
+    """Refit with other settings on a finished run's written feature tables.
+
+    Same split and features as ``base`` without re-reading the delivered
+    file; the summary has the same columns as the training job's.
+    """
+    spark = base.summary.sparkSession
+    features = base.table("training_features")
+    training_rows = features.count()
+    model = fit_forest(features, settings, default_fit_partitions(training_rows))
+    scores = score_feature_rows(model, base.table("holdout_features"), [S.ROW_KEY, S.LABEL])
+    out = workspace.new_location(spark, "forest-variant")
+    scores = _write(scores, f"{out}/holdout_scores")
+    return RK.auc(scores, PROBABILITY, S.LABEL).select(
+        F.lit(training_rows).cast("long").alias("training_rows"),
+        F.lit(settings.num_trees).cast("int").alias("trees"),
+        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("holdout_rows"),
+        F.col("auc").alias("holdout_auc"),
+    )
+
+
 def main(argv: list[str] | None = None) -> None:
     """Command line: ``python -m creditlab.plans.training INPUT OUTPUT [--cutoff N]``."""
     parser = argparse.ArgumentParser(description="Train the credit delinquency forest.")

@@ -84,3 +84,14 @@ def test_holdout_lift_table_matches_brute_force(spark, run, small_dir):
         if bad_total:
             assert lift[d].capture == pytest.approx(captured / bad_total)
             assert lift[d].lift == pytest.approx((bad / len(members)) / (bad_total / n))
+
+
+def test_size_curve_and_depths_share_the_split(spark, run, small_dir):
+    curve = {r.trees: r.holdout_auc for r in MR.forest_size_curve(spark, small_dir, cutoff=1200).collect()}
+    assert sorted(curve) == [10, 25, 50, 100, 200]
+    assert all(0.0 <= v <= 1.0 for v in curve.values())
+    evaluation = MR.holdout_evaluation(spark, small_dir, cutoff=1200).first()
+    assert curve[200] == evaluation.auc
+    depths = {r.max_depth: r for r in MR.forest_depth_comparison(spark, small_dir, cutoff=1200).collect()}
+    rows = run.summary.first().training_rows
+    assert sorted(depths) == [4, 10] and all(d.training_rows == rows for d in depths.values())
