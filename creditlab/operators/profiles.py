@@ -14,7 +14,7 @@ from creditlab import schema as S
 from creditlab.sources import credit_file as cf
 
 
-def _rows_of(agg_row: DataFrame, structs: list[Column]) -> DataFrame:
+def rows_of(agg_row: DataFrame, structs: list[Column]) -> DataFrame:
     """Turn a one-row aggregate into one output row per struct."""
     return agg_row.select(F.inline(F.array(*structs)))
 
@@ -31,7 +31,7 @@ def missing_values(df: DataFrame, columns: list[str] | None = None) -> DataFrame
         F.count(F.lit(1)).alias("__rows"),
         *[count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(columns)],
     )
-    return _rows_of(agg, [
+    return rows_of(agg, [
         F.struct(
             F.lit(c).alias("column"), F.col(f"__n{i}").alias("nulls"), F.col("__rows").alias("rows"),
             (F.col(f"__n{i}") / F.col("__rows")).alias("share"),
@@ -60,7 +60,7 @@ def sentinel_codes(df: DataFrame, columns: list[str] = S.LATE_COUNTS,
                 F.lit(c).alias("column"), F.lit(code).alias("code"),
                 F.col(f"__r{i}_{j}").alias("rows"), F.col(f"__m{i}_{j}").alias("mixed"),
             ))
-    return _rows_of(df.agg(*aggs), structs)
+    return rows_of(df.agg(*aggs), structs)
 
 
 def utilization_outliers(df: DataFrame, column: str = S.UTILIZATION,
@@ -94,7 +94,7 @@ def malformed_fields(lines: DataFrame) -> DataFrame:
             F.lit(n).alias("column"), F.col(f"__m{i}").alias("missing"),
             F.col(f"__i{i}").alias("invalid"), F.col(f"__l{i}").cast("int").alias("longest"),
         ))
-    return _rows_of(body.agg(*aggs), structs)
+    return rows_of(body.agg(*aggs), structs)
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ def summary_stats(df: DataFrame, columns: list[str]) -> DataFrame:
             F.when(F.col(f"__c{i}") >= 2, F.col(f"__s{i}")).alias("stddev"),
             F.col(f"__lo{i}").alias("min"), F.col(f"__hi{i}").alias("max"),
         ))
-    return _rows_of(df.agg(*aggs), structs)
+    return rows_of(df.agg(*aggs), structs)
 
 
 def approx_quantiles(df: DataFrame, columns: list[str], quantiles: list[float],
@@ -149,7 +149,7 @@ def approx_quantiles(df: DataFrame, columns: list[str], quantiles: list[float],
         F.struct(F.lit(c).alias(name), F.col(f"__q{i}").alias("values"))
         for i, c in enumerate(columns)
     ]
-    out = _rows_of(df.agg(*aggs), structs)
+    out = rows_of(df.agg(*aggs), structs)
     missing = F.array_repeat(F.lit(None).cast("double"), len(quantiles))
     return (
         out.select(name, F.posexplode(F.coalesce(F.col("values"), missing)).alias("i", "value"))
@@ -173,7 +173,7 @@ def approx_distinct(df: DataFrame, columns: list[str] | None = None, rsd: float
         F.approx_count_distinct(_value_key(F.col(c)).cast(df.schema[c].dataType), rsd).alias(f"__d{i}")
         for i, c in enumerate(columns)
     ]
-    return _rows_of(df.agg(*aggs), [
+    return rows_of(df.agg(*aggs), [
         F.struct(F.lit(c).alias("column"), F.col(f"__d{i}").alias("distinct_values"))
         for i, c in enumerate(columns)
     ])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlab import schema as S
-from creditlab.operators.profiles import _rows_of, count_if
+from creditlab.operators.profiles import rows_of, count_if
 
 
 def flag_rates(df: DataFrame, flags: list[str] = S.FLAG_FEATURES, label: str = S.LABEL) -> DataFrame:
@@ -34,7 +34,7 @@ def flag_rates(df: DataFrame, flags: list[str] = S.FLAG_FEATURES, label: str = S
                 F.col(f"__b{i}_{v}").alias("borrowers"), F.col(f"__d{i}_{v}").alias("delinquents"),
             ))
     return (
-        _rows_of(labelled.agg(*aggs), structs)
+        rows_of(labelled.agg(*aggs), structs)
         .where(F.col("borrowers") > 0)
         .withColumn("rate", F.col("delinquents") / F.col("borrowers"))
     )
@@ -171,7 +171,7 @@ def degenerate_features(df: DataFrame, features: list[str] = S.FEATURE_COLUMNS)
     flags cost two records per task.  Float keys are normalised by Spark, so
     0.0 and -0.0 count as one value.
     """
-    nulls = _rows_of(
+    nulls = rows_of(
         df.agg(*[count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(features)]),
         [F.struct(F.lit(i).alias("slot"), F.col(f"__n{i}").alias("nulls")) for i in range(len(features))],
     )
@@ -210,7 +210,7 @@ def feature_moments(df: DataFrame, features: list[str] = S.FEATURE_COLUMNS) -> D
     aggs = []
     for i, c in enumerate(features):
         aggs += [F.avg(F.col(c).cast("double")).alias(f"__m{i}"), count_if(F.col(c).isNull()).alias(f"__n{i}")]
-    return _rows_of(df.agg(*aggs), [
+    return rows_of(df.agg(*aggs), [
         F.struct(F.lit(i).alias("slot"), F.lit(c).alias("feature"),
                  F.col(f"__m{i}").alias("mean"), F.col(f"__n{i}").alias("nulls"))
         for i, c in enumerate(features)

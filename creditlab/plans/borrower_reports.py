@@ -161,7 +161,7 @@ def income_median_by_age_band_approx(spark: SparkSession, data_dir: str) -> Data
 # ---------------------------------------------------------------- SQL statements
 
 
-def _typed_field_sql(name: str, data_type) -> str:
+def typed_field_sql(name: str, data_type) -> str:
     if data_type.typeName() == "integer":
         return (f"CASE WHEN regexp_full_match({name}, '-?[0-9]+') "
                 f"THEN TRY_CAST({name} AS INTEGER) END")
@@ -173,7 +173,7 @@ def _typed_field_sql(name: str, data_type) -> str:
 # The typed borrower table: header lines dropped, each field parsed by its rule.
 TYPED_CREDIT_FILE_SQL = (
     "SELECT "
-    + ", ".join(f"{_typed_field_sql(n, t)} AS {n}" for n, t in S.BORROWER_FIELDS)
+    + ", ".join(f"{typed_field_sql(n, t)} AS {n}" for n, t in S.BORROWER_FIELDS)
     + " FROM credit_file WHERE rowno IS DISTINCT FROM 'rowno'"
 )
 
@@ -281,7 +281,7 @@ def _malformed_sql() -> str:
     parts = []
     for n, t in S.BORROWER_FIELDS:
         missing = f"({n} IS NULL OR {n} = 'NA')"
-        bad = f"(NOT {missing} AND ({_typed_field_sql(n, t)}) IS NULL)"
+        bad = f"(NOT {missing} AND ({typed_field_sql(n, t)}) IS NULL)"
         parts.append(
             f"SELECT '{n}' AS \"column\", count(*) FILTER (WHERE {missing}) AS missing, "
             f"count(*) FILTER (WHERE {bad}) AS invalid, "

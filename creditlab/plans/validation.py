@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlab import schema as S
 from creditlab import tables, workspace
+from creditlab.plans.borrower_reports import typed_field_sql
 from creditlab.sources import credit_file as cf
 
 
@@ -35,9 +36,7 @@ def credit_file_validation(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _problem_sql(name: str, data_type) -> str:
-    from creditlab.plans.borrower_reports import _typed_field_sql
-
-    bad = f"NOT ({name} IS NULL OR {name} = 'NA') AND ({_typed_field_sql(name, data_type)}) IS NULL"
+    bad = f"NOT ({name} IS NULL OR {name} = 'NA') AND ({typed_field_sql(name, data_type)}) IS NULL"
     return (f"SELECT rowno, '{name}' AS \"column\", {name} AS value, 'invalid' AS reason "
             f"FROM body WHERE {bad}")
 
