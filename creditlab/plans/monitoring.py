@@ -114,13 +114,11 @@ def holdout_lift_table(spark: SparkSession, data_dir: str, cutoff: int = S.DEFAU
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col(S.LABEL) == F.lit(1), F.lit(1))).alias("delinquents"),
     )
-    # ten rows: the windows below run over the whole (bounded) table
-    everything = Window.partitionBy()
-    upto = Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, 0)
-    overall = F.sum("delinquents").over(everything) / F.sum("rows").over(everything)
+    totals = RK.running_totals(per, ["decile"], ["delinquents", "rows"])
     rate = F.col("delinquents") / F.col("rows")
-    return per.select(
+    overall = F.try_divide(F.col("delinquents_total"), F.col("rows_total"))
+    return totals.select(
         "decile", "rows", "delinquents", rate.alias("rate"),
         F.try_divide(rate, overall).alias("lift"),
-        F.try_divide(F.sum("delinquents").over(upto), F.sum("delinquents").over(everything)).alias("capture"),
+        F.try_divide(F.col("delinquents_cum"), F.col("delinquents_total")).alias("capture"),
     )
