@@ -95,3 +95,12 @@ def test_size_curve_and_depths_share_the_split(spark, run, small_dir):
     depths = {r.max_depth: r for r in MR.forest_depth_comparison(spark, small_dir, cutoff=1200).collect()}
     rows = run.summary.first().training_rows
     assert sorted(depths) == [4, 10] and all(d.training_rows == rows for d in depths.values())
+
+
+def test_cross_validation_folds_cover_the_labelled_rows(spark, run, small_dir):
+    folds = sorted(MR.cross_validated_forest_auc(spark, small_dir, cutoff=1200).collect())
+    labelled = run.table("training_features").where(F.col(S.LABEL).isNotNull()).count()
+    assert [f.fold for f in folds] == [0, 1, 2, 3, 4]
+    assert all(f.training_rows + f.validation_rows == labelled for f in folds)
+    assert sum(f.validation_rows for f in folds) == labelled
+    assert all(f.auc is None or 0.0 <= f.auc <= 1.0 for f in folds)
