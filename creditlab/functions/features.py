@@ -134,8 +134,8 @@ def feature_columns(raw: dict[str, Column] | None = None,
     f["ExcessUtilization"] = O.above_flag(u_c, 1)
     minor = O.total(p30_c, p60_c)
     f["NumberOfTime3089DaysPastDueNotWorse"] = minor
-    f["Never3089DaysPastDueNotWorse"] = never_60 * never_30
-    f["NeverPastDue"] = never_90 + never_60 * never_30
+    f["Never3089DaysPastDueNotWorse"] = O.flag_product(never_60, never_30)
+    f["NeverPastDue"] = O.flag_sum(never_90, O.flag_product(never_60, never_30))
     f["LogRevolvingUtilizationTimesLines"] = O.ln1p(O.flt(revolving) * O.flt(u_c))
 
     # Per-line ratios.

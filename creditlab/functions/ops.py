@@ -90,6 +90,22 @@ def divisible_flag(x, n: int) -> Column:
     return flag((_col(x) % F.lit(n)) == F.lit(0))
 
 
+def flag_product(*flags) -> Column:
+    """Product of 0/1 flags: 1 only where every flag is 1."""
+    acc = _col(flags[0])
+    for f in flags[1:]:
+        acc = acc * _col(f)
+    return acc
+
+
+def flag_sum(*terms) -> Column:
+    """Sum of flags (or flag products): how many of the conditions hold."""
+    acc = _col(terms[0])
+    for t in terms[1:]:
+        acc = acc + _col(t)
+    return acc
+
+
 def ratio(a, b) -> Column:
     """a / b as double; NULL when b is 0 or either is NULL."""
     return F.try_divide(dbl(a), dbl(b))

@@ -76,3 +76,10 @@ def test_float_product_stays_single_precision(spark, ansi):
 def test_shifted_log_is_not_filled(spark, ansi):
     rows = [(17,), (18,), (27,), (None,)]
     assert values(spark, rows, "age int", O.shifted_log10("age", 17)) == [None, 0.0, 1.0, None]
+
+
+def test_flag_combinations(spark, ansi):
+    rows = [(1, 1, 1), (1, 0, 1), (0, 0, 0)]
+    assert values(spark, rows, "a int, b int, c int", O.flag_product("a", "b")) == [1, 0, 0]
+    # a sum, not a logical AND: a clean record scores 2
+    assert values(spark, rows, "a int, b int, c int", O.flag_sum("c", O.flag_product("a", "b"))) == [2, 1, 0]
