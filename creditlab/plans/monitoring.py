@@ -4,11 +4,14 @@
 distribution among new applications with its distribution in the training
 rows (population stability index over training-quantile bins).
 ``holdout_lift_table`` shows how the forest concentrates delinquents in its
-highest-scored holdout deciles.
+highest-scored holdout deciles, and ``branch_score_skew_report`` which
+branches' applicants score unlike the population.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from creditlab import schema as S
 from creditlab import tables
 from creditlab.functions import features as FE
 from creditlab.operators import ranking as RK
+from creditlab.plans import application_scoring as AS
 from creditlab.plans import model_reports as MR
 from creditlab.plans.feature_reports import training_feature_table
 from creditlab.sources import applications as A
@@ -122,3 +126,28 @@ def holdout_lift_table(spark: SparkSession, data_dir: str, cutoff: int = S.DEFAU
         F.try_divide(rate, overall).alias("lift"),
         F.try_divide(F.col("delinquents_cum"), F.col("delinquents_total")).alias("capture"),
     )
+
+
+def branch_score_skew_report(spark: SparkSession, data_dir: str, cutoff: int = S.DEFAULT_CUTOFF,
+                             bands: int = 10) -> DataFrame:
+    """Per branch: how its applicants spread over the score deciles of all applications.
+
+    All scored applications are cut into ``bands`` equal-size bands by score;
+    a branch like the whole population has a tenth of its applications in
+    each.  ``top_share`` is its share in the highest band and ``psi`` the
+    population stability index of its band mix against the even mix.
+    """
+    scores = AS.scored_applications(spark, data_dir, cutoff)
+    banded = RK.equal_size_bands(scores, ["probability", S.APPLICATION_ID], bands=bands)
+    per = banded.groupBy(A.branch().alias("branch"), "band").agg(F.count(F.lit(1)).alias("n"))
+    even = 1.0 / bands
+    floor = F.lit(PSI_FLOOR)
+    empty_term = (PSI_FLOOR - even) * math.log(PSI_FLOOR / even)
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("branch"))
+    with_share = per.withColumn("share", share)
+    term = (F.greatest(F.col("share"), floor) - F.lit(even)) * F.log(F.greatest(F.col("share"), floor) / F.lit(even))
+    return with_share.groupBy("branch").agg(
+        F.sum("n").alias("applications"),
+        F.coalesce(F.sum(F.when(F.col("band") == F.lit(bands), F.col("share"))), F.lit(0.0)).alias("top_share"),
+        (F.sum(term) + (F.lit(bands) - F.count(F.lit(1))) * F.lit(empty_term)).alias("psi"),
+    )

@@ -41,3 +41,23 @@ def test_psi_matches_brute_force(spark, small_dir, monkeypatch):
                        * math.log(max(a.get(k, 0), 1e-6) / max(t.get(k, 0), 1e-6)) for k in set(a.index) | set(t.index))
             got = [r.psi for r in rows if r.slot == slot and r.month == month][0]
             assert math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-12), (name, month, got, want)
+
+
+def test_branch_score_skew_matches_brute_force(spark, small_dir):
+    from creditlab.plans import application_scoring as AS
+
+    report = {r.branch: r for r in MO.branch_score_skew_report(spark, small_dir, cutoff=1200).collect()}
+    scores = sorted((r.probability, r.application_id, r.branch_code)
+                    for r in AS.scored_applications(spark, small_dir, cutoff=1200).collect())
+    n = len(scores)
+    per = {}
+    for i, (_, _, code) in enumerate(scores):
+        branch = None if code is None else code.strip().upper()
+        per.setdefault(branch, []).append(i * 10 // n + 1)
+    assert set(report) == set(per)
+    for branch, bands in list(per.items())[:40]:
+        shares = [bands.count(b) / len(bands) for b in range(1, 11)]
+        psi = sum((max(s, 1e-6) - 0.1) * math.log(max(s, 1e-6) / 0.1) for s in shares)
+        assert report[branch].applications == len(bands)
+        assert math.isclose(report[branch].top_share, shares[9], abs_tol=1e-12)
+        assert math.isclose(report[branch].psi, psi, rel_tol=1e-9, abs_tol=1e-9)
