@@ -151,3 +151,27 @@ def test_column_names_cleanup(spark):
     assert mapping[4].delivered == "NumberOfTime30-59DaysPastDueNotWorse"
     renamed = cf.clean_column_names(spark.createDataFrame([(1,)], "`a-b` int"))
     assert renamed.columns == ["ab"]
+
+
+def test_validation_writes_both_tables_and_fails_on_an_unreadable_file(spark, tmp_path):
+    from creditlab.plans import validation as VA
+
+    good = _lines(spark, [line(rowno="1"), line(rowno="2", age="x"), line(rowno="rowno")])
+    problems = VA.validate_delivery(spark, good, str(tmp_path / "ok"))
+    assert sorted(r.reason for r in problems.collect()) == ["header", "invalid"]
+    assert [r.rowno for r in spark.read.parquet(str(tmp_path / "ok" / "borrowers")).collect()] == [1]
+    bad = _lines(spark, [line(rowno="x", age="y")])
+    with pytest.raises(ValueError, match="no delivered line parses"):
+        VA.validate_delivery(spark, bad, str(tmp_path / "bad"))
+
+
+def test_training_command_line_on_a_csv_delivery(spark, tmp_path):
+    from creditlab.plans import training as TR
+
+    path = tmp_path / "delivered.csv"
+    path.write_text(EDGE_CSV)
+    out = tmp_path / "run"
+    TR.main([str(path), str(out), "--cutoff", "9", "--format", "csv", "--trees", "10"])
+    summary = spark.read.parquet(str(out / "summary")).first()
+    assert summary.training_rows == 9 and summary.trees == 10 and summary.holdout_rows == 2
+    assert spark.read.parquet(str(out / "quarantine")).where(F.col("reason") == "header").count() == 1
