@@ -9,10 +9,11 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a scan with fewer partitions than the cluster has cores over all of them.
 
     An input of a few large files (one row group, or an unsplittable CSV) is
-    read by a few tasks; the per-row work after it (parsing, 80 features)
-    would then run on a few cores.  Fewer partitions than cores also bounds the
-    input to a few splits' worth of data, so the extra shuffle is small.
-    Inputs already split wider are left as they are.
+    read by a few tasks; the per-row work after it (parsing, 80 features,
+    validation) would then run on a few cores.  Dealing the rows out costs one
+    shuffle of the raw input and buys parallelism for everything after it.
+    Filters and column pruning still reach the scan, below the shuffle.
+    Inputs already split at least as wide as the cluster are left as they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
