@@ -202,14 +202,16 @@ def run_training_job(spark: SparkSession, input_path: str, output_dir: str,
     """Read, validate, split, featurise, count, fit, evaluate and save.
 
     Writes under ``output_dir``: ``quarantine`` (problem fields),
-    ``training_features``, ``model`` (the pipeline), ``holdout_features``,
+    ``borrowers`` (the typed rows), ``training_features``, ``model`` (the
+    pipeline), ``holdout_features``,
     ``holdout_scores`` and ``summary`` (training_rows, trees, holdout_rows,
     holdout_auc), in that order.
     """
     out = output_dir.rstrip("/")
     lines = read_delivered(spark, input_path, input_format)
     cf.field_problems(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
-    typed = cf.typed_borrowers(lines)
+    # Parsed once and written: every later step reads typed columns, not text.
+    typed = _write(cf.typed_borrowers(lines), f"{out}/borrowers")
     if typed.where(F.col(typed.columns[0]).isNotNull()).limit(1).count() == 0:
         raise ValueError(f"no line of {input_path} has a readable row key")
     features = _write(FE.with_features(SP.training_rows(typed, cutoff), keep=[S.ROW_KEY, S.LABEL]),
