@@ -2,7 +2,7 @@
 
 The borrower table is one flat row per borrower: a row key, the delinquency
 label and ten predictors.  Jobs bind delivered fields by position, so the order
-of ``BORROWER_COLUMNS`` is part of the data contract, as are the 80 feature
+of ``BORROWER_COLUMNS`` is part of the data layout, as are the 80 feature
 names of ``FEATURE_COLUMNS``, whose position is the slot in the model vector.
 """
 

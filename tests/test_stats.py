@@ -89,7 +89,7 @@ def test_flag_rates_skip_absent_values(spark):
     assert [(r.value, r.borrowers, r.delinquents, r.rate) for r in rows] == [(1, 2, 1, 0.5)]
 
 
-def test_pandas_reference_agrees_on_a_dense_table(spark):
+def test_agrees_with_numpy_on_a_dense_table(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(300, 4))
     x[:, 1] += x[:, 0]
