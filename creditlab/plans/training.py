@@ -98,9 +98,31 @@ def default_fit_partitions(rows: int, rows_per_partition: int = 250_000, minimum
     return max(minimum, math.ceil(rows / rows_per_partition))
 
 
-def training_examples(feature_table: DataFrame) -> DataFrame:
-    """Key, label and the 80 slots of each labelled row (NULL features as 0.0)."""
+NULLS_FILL = "fill"
+NULLS_SKIP = "skip"
+NULLS_ERROR = "error"
+
+
+def training_examples(feature_table: DataFrame, nulls: str = NULLS_FILL) -> DataFrame:
+    """Key, label and the 80 slots of each labelled row.
+
+    ``nulls`` decides what a NULL feature does: ``fill`` gives it 0.0 (the
+    default), ``skip`` leaves the row out, ``error`` fails the job on the first
+    such row.  Rows with a NULL label are always left out.
+    """
     labelled = feature_table.where(F.col(S.LABEL).isNotNull())
+    any_null = F.lit(False)
+    for n in S.FEATURE_COLUMNS:
+        any_null = any_null | F.col(n).isNull()
+    if nulls == NULLS_SKIP:
+        labelled = labelled.where(~any_null)
+    elif nulls == NULLS_ERROR:
+        labelled = labelled.withColumn(
+            S.LABEL, F.when(any_null, F.raise_error(F.concat(
+                F.lit("NULL feature on training row "), F.coalesce(F.col(S.ROW_KEY).cast("string"), F.lit("NULL")),
+            ))).otherwise(F.col(S.LABEL)))
+    elif nulls != NULLS_FILL:
+        raise ValueError(f"unknown NULL handling {nulls!r}")
     return fill_features(labelled).withColumn(LABEL_COL, F.col(S.LABEL).cast("double"))
 
 
@@ -114,7 +136,7 @@ def examples_by_slot(feature_table: DataFrame) -> DataFrame:
 
 
 def fit_forest(feature_table: DataFrame, settings: ForestSettings = ForestSettings(),
-               partitions: int | None = None) -> PipelineModel:
+               partitions: int | None = None, nulls: str = NULLS_FILL) -> PipelineModel:
     """Fit the forest on a feature table's labelled rows and wrap it with its feature stages.
 
     Rows are dealt round-robin into a number of partitions that depends only on
@@ -125,7 +147,7 @@ def fit_forest(feature_table: DataFrame, settings: ForestSettings = ForestSettin
     when one line is repeated very many times.
     """
     workspace.work_root(feature_table.sparkSession)  # node-id caching checkpoints there
-    examples = training_examples(feature_table)
+    examples = training_examples(feature_table, nulls)
     if partitions is None:
         partitions = default_fit_partitions(examples.count())
     laid_out = (
@@ -198,7 +220,8 @@ def read_delivered(spark: SparkSession, path: str, input_format: str = "parquet"
 
 def run_training_job(spark: SparkSession, input_path: str, output_dir: str,
                      cutoff: int = S.DEFAULT_CUTOFF, settings: ForestSettings = ForestSettings(),
-                     fit_partitions: int | None = None, input_format: str = "parquet") -> DataFrame:
+                     fit_partitions: int | None = None, input_format: str = "parquet",
+                     nulls: str = NULLS_FILL) -> DataFrame:
     """Read, validate, split, featurise, count, fit, evaluate and save.
 
     Writes under ``output_dir``: ``quarantine`` (problem fields),
@@ -217,7 +240,7 @@ def run_training_job(spark: SparkSession, input_path: str, output_dir: str,
     features = _write(FE.with_features(SP.training_rows(typed, cutoff), keep=[S.ROW_KEY, S.LABEL]),
                       f"{out}/training_features")
     training_rows = features.count()
-    model = fit_forest(features, settings, fit_partitions or default_fit_partitions(training_rows))
+    model = fit_forest(features, settings, fit_partitions or default_fit_partitions(training_rows), nulls)
     model.write().overwrite().save(f"{out}/model")
     holdout = SP.holdout_rows(typed, cutoff)
     _write(FE.with_features(holdout, keep=[S.ROW_KEY, S.LABEL]), f"{out}/holdout_features")
@@ -313,10 +336,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
     parser.add_argument("--trees", type=int, default=ForestSettings.num_trees)
+    parser.add_argument("--nulls", choices=[NULLS_FILL, NULLS_SKIP, NULLS_ERROR], default=NULLS_FILL,
+                        help="a NULL feature is filled with 0, skips its row, or fails the job")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("credit-model-training").getOrCreate()
     settings = ForestSettings(num_trees=args.trees, max_depth=args.max_depth)
-    summary = run_training_job(spark, args.input, args.output, args.cutoff, settings, input_format=args.format)
+    summary = run_training_job(spark, args.input, args.output, args.cutoff, settings,
+                               input_format=args.format, nulls=args.nulls)
     summary.show(truncate=False)
 
 

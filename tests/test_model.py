@@ -104,3 +104,19 @@ def test_cross_validation_folds_cover_the_labelled_rows(spark, run, small_dir):
     assert all(f.training_rows + f.validation_rows == labelled for f in folds)
     assert sum(f.validation_rows for f in folds) == labelled
     assert all(f.auc is None or 0.0 <= f.auc <= 1.0 for f in folds)
+
+
+def test_null_feature_handling(spark):
+    from creditlab import schema as S2
+
+    cols = [S2.ROW_KEY, S2.LABEL, *S2.FEATURE_COLUMNS]
+    rows = [(1, 1.0, *([1.0] * 80)), (2, 0.0, *([None] * 79 + [2.0])), (3, None, *([0.0] * 80))]
+    schema = ", ".join(f"`{c}` {'int' if c == S2.ROW_KEY else 'double'}" for c in cols)
+    table = spark.createDataFrame(rows, schema)
+    filled = TR.training_examples(table).collect()
+    assert sorted(r.rowno for r in filled) == [1, 2]
+    assert [r.Logage for r in filled if r.rowno == 2] == [2.0]
+    assert [r.LogDebt for r in filled if r.rowno == 2] == [0.0]
+    assert [r.rowno for r in TR.training_examples(table, TR.NULLS_SKIP).collect()] == [1]
+    with pytest.raises(Exception, match="NULL feature on training row 2"):
+        TR.training_examples(table, TR.NULLS_ERROR).collect()
