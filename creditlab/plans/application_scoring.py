@@ -100,3 +100,17 @@ def high_risk_applications(spark: SparkSession, data_dir: str, threshold: float
     scores = scored_applications(spark, data_dir, cutoff)
     return scores.where(F.col(TR.PROBABILITY) >= F.lit(threshold)).select(
         S.APPLICATION_ID, S.BRANCH_CODE, S.SUBMITTED_AT, TR.PROBABILITY)
+
+
+def branch_outcome_calibration(spark: SparkSession, data_dir: str, cutoff: int = S.DEFAULT_CUTOFF) -> DataFrame:
+    """Per branch: labelled scored applications, mean probability, observed rate and their gap.
+
+    A branch whose observed delinquency runs well above its mean score is one
+    the model under-rates; the gap is observed_rate - mean_probability.
+    """
+    rows = _scored_outcomes(spark, data_dir, cutoff)
+    return rows.groupBy(A.branch().alias("branch")).agg(
+        F.count(F.lit(1)).alias("applications"),
+        F.avg(TR.PROBABILITY).alias("mean_probability"),
+        F.avg(F.when(F.col(S.LABEL) == F.lit(1), F.lit(1.0)).otherwise(F.lit(0.0))).alias("observed_rate"),
+    ).withColumn("gap", F.col("observed_rate") - F.col("mean_probability"))

@@ -61,3 +61,23 @@ def test_branch_score_skew_matches_brute_force(spark, small_dir):
         assert report[branch].applications == len(bands)
         assert math.isclose(report[branch].top_share, shares[9], abs_tol=1e-12)
         assert math.isclose(report[branch].psi, psi, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_branch_outcome_calibration_matches_brute_force(spark, small_dir):
+    from creditlab.plans import application_scoring as AS
+    from creditlab.plans import application_reports as AR
+
+    got = {r.branch: r for r in AS.branch_outcome_calibration(spark, small_dir, cutoff=1200).collect()}
+    labels = {r.application_id: r.SeriousDlqin2yrs for r in AR.latest_labels(spark, small_dir).collect()}
+    per = {}
+    for r in AS.scored_applications(spark, small_dir, cutoff=1200).collect():
+        if r.application_id in labels:
+            branch = None if r.branch_code is None else r.branch_code.strip().upper()
+            per.setdefault(branch, []).append((r.probability, labels[r.application_id]))
+    assert set(got) == set(per)
+    for branch, pairs in per.items():
+        mean_p = sum(p for p, _ in pairs) / len(pairs)
+        rate = sum(1 for _, y in pairs if y == 1.0) / len(pairs)
+        assert got[branch].applications == len(pairs)
+        assert math.isclose(got[branch].mean_probability, mean_p, rel_tol=1e-9)
+        assert math.isclose(got[branch].gap, rate - mean_p, rel_tol=1e-9, abs_tol=1e-12)
