@@ -277,7 +277,8 @@ def input_digest(spark: SparkSession, path: str) -> str:
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
         .select(F.xxhash64("path", "length", "modificationTime").alias("h"))
     )
-    value = listing.agg(F.coalesce(F.sum("h"), F.lit(0))).first()[0]
+    # XOR is order-free and cannot overflow, unlike a sum of 64-bit hashes.
+    value = listing.agg(F.coalesce(F.bit_xor("h"), F.lit(0))).first()[0]
     return f"{int(value) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 

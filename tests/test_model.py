@@ -120,3 +120,12 @@ def test_null_feature_handling(spark):
     assert [r.rowno for r in TR.training_examples(table, TR.NULLS_SKIP).collect()] == [1]
     with pytest.raises(Exception, match="NULL feature on training row 2"):
         TR.training_examples(table, TR.NULLS_ERROR).collect()
+
+
+def test_input_digest_is_stable_and_follows_new_files(spark, tmp_path):
+    path = str(tmp_path / "many")
+    spark.range(1000).repartition(20).write.parquet(path)
+    first = TR.input_digest(spark, path)
+    assert TR.input_digest(spark, path) == first
+    spark.range(10).write.mode("append").parquet(path)
+    assert TR.input_digest(spark, path) != first
