@@ -28,6 +28,9 @@ from creditlab.tables import table_path
 UNLABELLED_ROWS = 20_000
 #: Used where no label tells the share of good documents.
 DEFAULT_PRIOR = 0.5
+#: The estimate is lowered by this part of the bad share.  One that is too high leaves a whole kind of bad text
+#: unlearned, as its risk is held at zero too early; one that is too low only shifts the scores a little.
+CAUTION = 0.2
 
 
 def features(texts: pa.Array) -> np.ndarray:
@@ -115,7 +118,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Q
     sample = labelled_texts(docs, labels, label, TRAINING_ROWS).unionByName(web)
     rows = sample.mapInArrow(describe, "doc_id long, label double, x array<double>").toPandas().sort_values(["doc_id", "label"])
     known = rows[rows["label"] >= 0]
-    prior = float(np.clip(known["label"].mean(), 0.01, 0.99)) if len(known) else DEFAULT_PRIOR
+    share = known["label"].mean() if len(known) else DEFAULT_PRIOR
+    prior = float(np.clip(share - CAUTION * (1 - share), 0.01, 0.99))
     good, unlabelled = rows[rows["label"] == 1]["x"], rows[rows["label"] == -1]["x"]
     if not len(good) or not len(unlabelled):
         return QualityModel(prior)
