@@ -48,7 +48,7 @@ class WaveletMatrix:
     def planes_of(ids: np.ndarray, digits: int) -> np.ndarray:
         planes = np.zeros((digits, -(-len(ids) // 8)), np.uint8)
         for level in range(digits):
-            bit = (ids >> (digits - 1 - level)) & 1 == 1
+            bit = (ids & ids.dtype.type(1 << (digits - 1 - level))) != 0
             planes[level] = np.packbits(bit)
             ids = np.concatenate([ids[~bit], ids[bit]])
         return planes

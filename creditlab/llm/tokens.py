@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
@@ -56,7 +56,7 @@ class WordEncoder:
     def _forget(self) -> None:
         self.slots: dict[str, int] = {}
         self.parts: dict[str, list[int]] = {}
-        self.starts, self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.starts, self.counts, self.ids = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint32)
 
     def _part(self, part: str) -> list[int]:
         """Ids of lower-case Latin letters, or of a run of punctuation."""
@@ -85,9 +85,9 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         found = self._words(words)
-        counts = np.fromiter(map(len, found), np.int64, len(found))
+        counts = np.fromiter(map(len, found), np.int32, len(found))
         self.slots.update(zip(words, range(len(self.starts), len(self.starts) + len(words))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
+        self.starts = np.concatenate([self.starts, (len(self.ids) + np.cumsum(counts) - counts).astype(np.int32)])
         self.counts = np.concatenate([self.counts, counts])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, counts.sum())])
 
@@ -98,13 +98,17 @@ class WordEncoder:
         distinct = coded.dictionary.to_pylist()
         if len(self.slots) + len(distinct) > self.most_words:
             self._forget()
-        if new := [w for w in distinct if w not in self.slots]:
-            self._learn(new)
-        slot = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        slots = np.fromiter(map(self.slots.get, distinct, repeat(-1)), np.int32, len(distinct))
+        new = np.flatnonzero(slots < 0)
+        if len(new):
+            slots[new] = np.arange(len(self.starts), len(self.starts) + len(new))
+            self._learn([distinct[k] for k in new])
+        slot = slots[coded.indices.to_numpy()]
         counts = self.counts[slot]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        place = np.repeat(self.starts[slot] - ends[:-1], counts) + np.arange(ends[-1])
-        return self.ids[place], ends[offsets]
+        ends = np.concatenate([[0], np.cumsum(counts, dtype=np.int32)])
+        place = np.repeat(self.starts[slot] - ends[:-1], counts)
+        place += np.arange(ends[-1], dtype=np.int32)
+        return self.ids[place], ends[offsets].astype(np.int64)
 
 
 @lru_cache(maxsize=1)
