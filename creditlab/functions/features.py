@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from creditlab import schema as S
 from creditlab.functions import ops as O
-from creditlab.session import fit_generated_code_for_jit
 
 
 def _raw() -> dict[str, Column]:
@@ -204,10 +203,9 @@ def with_features(df: DataFrame, keep: list[str] | None = None,
     intermediates once per row, the second the features from them.  Catalyst
     prunes the predictors a subset of features does not read, so the scan
     reads only what is needed.  The generated code of all 80 features exceeds
-    what the JVM JIT-compiles as one method, so the session's code size limit
-    is lowered to that bound (``session.fit_generated_code_for_jit``).
+    what the JVM compiles as one method; jobs therefore run on a session from
+    ``session.builder`` or call ``session.fit_generated_code_for_jit``.
     """
-    fit_generated_code_for_jit(df.sparkSession)
     keep = list(keep or [])
     chosen = features or S.FEATURE_COLUMNS
     shared = shared_columns()

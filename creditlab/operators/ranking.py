@@ -3,54 +3,35 @@
 Running totals in a global order are the building block of exact ROC AUC,
 the Kolmogorov-Smirnov statistic and equal-size score bands.  A window over
 the whole table would sort every row in one task; instead the rows are
-range-partitioned on the ordering key, each task sums its own sorted slice,
-and the per-slice totals (one row per partition and group) are turned into
-offsets that are added back.  Memory per task stays bounded by the partition
-size, whatever the table size or the size of one group.
+cut into slices between fixed keys, each slice is summed by itself, and the
+slices' totals (one row per slice and group) are added back as offsets.  A
+row's slice follows from its own key, so a recomputed task gives the same sums.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-PART = "__part"
+SLICE = "__slice"
+SAMPLE_PER_SLICE = 50
 
 
-def _local_running_totals(batches, group_cols: list[str], value_cols: list[str], out_cols: list[str]):
-    """Inclusive running sums per group over one partition sorted by group and order.
+def _slice_bounds(df: DataFrame, order_by: list[str], slices: int) -> list[Column]:
+    """Keys that cut the rows into about equal slices, from a fixed number of rows chosen by hash."""
+    keys = df.select(*order_by)
+    sample = keys.orderBy(F.xxhash64(*order_by)).limit(slices * SAMPLE_PER_SLICE).orderBy(*order_by).collect()
+    chosen = [sample[i * len(sample) // slices] for i in range(1, slices)] if sample else []
+    return [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, keys.schema)]) for row in dict.fromkeys(chosen)]
 
-    Rows of a group are contiguous, so a group starts wherever the group key
-    changes; the sums of the last group carry over into the next Arrow batch.
-    """
-    part = TaskContext.get().partitionId()
-    last_key, carry = None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        vals = pdf[value_cols].astype("float64").reset_index(drop=True)
-        if group_cols:
-            key = pd.util.hash_pandas_object(pdf[group_cols], index=False).to_numpy()
-        else:
-            key = np.zeros(len(pdf), dtype="uint64")
-        starts = np.empty(len(key), dtype=bool)
-        starts[0] = True
-        starts[1:] = key[1:] != key[:-1]
-        gid = np.cumsum(starts)
-        sums = vals.groupby(gid).cumsum().to_numpy()
-        if last_key is not None and key[0] == last_key:
-            first = gid == gid[0]
-            sums[first] += carry
-        last_key, carry = key[-1], sums[-1].copy()
-        out = pdf.reset_index(drop=True)
-        for i, o in enumerate(out_cols):
-            out[o] = sums[:, i]
-        out[PART] = np.int32(part)
-        yield out
+
+def _slice_of(key: Column, bounds: list[Column], first: int = 0) -> Column:
+    """How many bounds lie below the key, by halving."""
+    if not bounds:
+        return F.lit(first)
+    middle = len(bounds) // 2
+    return F.when(key > bounds[middle], _slice_of(key, bounds[middle + 1:], first + middle + 1)).otherwise(
+        _slice_of(key, bounds[:middle], first))
 
 
 def running_totals(df: DataFrame, order_by: list[str], values: list[str],
@@ -63,33 +44,24 @@ def running_totals(df: DataFrame, order_by: list[str], values: list[str],
     to ``order_by``.
     """
     group_by = list(group_by or [])
-    spark = df.sparkSession
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cum_cols = [f"{v}_cum" for v in values]
-    ordered = df.repartitionByRange(partitions, *group_by, *order_by).sortWithinPartitions(*group_by, *order_by)
-    schema = T.StructType(
-        list(ordered.schema.fields)
-        + [T.StructField(o, T.DoubleType(), True) for o in cum_cols]
-        + [T.StructField(PART, T.IntegerType(), False)]
-    )
-    # Keys are unique in the ordering, so a recomputed slice gives the same sums.
-    local = ordered.mapInPandas(lambda it: _local_running_totals(it, group_by, values, cum_cols), schema)
-    # One row per partition and group: the slice's total, then the offset of
-    # every earlier slice of the same group and the group's grand total.
-    slices = local.groupBy(PART, *group_by).agg(*[F.max(o).alias(o) for o in cum_cols])
-    before = Window.partitionBy(*group_by).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*group_by)
-    offsets = slices.select(
-        F.col(PART).alias("__o_part"), *[F.col(g).alias(f"__o_{g}") for g in group_by],
-        *[F.coalesce(F.sum(o).over(before), F.lit(0.0)).alias(f"__off_{o}") for o in cum_cols],
-        *[F.sum(o).over(whole).alias(f"__tot_{v}") for o, v in zip(cum_cols, values)],
+    slices = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = _slice_of(F.struct(*order_by), _slice_bounds(df, order_by, slices))
+    rows = df.withColumn(SLICE, place)
+    inside = Window.partitionBy(SLICE, *group_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    totals = rows.groupBy(SLICE, *group_by).agg(*[F.coalesce(F.sum(F.col(v).cast("double")), F.lit(0.0)).alias(v) for v in values])
+    before = Window.partitionBy(*group_by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        F.col(SLICE).alias("__o_slice"), *[F.col(g).alias(f"__o_{g}") for g in group_by],
+        *[F.coalesce(F.sum(v).over(before), F.lit(0.0)).alias(f"__off_{v}") for v in values],
+        *[F.sum(v).over(Window.partitionBy(*group_by)).alias(f"__tot_{v}") for v in values],
     )
-    cond = F.col(PART) == F.col("__o_part")
+    summed = rows.withColumns({f"{v}_cum": F.coalesce(F.sum(F.col(v).cast("double")).over(inside), F.lit(0.0)) for v in values})
+    cond = F.col(SLICE) == F.col("__o_slice")
     for g in group_by:
         cond = cond & F.col(g).eqNullSafe(F.col(f"__o_{g}"))
-    return local.join(offsets, cond).select(
+    return summed.join(offsets, cond).select(
         *[F.col(c) for c in df.columns],
-        *[(F.col(o) + F.col(f"__off_{o}")).alias(o) for o in cum_cols],
+        *[(F.col(f"{v}_cum") + F.col(f"__off_{v}")).alias(f"{v}_cum") for v in values],
         *[F.col(f"__tot_{v}").alias(f"{v}_total") for v in values],
     )
 

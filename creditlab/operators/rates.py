@@ -37,8 +37,8 @@ def ten_year_band(x: Column) -> Column:
 
 
 def utilization_band(u_clean: Column, cap: int = 20) -> Column:
-    """floor(10 * utilization) capped at ``cap``, on the value widened to double."""
-    return F.least(F.floor(u_clean.cast("double") * F.lit(10.0)), F.lit(cap)).cast("int")
+    """floor(10 * utilization) capped at ``cap``, on the value widened to double; NULL stays NULL."""
+    return F.when(u_clean.isNotNull(), F.least(F.floor(u_clean.cast("double") * F.lit(10.0)), F.lit(cap))).cast("int")
 
 
 def income_status(income: Column) -> Column:

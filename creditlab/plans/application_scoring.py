@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from creditlab import schema as S
-from creditlab import tables
+from creditlab import tables, workspace
 from creditlab.operators import ranking as RK
 from creditlab.operators.profiles import count_if
 from creditlab.plans import training as TR
@@ -28,22 +27,31 @@ def score_applications(model: TR.PipelineModel, applications: DataFrame) -> Data
     return TR.score(model, distinct, [S.APPLICATION_ID, S.BRANCH_CODE, S.SUBMITTED_AT])
 
 
+def score_and_publish(spark: SparkSession, data_dir: str, cutoff: int = S.DEFAULT_CUTOFF) -> DataFrame:
+    """Score the data folder's applications into a new table and publish it for the monitoring jobs."""
+    run = TR.trained_model(spark, tables.table_path(data_dir, tables.CREDIT_FILE), cutoff)
+    applications = tables.applications(spark, data_dir)
+    location = workspace.new_location(spark, "application-scores")
+    score_applications(run.model, applications).write.parquet(location)
+    TR.publish(spark, _register(run, applications), location)
+    return spark.read.parquet(location)
+
+
 def scored_applications(spark: SparkSession, data_dir: str, cutoff: int = S.DEFAULT_CUTOFF) -> DataFrame:
-    """The written score table of the data folder's applications (scored once per model)."""
+    """The score table published last for these applications and this model; scores them if there is none."""
     run = TR.trained_model(spark, tables.table_path(data_dir, tables.CREDIT_FILE), cutoff)
-    apps_path = tables.table_path(data_dir, tables.APPLICATIONS)
-    digest = TR.input_digest(spark, apps_path)
-    location = f"{run.location}/application_scores-{digest}"
-    try:
-        return spark.read.parquet(location)
-    except AnalysisException:
-        score_applications(run.model, spark.read.parquet(apps_path)).write.mode("overwrite").parquet(location)
-        return spark.read.parquet(location)
+    location = TR.latest(spark, _register(run, tables.applications(spark, data_dir)))
+    return spark.read.parquet(location) if location else score_and_publish(spark, data_dir, cutoff)
+
+
+def _register(run: TR.TrainedModel, applications: DataFrame) -> str:
+    """Where the score tables of these applications under this model are noted."""
+    return f"{run.location}/scored-{TR.content_digest(applications).replace(':', '-')}"
 
 
 def application_batch_scoring(spark: SparkSession, data_dir: str, cutoff: int = S.DEFAULT_CUTOFF) -> DataFrame:
     """Probability of delinquency and 0.5-cut prediction of every distinct application."""
-    return scored_applications(spark, data_dir, cutoff).select(*SCORE_COLUMNS)
+    return score_and_publish(spark, data_dir, cutoff).select(*SCORE_COLUMNS)
 
 
 def application_score_summary_by_branch(spark: SparkSession, data_dir: str,

@@ -208,8 +208,9 @@ DELINQUENCY_BY_HISTORY_SQL = _rate_sql(
 DELINQUENCY_BY_AGE_BAND_SQL = _rate_sql("CAST(floor(age / 10) * 10 AS INTEGER)", "age_band")
 # Delinquency rate per tenth of cleaned utilization, capped at 20.
 DELINQUENCY_BY_UTILIZATION_BAND_SQL = _rate_sql(
+    "CASE WHEN RevolvingUtilizationOfUnsecuredLines IS NOT NULL THEN "
     "CAST(least(floor(CAST(CASE WHEN RevolvingUtilizationOfUnsecuredLines > 1000 THEN 0 "
-    "ELSE RevolvingUtilizationOfUnsecuredLines END AS DOUBLE) * 10), 20) AS INTEGER)",
+    "ELSE RevolvingUtilizationOfUnsecuredLines END AS DOUBLE) * 10), 20) AS INTEGER) END",
     "band",
 )
 # Delinquency rate per total of cleaned late counts.

@@ -20,11 +20,13 @@ from creditlab.functions import features as FE
 from creditlab.operators import profiles as P
 from creditlab.operators import stats as ST
 from creditlab.plans.borrower_reports import TYPED_CREDIT_FILE_SQL, training_borrowers
+from creditlab.session import fit_generated_code_for_jit
 from creditlab.sources import applications as A
 
 
 def training_feature_table(spark: SparkSession, data_dir: str, cutoff: int = S.DEFAULT_CUTOFF) -> DataFrame:
     """Row key, label and the 80 features of every training row."""
+    fit_generated_code_for_jit(spark)
     return FE.with_features(training_borrowers(spark, data_dir, cutoff), keep=[S.ROW_KEY, S.LABEL])
 
 
@@ -35,6 +37,7 @@ def distinct_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def application_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Application key and the 80 features of every distinct application."""
+    fit_generated_code_for_jit(spark)
     return FE.with_features(distinct_applications(spark, data_dir), keep=[S.APPLICATION_ID])
 
 

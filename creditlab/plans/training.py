@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import argparse
 import hashlib
-import math
+import time
 from dataclasses import asdict, dataclass
 
 from pyspark import StorageLevel
@@ -31,10 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from creditlab import schema as S
-from creditlab import workspace
+from creditlab import __version__, workspace
 from creditlab.functions import features as FE
 from creditlab.operators import ranking as RK
 from creditlab.operators import split as SP
+from creditlab.session import fit_generated_code_for_jit
 from creditlab.sources import credit_file as cf
 
 LABEL_COL = "label"
@@ -93,9 +94,9 @@ def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=S.FEATURE_COLUMNS, outputCol=VECTOR_COL, handleInvalid="error")
 
 
-def default_fit_partitions(rows: int, rows_per_partition: int = 250_000, minimum: int = 16) -> int:
-    """A layout that depends only on the data size, so reruns rebuild the same trees."""
-    return max(minimum, math.ceil(rows / rows_per_partition))
+#: Parts that the training rows are dealt into.  Each part draws its own bootstrap samples, so the number decides
+#: which trees come out; it never follows from the cluster or the input's files.
+FIT_PARTITIONS = 32
 
 
 NULLS_FILL = "fill"
@@ -136,24 +137,19 @@ def examples_by_slot(feature_table: DataFrame) -> DataFrame:
 
 
 def fit_forest(feature_table: DataFrame, settings: ForestSettings = ForestSettings(),
-               partitions: int | None = None, nulls: str = NULLS_FILL) -> PipelineModel:
+               partitions: int = FIT_PARTITIONS, nulls: str = NULLS_FILL) -> PipelineModel:
     """Fit the forest on a feature table's labelled rows and wrap it with its feature stages.
 
-    Rows are dealt round-robin into a number of partitions that depends only on
-    the row count, and sorted within them.  Spark sorts each input partition
-    before dealing, so the same input layout (such as a written feature table)
-    always gives the same partitions, the same bootstrap samples and hence the
-    same trees.  Dealing rather than hashing the key keeps the partitions even
-    when one line is repeated very many times.
+    A row's part follows from its content alone, and parts are sorted, so the same rows give the same bootstrap
+    samples and trees on any cluster and from any files.  Equal rows are numbered, and the number takes part in the
+    choice, so that a line repeated very many times spreads evenly.
     """
     workspace.work_root(feature_table.sparkSession)  # node-id caching checkpoints there
-    examples = training_examples(feature_table, nulls)
-    if partitions is None:
-        partitions = default_fit_partitions(examples.count())
-    laid_out = (
-        examples.repartition(partitions)
-        .sortWithinPartitions(S.ROW_KEY, LABEL_COL, *S.FEATURE_COLUMNS)
-    )
+    columns = [S.ROW_KEY, LABEL_COL, *S.FEATURE_COLUMNS]
+    distinct = training_examples(feature_table, nulls).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    numbered = distinct.select(*columns, F.explode(F.expr("sequence(1L, copies)")).alias("copy"))
+    part = F.pmod(F.xxhash64(*columns, "copy"), F.lit(partitions)).cast("int")
+    laid_out = numbered.repartitionById(partitions, part).sortWithinPartitions(*columns, "copy")
     vectors = assembler().transform(laid_out).select(S.ROW_KEY, LABEL_COL, VECTOR_COL)
     vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -220,7 +216,7 @@ def read_delivered(spark: SparkSession, path: str, input_format: str = "parquet"
 
 def run_training_job(spark: SparkSession, input_path: str, output_dir: str,
                      cutoff: int = S.DEFAULT_CUTOFF, settings: ForestSettings = ForestSettings(),
-                     fit_partitions: int | None = None, input_format: str = "parquet",
+                     fit_partitions: int = FIT_PARTITIONS, input_format: str = "parquet",
                      nulls: str = NULLS_FILL) -> DataFrame:
     """Read, validate, split, featurise, count, fit, evaluate and save.
 
@@ -230,6 +226,7 @@ def run_training_job(spark: SparkSession, input_path: str, output_dir: str,
     ``holdout_scores`` and ``summary`` (training_rows, trees, holdout_rows,
     holdout_auc), in that order.
     """
+    fit_generated_code_for_jit(spark)
     out = output_dir.rstrip("/")
     lines = read_delivered(spark, input_path, input_format)
     cf.field_problems(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -240,7 +237,7 @@ def run_training_job(spark: SparkSession, input_path: str, output_dir: str,
     features = _write(FE.with_features(SP.training_rows(typed, cutoff), keep=[S.ROW_KEY, S.LABEL]),
                       f"{out}/training_features")
     training_rows = features.count()
-    model = fit_forest(features, settings, fit_partitions or default_fit_partitions(training_rows), nulls)
+    model = fit_forest(features, settings, fit_partitions, nulls)
     model.write().overwrite().save(f"{out}/model")
     holdout = SP.holdout_rows(typed, cutoff)
     _write(FE.with_features(holdout, keep=[S.ROW_KEY, S.LABEL]), f"{out}/holdout_features")
@@ -267,39 +264,52 @@ class TrainedModel:
         return self.summary.sparkSession.read.parquet(f"{self.location}/{name}")
 
 
-def input_digest(spark: SparkSession, path: str) -> str:
-    """A digest of an input's file listing (paths, sizes, modification times).
+def content_digest(table: DataFrame) -> str:
+    """A digest of a table's rows, whatever their order and files: their number and the sum of their hashes."""
+    hashes = F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))
+    return ":".join(str(v) for v in table.agg(F.count(F.lit(1)), hashes).first())
 
-    Only file metadata is read; it changes whenever a file is added, replaced
-    or rewritten, so outputs keyed by it are never reused for other data.
-    """
-    listing = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-        .select(F.xxhash64("path", "length", "modificationTime").alias("h"))
-    )
-    # XOR is order-free and cannot overflow, unlike a sum of 64-bit hashes.
-    value = listing.agg(F.coalesce(F.bit_xor("h"), F.lit(0))).first()[0]
-    return f"{int(value) & 0xFFFFFFFFFFFFFFFF:016x}"
 
+def publish(spark: SparkSession, register: str, location: str) -> None:
+    """Note a finished output; written last, so that nothing unfinished is ever found."""
+    entry = spark.createDataFrame([(time.time(), location)], "published_at double, location string")
+    entry.coalesce(1).write.mode("append").parquet(register)
 
-def trained_model(spark: SparkSession, input_path: str, cutoff: int = S.DEFAULT_CUTOFF,
-                  settings: ForestSettings = ForestSettings(), input_format: str = "parquet") -> TrainedModel:
-    """The saved run for this input and these settings, training it first if needed.
 
-    Runs live under the session's shared work folder, keyed by the input's file
-    listing (paths, sizes, modification times) and the settings, so scoring jobs
-    load the model a training job saved instead of refitting it.
-    """
-    key = (input_path, input_digest(spark, input_path), cutoff, tuple(asdict(settings).items()))
-    digest = hashlib.sha1(repr(key).encode()).hexdigest()[:16]
-    location = workspace.fixed_location(spark, f"credit-model-{digest}")
+def latest(spark: SparkSession, register: str) -> str | None:
+    """The location published last, if any."""
     try:
-        summary = spark.read.parquet(f"{location}/summary")
+        return spark.read.parquet(register).agg(F.max_by("location", "published_at")).first()[0]
     except AnalysisException:
-        summary = run_training_job(spark, input_path, location, cutoff, settings, input_format=input_format)
+        return None
+
+
+def train_and_publish(spark: SparkSession, input_path: str, cutoff: int = S.DEFAULT_CUTOFF,
+                      settings: ForestSettings = ForestSettings(), input_format: str = "parquet") -> TrainedModel:
+    """Train on the input into a new folder and publish it for the jobs that score and evaluate."""
+    location = workspace.new_location(spark, "credit-model")
+    run_training_job(spark, input_path, location, cutoff, settings, input_format=input_format)
+    publish(spark, _register(spark, input_path, cutoff, settings, input_format), location)
+    return _load(spark, location)
+
+
+def trained_model(spark: SparkSession, input_path: str, cutoff: int = S.DEFAULT_CUTOFF,
+                  settings: ForestSettings = ForestSettings(), input_format: str = "parquet") -> TrainedModel:
+    """The run published last for these rows, settings and library version; trains one if there is none."""
+    location = latest(spark, _register(spark, input_path, cutoff, settings, input_format))
+    return _load(spark, location) if location else train_and_publish(spark, input_path, cutoff, settings, input_format)
+
+
+def _register(spark: SparkSession, input_path: str, cutoff: int, settings: ForestSettings, input_format: str) -> str:
+    rows = content_digest(read_delivered(spark, input_path, input_format))
+    key = (__version__, rows, cutoff, FIT_PARTITIONS, tuple(asdict(settings).items()))
+    return workspace.fixed_location(spark, f"credit-models-{hashlib.sha1(repr(key).encode()).hexdigest()[:16]}")
+
+
+def _load(spark: SparkSession, location: str) -> TrainedModel:
     if location not in _LOADED:
         _LOADED[location] = PipelineModel.load(f"{location}/model")
-    return TrainedModel(location, summary, _LOADED[location])
+    return TrainedModel(location, spark.read.parquet(f"{location}/summary"), _LOADED[location])
 
 
 # Pipelines already loaded in this process, by run folder; a run folder is
@@ -316,7 +326,7 @@ def variant_summary(base: TrainedModel, settings: ForestSettings) -> DataFrame:
     spark = base.summary.sparkSession
     features = base.table("training_features")
     training_rows = features.count()
-    model = fit_forest(features, settings, default_fit_partitions(training_rows))
+    model = fit_forest(features, settings)
     scores = score_feature_rows(model, base.table("holdout_features"), [S.ROW_KEY, S.LABEL])
     out = workspace.new_location(spark, "forest-variant")
     scores = _write(scores, f"{out}/holdout_scores")

@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlab import schema as S
-from creditlab.sources.layout import spread
 
 MISSING_TOKEN = "NA"
 HEADER_KEY = "rowno"
@@ -42,8 +41,8 @@ FAILFAST = "FAILFAST"
 
 
 def read_credit_table(spark: SparkSession, path: str) -> DataFrame:
-    """The delivered file loaded as a table of twelve string columns (Parquet)."""
-    return spread(spark.read.parquet(path))
+    """The delivered Parquet file as twelve text columns, bound by position and named without hyphens."""
+    return clean_column_names(credit_lines(spark.read.parquet(path)))
 
 
 def read_delivered_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -54,7 +53,7 @@ def read_delivered_csv(spark: SparkSession, path: str) -> DataFrame:
     the CSV reader.  Header lines come through as data and are dropped by the
     typed reader.  Empty fields read as NULL.
     """
-    return spread(spark.read.csv(path, schema=S.DELIVERED_SCHEMA, header=False, mode=PERMISSIVE))
+    return spark.read.csv(path, schema=S.DELIVERED_SCHEMA, header=False, mode=PERMISSIVE)
 
 
 def credit_lines(df: DataFrame) -> DataFrame:

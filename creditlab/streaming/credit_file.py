@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from creditlab import schema as S
 from creditlab.sources import credit_file as cf
@@ -22,13 +23,23 @@ BATCH_ID = "batch_id"
 
 def read_stream(spark: SparkSession, landing_dir: str, file_format: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Delivered lines (twelve text fields) from files landing in ``landing_dir``."""
-    reader = spark.readStream.schema(S.DELIVERED_SCHEMA)
+    """Delivered lines (twelve text fields) from files landing in ``landing_dir``.
+
+    Fields bind by position.  Parquet files name their columns, so their names are taken from the files that have
+    landed; before the first one the schema's names are expected.
+    """
+    schema = S.DELIVERED_SCHEMA
+    if file_format == "parquet":
+        try:
+            schema = spark.read.parquet(landing_dir).schema
+        except AnalysisException:
+            pass
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_format == "csv":
         return reader.option("header", "false").csv(landing_dir)
-    return reader.parquet(landing_dir)
+    return cf.clean_column_names(cf.credit_lines(reader.parquet(landing_dir)))
 
 
 def ingest(lines: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:

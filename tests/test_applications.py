@@ -59,3 +59,12 @@ def test_utc_date_ignores_session_zone(spark):
         assert ts.select(A.utc_date(F.col("t"))).first()[0] == datetime.date(2026, 1, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_missing_utilization_has_no_band(spark):
+    from pyspark.sql import functions as F
+
+    from creditlab.operators.rates import utilization_band
+
+    rows = spark.createDataFrame([(None,), (0.25,), (7.0,)], "u float")  # made-up values
+    assert [r[0] for r in rows.select(utilization_band(F.col("u"))).collect()] == [None, 2, 20]

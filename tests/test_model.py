@@ -122,10 +122,28 @@ def test_null_feature_handling(spark):
         TR.training_examples(table, TR.NULLS_ERROR).collect()
 
 
-def test_input_digest_is_stable_and_follows_new_files(spark, tmp_path):
+def test_digest_is_stable_and_follows_new_files(spark, tmp_path):
     path = str(tmp_path / "many")
     spark.range(1000).repartition(20).write.parquet(path)
-    first = TR.input_digest(spark, path)
-    assert TR.input_digest(spark, path) == first
-    spark.range(10).write.mode("append").parquet(path)
-    assert TR.input_digest(spark, path) != first
+    first = TR.content_digest(spark.read.parquet(path))
+    assert TR.content_digest(spark.read.parquet(path)) == first
+    spark.range(5).write.mode("append").parquet(path)
+    assert TR.content_digest(spark.read.parquet(path)) != first
+
+
+def test_trees_do_not_depend_on_the_files(spark, small_dir, tmp_path):
+    lines = spark.read.parquet(f"{small_dir}/credit_file.parquet")
+    hyphens = {c: c.replace("3059", "30-59").replace("6089", "60-89") for c in lines.columns}
+    trees = []
+    for n, renamed in ((2, lines), (5, lines.withColumnsRenamed(hyphens))):
+        renamed.repartition(n).write.parquet(f"{tmp_path}/in{n}")
+        summary = TR.run_training_job(spark, f"{tmp_path}/in{n}", f"{tmp_path}/out{n}", 1200, TR.ForestSettings(num_trees=5)).first()
+        trees.append((summary, TR.forest_of(PipelineModel.load(f"{tmp_path}/out{n}/model")).toDebugString.split("\n", 1)[1]))
+    assert trees[0] == trees[1]
+
+
+def test_changed_content_is_never_taken_for_the_old(spark):
+    before = spark.createDataFrame([("1", "a"), ("2", "b")], "x string, y string")
+    after = spark.createDataFrame([("1", "b"), ("2", "a")], "x string, y string")
+    assert TR.content_digest(before) == TR.content_digest(before.orderBy(F.desc("x")))
+    assert TR.content_digest(before) != TR.content_digest(after)

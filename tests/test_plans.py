@@ -34,13 +34,3 @@ def test_rates_aggregate_partially_before_the_shuffle(spark, small_dir):
     plan = _plan(BR.delinquency_by_age_band(spark, small_dir))
     assert plan.count("HashAggregate") >= 2
 
-
-def test_spread_widens_only_narrow_inputs(spark):
-    from creditlab.sources.layout import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread(wide).rdd.getNumPartitions() == cores * 2
-    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))

@@ -5,6 +5,8 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from creditlab.operators import ranking as RK
 
 
@@ -85,3 +87,20 @@ def test_running_totals_match_cumsum(spark):
         for k, _, v in members:
             acc += v
             assert got[(g, k)] == (acc, sum(m[2] for m in members))
+
+
+def test_running_totals_stay_exact_when_nothing_is_reused(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ones = spark.range(200_000).select(F.xxhash64("id").alias("k"), F.lit(1).alias("one"))
+        got = RK.running_totals(ones, ["k"], ["one"], partitions=16)
+        assert got.agg(F.max("one_cum"), F.countDistinct("one_cum"), F.min("one_total")).first() == (200_000.0, 200_000, 200_000.0)
+        assert "Python" not in got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_running_totals_of_negative_values(spark):
+    df = spark.createDataFrame([(i, float(-i)) for i in range(50)], "k int, v double")
+    got = {r.k: r.v_cum for r in RK.running_totals(df, ["k"], ["v"], partitions=6).collect()}
+    assert got == {i: float(-sum(range(i + 1))) for i in range(50)}
