@@ -8,9 +8,9 @@ set must hold too, and the sets that meet in a list are compared.  The size at
 which the first way costs more than the second is worked out from the sets.
 
 Sets are compared whole.  In a long list, each set is first compared with its
-neighbours by size and with the smallest; most sets of a group of copies are
-joined by that.  Only sets that are still in different groups afterwards are
-compared in full.
+neighbours and with the first, the one with the most frequent shingles; most
+sets of a group of copies are joined by that.  Only sets that are still in different groups afterwards, and
+not too far apart by their distances from the first, are compared in full.
 
 Shingles are compared by 32-bit hashes: two sets close to the threshold differ
 in few shingles, so that a chance match among those is very unlikely.
@@ -123,15 +123,17 @@ def small_limit(sizes: dict[int, int], percent: int = PERCENT) -> int:
 
 
 def listings(sets: DataFrame, counts: np.ndarray, limit: int, percent: int = PERCENT) -> DataFrame:
-    """``key``, ``shared``, ``size`` and ``set_id``: a set under each of its subsets or rarest shingles.
+    """``key``, ``shared``, ``turn``, ``size`` and ``set_id``: a set under each of its subsets or rarest shingles.
 
-    ``shared`` is the size of the subset, 0 where the key is a shingle.
+    ``shared`` is the size of the subset, 0 where the key is a shingle.  ``turn`` orders a list: subsets by the size
+    of their set; sets under a shingle by how frequent their shingles are, most frequent first.  Among the copies of
+    a text that is the least changed one, which most of the others are similar to.
     """
     sent = sets.sparkSession.sparkContext.broadcast(np.minimum(counts, (1 << 31) - 1).astype(np.uint32))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, keys, shared, owner = set(), [], [], []
+            seen, keys, shared, turns, owner = set(), [], [], [], []
             sizes, names = batch.column("size").to_pylist(), batch.column("set_id").to_pylist()
             for row, (size, name, data) in enumerate(zip(sizes, names, batch.column("hashes"))):
                 if not size or name in seen:
@@ -144,24 +146,28 @@ def listings(sets: DataFrame, counts: np.ndarray, limit: int, percent: int = PER
                         gone = np.array(list(combinations(range(len(hashes)), left)), np.int64).reshape(comb(len(hashes), left), left)
                         keys.append((scattered.sum() - scattered[gone].sum(1, dtype=np.uint64)).view(np.int64))
                         shared.append(np.full(len(gone), size - left, np.int32))
+                        turns.append(np.full(len(gone), size, np.int32))
                         owner.append(np.full(len(gone), row))
                 if size > limit or size >= (limit + 1) * percent // 100:
-                    rare = sent.value[hashes % COUNTERS].astype(np.uint64) << np.uint64(32) | hashes
+                    often = sent.value[hashes % COUNTERS]
+                    rare = often.astype(np.uint64) << np.uint64(32) | hashes
                     first = min(spare(size, percent) + 1, len(rare))
                     keys.append((np.partition(rare, first - 1)[:first] & np.uint64(0xFFFFFFFF)).astype(np.int64))
                     shared.append(np.zeros(first, np.int32))
+                    turns.append(np.full(first, -1000 * np.log1p(often).mean(), np.int32))
                     owner.append(np.full(first, row))
             if keys:
                 rows = pa.array(np.concatenate(owner))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys)), pa.array(np.concatenate(shared)), batch.column("size").cast(pa.int32()).take(rows),
-                     batch.column("set_id").take(rows)], names=["key", "shared", "size", "set_id"])
+                    [pa.array(np.concatenate(keys)), pa.array(np.concatenate(shared)), pa.array(np.concatenate(turns)), batch.column("size").cast(pa.int32()).take(rows),
+                     batch.column("set_id").take(rows)], names=["key", "shared", "turn", "size", "set_id"])
 
-    return sets.select("size", "set_id", "hashes").mapInArrow(place, "key long, shared int, size int, set_id long")
+    return sets.select("size", "set_id", "hashes").mapInArrow(place, "key long, shared int, turn int, size int, set_id long")
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``pairs`` (a, b) whose sets share at least ``percent`` in a hundred of all their shingles."""
+def compared_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The rows of ``pairs`` (a, b) with the ``distance`` of their sets, the part of all their shingles that they do not
+    share, and whether they are ``similar``: share at least ``percent`` in a hundred."""
     # A table of bits of fixed size keeps most sets that no pair names from being shuffled.
     places = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).select(F.pmod("set_id", F.lit(FILTER_BITS)).alias("place"))
     bits = places.groupBy(F.shiftright("place", 5).alias("word")).agg(
@@ -177,18 +183,21 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) ->
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            same = []
+            same, apart = [], []
             for left, right in zip(batch.column("left"), batch.column("right")):
                 left, right = np.frombuffer(left.as_buffer(), "<u4"), np.frombuffer(right.as_buffer(), "<u4")
                 at = np.searchsorted(right, left)
                 shared = int((right[np.minimum(at, len(right) - 1)] == left).sum())
-                same.append(100 * shared >= percent * (len(left) + len(right) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
+                together = len(left) + len(right) - shared
+                same.append(100 * shared >= percent * together)
+                apart.append(1 - shared / together)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(apart, pa.float64()), pa.array(same, pa.bool_())],
+                                             names=["a", "b", "distance", "similar"])
 
     known = sets.select("set_id", "hashes").mapInArrow(named, "set_id long, hashes binary").dropDuplicates(["set_id"])
     known = written(known, "compared-sets")
     both = pairs.join(known.toDF("a", "left"), "a").join(known.toDF("b", "right"), "b")
-    return both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+    return both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long, distance double, similar boolean")
 
 
 def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -197,7 +206,7 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     listed = listings(sets, shingle_counts(sets), small_limit(sizes, percent), percent)
     close = lambda a, b: F.expr(f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})")
 
-    order = Window.partitionBy("key", "shared").orderBy("size", "set_id")
+    order = Window.partitionBy("key", "shared").orderBy("turn", "set_id")
     other = F.struct("set_id", "size")
     lists = listed.withColumn("first", F.first(other).over(order)).withColumn("place", F.row_number().over(order)).withColumn(
         "near", F.collect_list(other).over(order.rowsBetween(-NEIGHBOURS, -1)))
@@ -208,20 +217,29 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     sure = by_size.select(*ordered("set_id", "first.set_id"))
     met = lists.filter("shared = 0").select("set_id", "size", F.explode(F.concat("near", F.array("first"))).alias("other"))
     pairs = written(met.filter(close("size", "other.size")).select(*ordered("set_id", "other.set_id")).filter("a <> b").distinct(), "pairs")
-    links = written(similar_pairs(pairs, sets, percent).unionByName(sure), "similar-links")
+    compared = written(compared_pairs(pairs, sets, percent), "compared-pairs")
+    links = compared.filter("similar").select("a", "b").unionByName(sure)
     groups = written(connected_components(links), "similar-groups")
 
     long = lists.filter("shared = 0").groupBy("key").agg(F.max("place").alias("n")).filter(F.col("n") > NEIGHBOURS + 1).select("key")
+    # How far every set is from the first of its list bounds how close two of them can be: the distance of sets obeys
+    # the triangle inequality.  Of sets too different in size to be compared, only a least distance is known.
     rows = lists.filter("shared = 0").join(long, "key")
-    rows = rows.select("key", "set_id", "size").unionByName(rows.select("key", "first.set_id", "first.size").distinct())
+    by_size = F.expr("1 - least(size, first.size) / greatest(size, first.size)")
+    later = rows.select("key", "set_id", "size", *ordered("set_id", "first.set_id"), by_size.alias("by_size")).join(compared, ["a", "b"], "left").select(
+        "key", "set_id", "size", F.coalesce("distance", "by_size").alias("least"), F.coalesce("distance", F.lit(1.0)).alias("most"))
+    rows = later.unionByName(rows.select("key", "first.set_id", "first.size", F.lit(0.0).alias("least"), F.lit(0.0).alias("most")).distinct())
     rows = rows.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("key")
     rows = written(rows.join(mixed, "key"), "mixed-lists")
-    left, right = rows.toDF("key", "a", "a_size", "a_component"), rows.toDF("key", "b", "b_size", "b_component")
-    rest = left.join(right, "key").filter("a < b AND a_component <> b_component").filter(close("a_size", "b_size")).select("a", "b").distinct()
+    rows = rows.select("key", "set_id", "size", "least", "most", "component")
+    left, right = (rows.toDF("key", *(f"{side}{c}" for c in ("", "_size", "_least", "_most", "_component"))) for side in "ab")
+    reach = 1 - percent / 100 + 1e-9
+    near = F.greatest(F.col("a_least") - F.col("b_most"), F.col("b_least") - F.col("a_most")) <= reach
+    rest = left.join(right, "key").filter("a < b AND a_component <> b_component").filter(close("a_size", "b_size") & near).select("a", "b").distinct()
     rest = written(rest.join(pairs, ["a", "b"], "left_anti"), "other-pairs")
     if not rest.isEmpty():
-        more = similar_pairs(rest, sets, percent)
+        more = compared_pairs(rest, sets, percent).filter("similar").select("a", "b")
         groups = connected_components(groups.toDF("a", "b").unionByName(more))
     return groups.withColumnRenamed("node", "set_id")
 
