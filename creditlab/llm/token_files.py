@@ -146,12 +146,18 @@ def write_token_files(docs: DataFrame, path: str, doc_id: str = "doc_id", text:
 
         for rows in chunks(batches, "text"):
             ids, ends = encoder(definition.value).encode(rows.column("text"))
-            held.append(np.insert(ids, ends[1:], end_id))
-            names += rows.column("doc_id").to_pylist()
-            lengths += (np.diff(ends) + 1).tolist()
-            if sum(map(len, held)) >= file_tokens:
-                yield file()
-                number, held, names, lengths = number + 1, [], [], []
+            ids, ends = np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
+            first, docs_here = 0, rows.column("doc_id").to_pylist()
+            while first < len(docs_here):
+                room = file_tokens - sum(map(len, held))
+                last = min(int(np.searchsorted(ends, ends[first] + room)), len(docs_here))
+                held.append(ids[ends[first]:ends[last]])
+                names += docs_here[first:last]
+                lengths += np.diff(ends[first:last + 1]).tolist()
+                first = last
+                if sum(map(len, held)) >= file_tokens:
+                    yield file()
+                    number, held, names, lengths = number + 1, [], [], []
         if held:
             yield file()
 
