@@ -10,7 +10,7 @@ between the two then reuse that hash partitioning instead of shuffling again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlab import schema as S
@@ -105,6 +105,30 @@ def label_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("rate", F.col("delinquents") / F.col("applications"))
 
 
+def delinquency_vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of each month's applications at the end of every later month that recorded outcomes.
+
+    An application's latest outcome of a month changes the counts from that month on, so the curves are running sums
+    of monthly changes, a few rows per month of submission.
+    """
+    apps = tables.applications(spark, data_dir).groupBy(S.APPLICATION_ID).agg(
+        A.utc_month(F.first(S.SUBMITTED_AT)).alias("month"))
+    known = tables.outcomes(spark, data_dir).where(F.col(S.LABEL).isNotNull()).groupBy(
+        S.APPLICATION_ID, A.utc_month(F.col(S.RECORDED_AT)).alias("as_of")).agg(
+        F.max_by((F.col(S.LABEL) == F.lit(1)).cast("int"), S.RECORDED_AT).alias("bad"))
+    before = F.lag("bad").over(Window.partitionBy(S.APPLICATION_ID).orderBy("as_of"))
+    changes = known.select(S.APPLICATION_ID, "as_of", before.isNull().cast("int").alias("labelled"),
+                           (F.col("bad") - F.coalesce(before, F.lit(0))).alias("delinquents"))
+    monthly = changes.join(apps, S.APPLICATION_ID).groupBy("month", "as_of").agg(
+        F.sum("labelled").alias("labelled"), F.sum("delinquents").alias("delinquents"))
+    so_far = Window.partitionBy("month").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
+    submitted = apps.groupBy("month").agg(F.count(F.lit(1)).alias("applications"))
+    return monthly.join(submitted, "month").select(
+        "month", "as_of", "applications", F.sum("labelled").over(so_far).alias("labelled"),
+        F.sum("delinquents").over(so_far).alias("delinquents"),
+    ).withColumn("rate", F.col("delinquents") / F.col("labelled"))
+
+
 def outcome_corrections_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often outcomes are corrected, how often the label flips, and repeated rows.
 
@@ -218,6 +242,21 @@ LABEL_DRIFT_BY_MONTH_SQL = (
     f"AS delinquents, count(*) FILTER (WHERE l.SeriousDlqin2yrs = 1) / count(*) AS rate "
     f"FROM {_APPS} a JOIN {_LABELS} l USING (application_id) GROUP BY 1"
 )
+# Outcomes known of each month's applications at the end of later months.
+DELINQUENCY_VINTAGE_CURVES_SQL = f"""
+WITH apps AS (SELECT application_id, {_MONTH} AS month FROM {_APPS}),
+records AS (
+  SELECT application_id, month, recorded_at, SeriousDlqin2yrs AS label,
+         CAST(date_trunc('month', CAST(recorded_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS as_of
+  FROM loan_outcomes JOIN apps USING (application_id) WHERE SeriousDlqin2yrs IS NOT NULL),
+known AS (
+  SELECT p.month, p.as_of, application_id, arg_max(label, recorded_at) AS label
+  FROM (SELECT DISTINCT month, as_of FROM records) p JOIN records r ON r.month = p.month AND r.as_of <= p.as_of
+  GROUP BY ALL)
+SELECT month, as_of, any_value(applications) AS applications, count(*) AS labelled,
+       count(*) FILTER (WHERE label = 1) AS delinquents, count(*) FILTER (WHERE label = 1) / count(*) AS rate
+FROM known JOIN (SELECT month, count(*) AS applications FROM apps GROUP BY 1) USING (month) GROUP BY 1, 2
+"""
 # Corrected and flipped outcomes, and repeated outcome rows.
 OUTCOME_CORRECTIONS_REPORT_SQL = (
     "SELECT (SELECT count(DISTINCT application_id) FROM loan_outcomes WHERE SeriousDlqin2yrs IS NOT NULL) "

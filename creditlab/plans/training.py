@@ -208,9 +208,11 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 
 def read_delivered(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
-    """Delivered borrower lines from a Parquet table of strings or from CSV files."""
+    """Delivered borrower lines: ``parquet`` binds columns by position, ``named`` Parquet by name, ``csv`` by position."""
     if input_format == "csv":
         return cf.read_delivered_csv(spark, path)
+    if input_format == "named":
+        return cf.named_lines(spark.read.parquet(path))
     return cf.read_credit_table(spark, path)
 
 
@@ -344,7 +346,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("input", help="delivered borrower file (Parquet table of strings, or CSV)")
     parser.add_argument("output", help="folder for quarantine, features, model, scores and summary")
     parser.add_argument("--cutoff", type=int, default=S.DEFAULT_CUTOFF)
-    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    parser.add_argument("--format", choices=["parquet", "named", "csv"], default="parquet",
+                        help="Parquet with columns bound by position or by name, or CSV")
     parser.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
     parser.add_argument("--trees", type=int, default=ForestSettings.num_trees)
     parser.add_argument("--nulls", choices=[NULLS_FILL, NULLS_SKIP, NULLS_ERROR], default=NULLS_FILL,

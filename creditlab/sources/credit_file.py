@@ -45,6 +45,20 @@ def read_credit_table(spark: SparkSession, path: str) -> DataFrame:
     return clean_column_names(credit_lines(spark.read.parquet(path)))
 
 
+def named_lines(delivered: DataFrame) -> DataFrame:
+    """The twelve text fields of a delivery whose columns bind by name, in the schema's order.
+
+    A column fills the field that its name equals without hyphens; its position means nothing and other columns are
+    left out.  A field without a column, or with more than one, stops the load and is named.
+    """
+    sources = {n: [c for c in delivered.columns if c.replace("-", "") == n] for n in S.BORROWER_COLUMNS}
+    for problem, wrong in (("no column for", [n for n, c in sources.items() if not c]),
+                           ("several columns for", [n for n, c in sources.items() if len(c) > 1])):
+        if wrong:
+            raise ValueError(f"the delivery has {problem} {', '.join(wrong)}")
+    return delivered.select(*[F.col(f"`{c[0]}`").cast("string").alias(n) for n, c in sources.items()])
+
+
 def read_delivered_csv(spark: SparkSession, path: str) -> DataFrame:
     """Delivered CSV files as twelve raw string fields per line.
 
@@ -56,14 +70,17 @@ def read_delivered_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, schema=S.DELIVERED_SCHEMA, header=False, mode=PERMISSIVE)
 
 
-def credit_lines(df: DataFrame) -> DataFrame:
-    """The first twelve columns of a delivered table, bound by position, as text."""
-    if len(df.columns) < len(S.BORROWER_COLUMNS):
+def credit_lines(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The first twelve columns of a delivered table, bound by position, as text.
+
+    Columns named in ``keep`` are no fields of the line; they come through in front.
+    """
+    fields = [c for c in df.columns if c not in keep]
+    if len(fields) < len(S.BORROWER_COLUMNS):
         raise ValueError(
-            f"a borrower line needs {len(S.BORROWER_COLUMNS)} fields, got {len(df.columns)}"
+            f"a borrower line needs {len(S.BORROWER_COLUMNS)} fields, got {len(fields)}"
         )
-    cols = df.columns[: len(S.BORROWER_COLUMNS)]
-    return df.select(*[F.col(c).cast("string").alias(c) for c in cols])
+    return df.select(*keep, *[F.col(c).cast("string").alias(c) for c in fields[: len(S.BORROWER_COLUMNS)]])
 
 
 def is_header(rowno_field: Column) -> Column:
@@ -118,16 +135,8 @@ def typed_borrowers(lines: DataFrame, mode: str = PERMISSIVE) -> DataFrame:
 PROBLEM_SCHEMA = "rowno string, column string, value string, reason string"
 
 
-def field_problems(lines: DataFrame) -> DataFrame:
-    """One row per problem found on a delivered line.
-
-    Reasons: ``header`` for a repeated header line; ``invalid`` for a present
-    field that does not parse; ``missing key`` and ``missing label`` for a NULL
-    or ``NA`` row number or label.  ``value`` is the raw field (NULL for the
-    missing reasons) and ``rowno`` the raw row-number field of the line.
-    """
-    lines = credit_lines(lines)
-    names = lines.columns
+def line_problems(names: list[str]) -> Column:
+    """The problems of one line, whose twelve fields have these names, as an array (see ``field_problems``)."""
     key, label = F.col(names[0]), F.col(names[1])
 
     def problem(column: str, value: Column, reason: str) -> Column:
@@ -143,14 +152,37 @@ def field_problems(lines: DataFrame) -> DataFrame:
     checks.append(F.when(is_missing(key), problem(names[0], F.lit(None), "missing key")))
     checks.append(F.when(is_missing(label), problem(names[1], F.lit(None), "missing label")))
     found = F.filter(F.array(*checks), lambda p: p.isNotNull())
-    header = F.array(problem(names[0], key, "header"))
+    return F.when(is_header(key), F.array(problem(names[0], key, "header"))).otherwise(found)
+
+
+def field_problems(lines: DataFrame) -> DataFrame:
+    """One row per problem found on a delivered line.
+
+    Reasons: ``header`` for a repeated header line; ``invalid`` for a present
+    field that does not parse; ``missing key`` and ``missing label`` for a NULL
+    or ``NA`` row number or label.  ``value`` is the raw field (NULL for the
+    missing reasons) and ``rowno`` the raw row-number field of the line.
+    """
+    lines = credit_lines(lines)
     return (
-        lines.select(key.alias("rowno"), F.when(is_header(key), header).otherwise(found).alias("p"))
-        .select("rowno", F.explode("p").alias("p"))
+        lines.select(F.col(lines.columns[0]).alias("rowno"), F.explode(line_problems(lines.columns)).alias("p"))
         .select("rowno", "p.column", "p.value", "p.reason")
     )
 
 
+def file_manifest(lines: DataFrame, file_id: str) -> DataFrame:
+    """Per delivered file: its lines, the problems on them, and the smallest and largest row number that parses.
+
+    ``lines`` has the file's id and the twelve text fields.  Repeated lines and header lines count as lines.
+    """
+    names = [c for c in lines.columns if c != file_id]
+    counted = lines.select(file_id, F.size(line_problems(names)).alias("problems"),
+                           parse_field(F.col(names[0]), T.IntegerType()).alias("rowno"))
+    return counted.groupBy(file_id).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("problems").alias("problems"),
+        F.min("rowno").alias("first_rowno"), F.max("rowno").alias("last_rowno"))
+
+
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Typed rows of the lines that have no problem at all."""
     lines = credit_lines(lines)
