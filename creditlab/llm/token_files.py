@@ -29,6 +29,8 @@ from creditlab.workspace import new_location
 
 END_OF_DOCUMENT = 2
 FILE_TOKENS = 4 << 20
+#: Text encoded at once.
+CHUNK_BYTES = 8 << 20
 BLOCK = 512
 FILE_SCHEMA = "file long, n_tokens long, doc_ids array<long>, lengths array<long>, digits int, planes binary"
 
@@ -50,7 +52,8 @@ class WaveletMatrix:
         for level in range(digits):
             bit = (ids & ids.dtype.type(1 << (digits - 1 - level))) != 0
             planes[level] = np.packbits(bit)
-            ids = np.concatenate([ids[~bit], ids[bit]])
+            if level + 1 < digits:
+                ids = np.concatenate([np.compress(~bit, ids), np.compress(bit, ids)])
         return planes
 
     @classmethod
@@ -144,7 +147,7 @@ def write_token_files(docs: DataFrame, path: str, doc_id: str = "doc_id", text:
             return pa.RecordBatch.from_pylist([{"file": number, "n_tokens": len(ids), "doc_ids": names, "lengths": lengths,
                                                 "digits": digits, "planes": planes}], schema=fields)
 
-        for rows in chunks(batches, "text"):
+        for rows in chunks(batches, "text", CHUNK_BYTES):
             ids, ends = encoder(definition.value).encode(rows.column("text"))
             ids, ends = np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
             first, docs_here = 0, rows.column("doc_id").to_pylist()

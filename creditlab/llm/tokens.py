@@ -47,7 +47,7 @@ def _byte_letters() -> dict[int, int]:
 class WordEncoder:
     """Encodes batches of texts; remembers at most ``most_words`` distinct words."""
 
-    def __init__(self, definition: str, most_words: int = 800_000):
+    def __init__(self, definition: str, most_words: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.most_words, self.letters = most_words, _byte_letters()
@@ -96,10 +96,11 @@ class WordEncoder:
         words, offsets = split_words(texts)
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.slots) + len(distinct) > self.most_words:
-            self._forget()
         slots = np.fromiter(map(self.slots.get, distinct, repeat(-1)), np.int32, len(distinct))
         new = np.flatnonzero(slots < 0)
+        if self.slots and len(self.slots) + len(new) > self.most_words:
+            self._forget()
+            new = np.arange(len(distinct))
         if len(new):
             slots[new] = np.arange(len(self.starts), len(self.starts) + len(new))
             self._learn([distinct[k] for k in new])
