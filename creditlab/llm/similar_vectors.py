@@ -65,8 +65,9 @@ def linked(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.nd
     return a[keep], b[keep]
 
 
-def link_cell(group: pa.Table, threshold: float) -> pa.Table:
-    """Compare a block's home vectors with all others: ``a`` lies in one group with ``b`` and has ``links`` links here."""
+def link_cell(group: pa.Table, threshold: float, step: int = 1024) -> pa.Table:
+    """Compare a block's home vectors, ``step`` at a time, with all others: ``a`` lies in one group with ``b`` and has
+    ``links`` links here."""
     home = group.column("home").to_numpy()
     names, copies = group.column("vec_id").to_numpy(), group.column("copies").to_numpy()
     unit = matrix(group.column("vector").combine_chunks())
@@ -74,18 +75,22 @@ def link_cell(group: pa.Table, threshold: float) -> pa.Table:
     left, right = np.flatnonzero(home), np.flatnonzero(~home)
     links, label = np.zeros(len(names), np.int64), names.copy()
     pairs = []
-    for start in range(0, len(left), 1024):
-        a, b = linked(unit[left[start:start + 1024]], unit[right], threshold)
+    for start in range(0, len(left), step):
+        a, b = linked(unit[left[start:start + step]], unit[right], threshold)
         a, b = left[start + a], right[b]
         other = names[a] != names[b]
         a, b = a[other], b[other]
         links += np.bincount(a, copies[b], len(names)).astype(np.int64)
+        before = label.copy()
         for _ in range(2):  # what is left over is joined with the links of all blocks
             np.minimum.at(label, a, label[b])
             np.minimum.at(label, b, label[a])
         # A link whose ends still differ is passed on itself.
         apart = np.flatnonzero(label[a] != label[b])
-        pairs.append(np.unique(np.column_stack([label[a[apart]], label[b[apart]]]), axis=0))
+        # So is a label that gives way to a lower one, as earlier links may hang on it.
+        changed = np.flatnonzero((label != before) & (before != names))
+        pairs.append(np.unique(np.column_stack([np.concatenate([label[a[apart]], before[changed]]),
+                                                np.concatenate([label[b[apart]], label[changed]])]), axis=0))
     own = np.flatnonzero((links > 0) | (label != names))
     more = np.concatenate(pairs) if pairs else np.zeros((0, 2), np.int64)
     return pa.table({"a": np.concatenate([names[own], more[:, 0]]), "b": np.concatenate([label[own], more[:, 1]]),

@@ -1,10 +1,13 @@
 """Vector operators against brute force, with vectors that cannot be compared. All rows are made up."""
 
+from itertools import permutations
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from creditlab.llm.nearest import nearest_vectors
-from creditlab.llm.similar_vectors import similar_vectors
+from creditlab.llm.similar_vectors import link_cell, similar_vectors
 
 NAN = float("nan")
 SCHEMA = "vec_id long, embedding array<double>, component_id string"  # the last name clashes with a result's
@@ -37,6 +40,23 @@ def test_similar_vectors_match_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_a_chain_stays_whole_over_several_steps():
+    turns = np.radians(20 * np.arange(6))
+    chain = np.column_stack([np.cos(turns), np.sin(turns)]).tolist()
+    for ids in permutations(range(1, 7)):
+        for order in ([2, 3, 0, 1, 4, 5], [0, 1, 2, 3, 4, 5]):
+            names, vectors = [ids[k] for k in order], [chain[k] for k in order]
+            block = pa.table({"home": [True] * 6 + [False] * 6, "vec_id": names * 2, "copies": [1] * 12, "vector": vectors * 2})
+            for step in (1, 2):
+                found = link_cell(block, 0.9, step).to_pydict()
+                group = {i: i for i in ids}
+                for _ in ids:
+                    for a, b in zip(found["a"], found["b"]):
+                        group[a] = group[b] = min(group[a], group[b])
+                assert set(group.values()) == {1}
+                assert sum(found["links"]) == 10
+
+
 def test_nearest_vectors_find_nearly_all(spark):
     rows = made_up_vectors()
     ids, x = usable(rows)
