@@ -4,7 +4,8 @@ The patterns find assignments to a secret name, cloud access keys and long
 hexadecimal strings.  The field then labels every word as the beginning of a
 secret, its continuation or neither, from the word's shape, its neighbours and
 what the rest of the text looks like; the best labels of a text are found by
-Viterbi's algorithm.  What it finds outside the patterns' spans is added.
+Viterbi's algorithm.  What it finds outside the patterns' spans is added, also
+the rest of a word that a pattern covers in part.
 
 No text comes with marked secrets, so the field is trained on short made-up
 lines, drawn by rule from a fixed seed (``made_up_lines``).
@@ -45,6 +46,8 @@ MODEL = "model"
 KINDS = [*PATTERNS, MODEL]
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 MARK = "[secret]"
+#: A closing quote with nothing but signs after it, which belong to no secret.
+CLOSED = re.compile(r"[\"'][\W_]*")
 
 #: Shapes of a word, as patterns.
 SHAPES = [r"(?i)(password|passwd|secret|token|api_?key|bearer|credential|private_?key|passphrase)", r"[=:]", r"[=:][\"']?$", r"[0-9]",
@@ -215,6 +218,22 @@ def model_words(texts: pa.Array, field: SecretField) -> dict[int, list[tuple[int
     return found
 
 
+def bare(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span without the quotes, brackets and punctuation around it."""
+    value = text[start:end]
+    return start + len(value) - len(value.lstrip("\"'([{<,;")), end - len(value) + len(value.rstrip("\"')]}>,;."))
+
+
+def uncovered(start: int, end: int, spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """The parts from ``start`` to ``end`` that lie in none of the spans."""
+    parts = []
+    for a, b, _ in sorted(spans):
+        if start < min(a, end):
+            parts.append((start, min(a, end)))
+        start = max(start, b)
+    return [*parts, (start, end)] if start < end else parts
+
+
 def secret_spans(texts: pa.Array, field: SecretField) -> list[list[tuple[int, int, str]]]:
     """All spans of every text by start, then kind."""
     texts = plain(texts)
@@ -223,15 +242,16 @@ def secret_spans(texts: pa.Array, field: SecretField) -> list[list[tuple[int, in
     found: list[list[tuple[int, int, str]]] = [[] for _ in range(len(texts))]
     for row in sorted({*np.flatnonzero(np.any(list(hinted.values()), axis=0)).tolist(), *modelled}):
         text = texts[row].as_py()
-        spans = base_spans(text, [kind for kind in PATTERNS if hinted[kind][row]])
+        base = base_spans(text, [kind for kind in PATTERNS if hinted[kind][row]])
+        spans = list(base)
         if row in modelled:
             places = [m.span() for m in WORD.finditer(text)]
             for first, last in modelled[row]:
-                start, end = places[first][0], places[last][1]
-                value = text[start:end]
-                start, end = start + len(value) - len(value.lstrip("\"'([{<,;")), end - len(value) + len(value.rstrip("\"')]}>,;."))
-                if start < end and all(end <= a or b <= start for a, b, _ in spans):
-                    spans.append((start, end, MODEL))
+                whole = places[first][0], places[last][1]
+                # A secret that a pattern covers in part is completed word by word.
+                parts = [whole] if uncovered(*whole, base) == [whole] else [part for word in places[first:last + 1] for part in uncovered(*word, base)
+                                                                              if not CLOSED.fullmatch(text, *part)]
+                spans += [(start, end, MODEL) for start, end in (bare(text, *part) for part in parts) if start < end]
         found[row] = sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
     return found
 
@@ -251,10 +271,10 @@ def find_secrets(docs: DataFrame, text: str = "text", secrets: str = "secrets")
 
 
 def redact(text: str, spans: list[dict]) -> str:
-    """``text`` with a mark in place of each secret; overlapping spans share one."""
+    """``text`` with a mark in place of each secret; spans that overlap or touch share one."""
     parts, done = [], 0
     for span in spans:
-        if span["start"] >= done:
+        if span["start"] > done or not done:
             parts += [text[done:span["start"]], MARK]
         done = max(done, span["end"])
     return "".join([*parts, text[done:]])
