@@ -29,9 +29,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return score_toxicity(docs, model, "toxicity_score").filter(F.col("toxicity_score") < TOXIC).select(*docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for every ``row``, written once: another scan may be cut otherwise and number them anew."""
+    return written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles; texts without words all stay."""
-    rows = docs.withColumn("row", F.monotonically_increasing_id())
+    rows = numbered(docs)
     groups = similar_documents(rows, "row", shingle=SHINGLE, percent=SIMILAR_PERCENT)
     copies = written(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("row")), "near-copies")
     return rows.join(copies, "row", "left_anti").select(*docs.columns)
@@ -45,7 +50,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
-    rows = docs.withColumn("row", F.monotonically_increasing_id())
+    rows = numbered(docs)
     taken = mix(rows, doc_id="row").filter("copies > 0").select(F.col("doc_id").alias("row"), "copies")
     repeated = rows.join(taken, "row").withColumn("copy", F.explode(F.expr("sequence(1, copies)")))
     return repeated.select(*docs.columns)
