@@ -11,7 +11,8 @@ Every step is a DataFrame operation, and conversations stay a table of rows, so
 that one of any length has room.  A message whose quotations are found nowhere
 begins a conversation.  Of several messages with the same text, one in the same
 conversation of the input goes first, then the earliest.  A null text counts as
-empty and is never a quotation's source; a repeated message is handled once.
+empty and is never a quotation's source.  Rows that are equal in all columns are
+one message; different messages may share their conversation and turn.
 """
 
 from __future__ import annotations
@@ -37,23 +38,23 @@ def passage_hash(text: Column) -> Column:
 
 
 def parsed_messages(messages: DataFrame) -> DataFrame:
-    """``messages`` (conv_id, turn, role, text) with their own words as ``text`` and ``quotes`` (level, passage)."""
+    """``messages`` (conv_id, turn, role, text) with a key as ``message``, their own words as ``text`` and ``quotes`` (level, passage)."""
     lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.struct(
         quote_level(line).alias("level"), F.regexp_replace(line, QUOTE_MARKS, "").alias("words")))
     at_level = lambda level: F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == level), lambda x: x["words"]), "\n")
     levels = F.array_distinct(F.transform(F.filter("lines", lambda x: x["level"] > 0), lambda x: x["level"]))
-    once = messages.select("conv_id", "turn", "role", "text").dropDuplicates(["conv_id", "turn"]).withColumn("lines", lines)
-    return once.select("conv_id", "turn", "role", F.trim(at_level(F.lit(0))).alias("text"), F.transform(
+    key = F.struct("conv_id", "turn", F.xxhash64("role", "text", F.isnull("role"), F.isnull("text")).alias("id"))
+    once = messages.select("conv_id", "turn", "role", "text").distinct().withColumn("message", key).withColumn("lines", lines)
+    return once.select("message", "conv_id", "turn", "role", F.trim(at_level(F.lit(0))).alias("text"), F.transform(
         levels, lambda level: F.struct(level.alias("level"), passage_hash(at_level(level)).alias("passage"))).alias("quotes"))
 
 
 def replies(parsed: DataFrame) -> DataFrame:
-    """``message`` and ``reply_to``, both (conv_id, turn), for every message with a quotation that is found earlier."""
-    message = F.struct("conv_id", "turn")
-    written_by = parsed.select(passage_hash(F.col("text")).alias("passage"), message.alias("source")).filter("passage IS NOT NULL")
+    """``message`` and ``reply_to``, both (conv_id, turn, id), for every message with a quotation that is found earlier."""
+    written_by = parsed.select(passage_hash(F.col("text")).alias("passage"), F.col("message").alias("source")).filter("passage IS NOT NULL")
     anywhere = written_by.groupBy("passage").agg(F.min("source").alias("first"))
     nearby = written_by.groupBy("passage", F.col("source.conv_id").alias("conv_id")).agg(F.min("source").alias("near"))
-    quoted = parsed.select("conv_id", message.alias("message"), F.explode("quotes").alias("quote")).select(
+    quoted = parsed.select("conv_id", "message", F.explode("quotes").alias("quote")).select(
         "conv_id", "message", "quote.level", "quote.passage").filter("passage IS NOT NULL")
     found = quoted.join(nearby, ["passage", "conv_id"], "left").join(anywhere, "passage")
     source = F.coalesce(F.when(F.col("near") < F.col("message"), F.col("near")), F.when(F.col("first") < F.col("message"), F.col("first")))
@@ -61,8 +62,8 @@ def replies(parsed: DataFrame) -> DataFrame:
 
 
 def linked_conversations(messages: DataFrame) -> DataFrame:
-    """Every message without its quotations: ``thread_conv_id`` and ``thread_turn`` name the first message of its
-    conversation, ``position`` (from 0) its place, ``reply_to_turn`` what it answers, ``n_quotes`` its levels of quotation."""
+    """Every message without its quotations: ``thread_conv_id``, ``thread_turn`` and ``thread_id`` name the first message of
+    its conversation, ``position`` (from 0) its place, ``reply_to_turn`` what it answers, ``n_quotes`` its levels of quotation."""
     parsed = written(parsed_messages(messages), "parsed-messages")
     answers = written(replies(parsed), "replies")
     # Every round looks twice as far back as the one before.
@@ -74,8 +75,7 @@ def linked_conversations(messages: DataFrame) -> DataFrame:
             F.col("position") + F.coalesce("more", F.lit(0))).alias("position"), F.col("above").isNotNull().alias("moved")), "reply-steps")
         if steps.filter("moved").isEmpty():
             break
-    named = parsed.withColumn("message", F.struct("conv_id", "turn"))
-    whole = named.join(answers, "message", "left").join(steps.drop("moved"), "message", "left")
+    whole = parsed.join(answers, "message", "left").join(steps.drop("moved"), "message", "left")
     thread = F.coalesce("ancestor", "message")
-    return whole.select(thread["conv_id"].alias("thread_conv_id"), thread["turn"].alias("thread_turn"), F.coalesce("position", F.lit(0)).alias("position"),
+    return whole.select(thread["conv_id"].alias("thread_conv_id"), thread["turn"].alias("thread_turn"), thread["id"].alias("thread_id"), F.coalesce("position", F.lit(0)).alias("position"),
                         "conv_id", "turn", F.col("reply_to.turn").alias("reply_to_turn"), F.size("quotes").alias("n_quotes"), "role", "text")
