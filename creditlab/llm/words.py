@@ -39,6 +39,16 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(full), counts[ends - ends[0]]
 
 
+def count_characters(texts: pa.Array, characters: str) -> np.ndarray:
+    """How many of these ASCII characters every text holds."""
+    counted = np.zeros(256, bool)
+    counted[list(characters.encode("ascii"))] = True
+    texts = plain(texts)
+    ends, data = (np.frombuffer(b, t) if b else np.zeros(0, t) for b, t in zip(texts.buffers()[1:], (np.int32, np.uint8)))
+    ends = ends[:len(texts) + 1] if len(texts) else np.zeros(1, np.int32)
+    return np.diff(np.concatenate([[0], np.cumsum(counted[data], dtype=np.int32)])[ends])
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same in every process."""
     if not len(strings):
