@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def smaller(x: Column, limit: float = float("inf")) -> Column:
+    """Whether a component is a number of a size below ``limit``."""
+    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < limit)
+
+
 def comparable(vector: str) -> Column:
     """False for vectors that are null, empty, all zero or hold a null or non-finite component."""
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
+    return F.coalesce(F.forall(vector, smaller) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
 def comparable_rows(df: DataFrame, row_id: str, vector: str) -> DataFrame:
