@@ -41,7 +41,7 @@ def borrower_key_split(spark: SparkSession, data_dir: str, cutoff: int = S.DEFAU
 
 def column_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered header names mapped to the schema's names (hyphens removed)."""
-    return cf.delivered_names(tables.load(spark, data_dir, tables.CREDIT_FILE))
+    return cf.delivered_names(tables.credit_lines(spark, data_dir))
 
 
 def training_row_count(spark: SparkSession, data_dir: str, cutoff: int = S.DEFAULT_CUTOFF) -> DataFrame:
@@ -119,12 +119,12 @@ def utilization_outlier_profile(spark: SparkSession, data_dir: str) -> DataFrame
 
 def malformed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and unparseable fields per delivered column."""
-    return P.malformed_fields(tables.load(spark, data_dir, tables.CREDIT_FILE))
+    return P.malformed_fields(tables.credit_lines(spark, data_dir))
 
 
 def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines occurring more than once, with their number of copies."""
-    return P.duplicate_lines(tables.load(spark, data_dir, tables.CREDIT_FILE))
+    return P.duplicate_lines(tables.credit_lines(spark, data_dir))
 
 
 def predictor_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def validate_delivery(spark: SparkSession, lines: DataFrame, output_dir: str) ->
 def credit_file_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Problem rows of the data folder's delivered borrower file, after writing both tables."""
     out = output_dir or workspace.new_location(spark, "credit-file-validation")
-    return validate_delivery(spark, tables.load(spark, data_dir, tables.CREDIT_FILE), out)
+    return validate_delivery(spark, tables.credit_lines(spark, data_dir), out)
 
 
 def _problem_sql(name: str, data_type) -> str:

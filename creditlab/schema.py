@@ -48,6 +48,8 @@ LATE_COUNTS: list[str] = [LATE_30_59, LATE_60_89, LATE_90]
 # Every field is nullable: a delivered file may leave any of them empty.
 BORROWER_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in BORROWER_FIELDS])
 DELIVERED_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in BORROWER_COLUMNS])
+#: Names that delivered headers write with hyphens.
+HYPHENATED = {LATE_30_59: "NumberOfTime30-59DaysPastDueNotWorse", LATE_60_89: "NumberOfTime60-89DaysPastDueNotWorse"}
 
 # Reporting codes of the late-payment counts: values above the limit are codes.
 LATE_CODE_LIMIT = 90

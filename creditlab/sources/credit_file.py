@@ -41,8 +41,24 @@ FAILFAST = "FAILFAST"
 
 
 def read_credit_table(spark: SparkSession, path: str) -> DataFrame:
-    """The delivered Parquet file as twelve text columns, bound by position and named without hyphens."""
-    return clean_column_names(credit_lines(spark.read.parquet(path)))
+    """The delivered Parquet file, or folder of files, as twelve text columns, bound by position and named without hyphens.
+
+    Spark matches the columns of a folder's files by name, so a field that files name differently would be lost.
+    Names that differ only in hyphens are one field here; any other column that only some files have stops the load.
+    """
+    return credit_lines(read_delivered_parquet(spark, path))
+
+
+def read_delivered_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """All columns of delivered Parquet files, with one column for names that differ only in hyphens."""
+    some, every = (clean_column_names(spark.read.option("mergeSchema", merge).parquet(path)) for merge in (False, True))
+    unknown = [c for c in every.columns if c not in some.columns]
+    if unknown:
+        files = spark.read.option("mergeSchema", True).parquet(path)
+        names = " OR ".join(f"`{c}` IS NOT NULL" for c in files.columns if c.replace("-", "") in unknown)
+        example = files.where(names).select("_metadata.file_path").first()
+        raise ValueError(f"only some files of {path} have the columns {', '.join(unknown)}" + (f", for example {example[0]}" if example else ""))
+    return every
 
 
 def named_lines(delivered: DataFrame) -> DataFrame:
@@ -213,5 +229,8 @@ def delivered_names(lines: DataFrame) -> DataFrame:
 
 
 def clean_column_names(df: DataFrame) -> DataFrame:
-    """Rename delivered columns to the schema's names by removing hyphens."""
-    return df.withColumnsRenamed({c: c.replace("-", "") for c in df.columns if "-" in c})
+    """Columns under the schema's names, without hyphens; spellings of one name become one column, where the first stood."""
+    spellings: dict[str, list[Column]] = {}
+    for c in df.columns:
+        spellings.setdefault(c.replace("-", ""), []).append(F.col(f"`{c}`"))
+    return df.select(*[F.coalesce(*columns).alias(name) for name, columns in spellings.items()])

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from creditlab import schema as S
@@ -30,20 +31,22 @@ def read_stream(spark: SparkSession, landing_dir: str, file_format: str = "parqu
     ``file_id`` names a column of Parquet files that tells which delivered file a line came in; it is kept in front.
 
     Fields bind by position.  Parquet files name their columns, so their names are taken from the files that have
-    landed; before the first one the schema's names are expected.
+    landed; before the first one the schema's names are expected.  Later files may write the names with or without
+    hyphens, whatever the first ones did.
     """
     schema = S.DELIVERED_SCHEMA
     if file_format == "parquet":
         try:
-            schema = spark.read.parquet(landing_dir).schema
+            schema = cf.read_delivered_parquet(spark, landing_dir).schema
         except AnalysisException:
             pass
+        schema = StructType([*schema, *(StructField(S.HYPHENATED[f.name], f.dataType) for f in schema if f.name in S.HYPHENATED)])
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_format == "csv":
         return reader.option("header", "false").csv(landing_dir)
-    return cf.clean_column_names(cf.credit_lines(reader.parquet(landing_dir), (file_id,) if file_id else ()))
+    return cf.credit_lines(cf.clean_column_names(reader.parquet(landing_dir)), (file_id,) if file_id else ())
 
 
 def ingest(lines: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True,

@@ -26,12 +26,12 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def credit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw text fields of the delivered borrower file."""
-    return cf.credit_lines(load(spark, data_dir, CREDIT_FILE))
+    return cf.read_credit_table(spark, table_path(data_dir, CREDIT_FILE))
 
 
 def borrowers(spark: SparkSession, data_dir: str, mode: str = cf.PERMISSIVE) -> DataFrame:
     """The typed borrower table parsed from the delivered file."""
-    return cf.typed_borrowers(load(spark, data_dir, CREDIT_FILE), mode=mode)
+    return cf.typed_borrowers(credit_lines(spark, data_dir), mode=mode)
 
 
 def applications(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,3 +57,41 @@ def test_manifest_counts_every_line_once_across_a_restart(spark, tmp_path):
     assert files == [(1, 4, 3, 3, 9), (2, 1, 1, None, None), (3, 2, 2, None, None)]
     assert SC.ingested_borrowers(spark, table).count() == 6
     assert SC.ingested_problems(spark, table).count() == 6
+
+
+@pytest.fixture
+def mixed_folder(spark, tmp_path):
+    """Two delivered files, the second with hyphens in its names, and the same lines with the schema's names."""
+    first = spark.createDataFrame([line("1", late="3"), line("rowno")], S.DELIVERED_SCHEMA)
+    second = spark.createDataFrame([line("2", late="4"), line("3", age="x", late=None)], S.DELIVERED_SCHEMA)
+    folder = str(tmp_path / "mixed")
+    first.coalesce(1).write.parquet(folder)
+    second.withColumnsRenamed(S.HYPHENATED).coalesce(1).write.mode("append").parquet(folder)
+    return folder, first.unionAll(second)
+
+
+def test_files_with_and_without_hyphens_lose_no_value(spark, mixed_folder, tmp_path):
+    folder, lines = mixed_folder
+    want = sorted(map(repr, cf.typed_borrowers(lines).collect()))
+    assert sorted(map(repr, cf.typed_borrowers(cf.read_credit_table(spark, folder)).collect())) == want
+    assert sorted(map(repr, cf.typed_borrowers(TR.read_delivered(spark, folder)).collect())) == want
+    table = str(tmp_path / "table")
+    SC.ingest(SC.read_stream(spark, folder), table, str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted(map(repr, SC.ingested_borrowers(spark, table).collect())) == want
+
+
+def test_a_stream_reads_hyphens_that_come_later(spark, tmp_path):
+    land, table, checkpoint = (str(tmp_path / n) for n in ("land", "table", "checkpoint"))
+    lines = spark.createDataFrame([line("1", late="3")], S.DELIVERED_SCHEMA)
+    for delivered in (lines, lines.withColumnsRenamed(S.HYPHENATED)):
+        stream = SC.read_stream(spark, land) if delivered is not lines else None
+        delivered.write.mode("append").parquet(land)
+        SC.ingest(stream or SC.read_stream(spark, land), table, checkpoint).awaitTermination()
+    assert [r[LATE] for r in SC.ingested_borrowers(spark, table).collect()] == [3, 3]
+
+
+def test_a_file_with_other_names_stops_the_load(spark, mixed_folder):
+    folder, lines = mixed_folder
+    lines.withColumnRenamed("age", "years").coalesce(1).write.mode("append").parquet(folder)
+    with pytest.raises(ValueError, match="only some files of .* (age|years), for example .*parquet"):
+        cf.read_credit_table(spark, folder)
