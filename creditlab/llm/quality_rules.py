@@ -29,6 +29,8 @@ from creditlab.llm.storage import written
 from creditlab.llm.words import chunks, count_characters, hash_strings, plain
 from creditlab.tables import table_path
 
+#: Text measured at once; the codes of its words and lines take many times as much memory.
+CHUNK_BYTES = 4 << 20
 SYMBOLS = "#*$%&|<>"
 FEWEST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -102,7 +104,7 @@ def measure(texts: pa.Array) -> dict[str, pa.Array]:
 def measured_texts(texts: DataFrame) -> DataFrame:
     """The statistics of ``texts`` (row, doc_id, host, text), written once, with a ``digest`` in place of the text."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in chunks(batches, "text"):
+        for rows in chunks(batches, "text", CHUNK_BYTES):
             found = measure(rows.column("text"))
             yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), *found.values()], names=[*kept, *found])
 
