@@ -7,10 +7,10 @@ large set is listed under its rarest shingles instead, one of which any similar
 set must hold too, and the sets that meet in a list are compared.  The size at
 which the first way costs more than the second is worked out from the sets.
 
-Sets are compared whole.  In a long list, each set is first compared with its
-neighbours and with the first, the one with the most frequent shingles; most
-sets of a group of copies are joined by that.  Only sets that are still in different groups afterwards, and
-not too far apart by their distances from the first, are compared in full.
+Sets are compared whole.  The sets that meet in lists with the same first set,
+the one with the most frequent shingles, come together in one task, or in
+several if they are many.  Only the links that join groups leave it, so the
+pairs of a group of copies never become rows.
 
 Shingles are compared by 32-bit hashes: two sets close to the threshold differ
 in few shingles, so that a chance match among those is very unlikely.
@@ -27,7 +27,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlab.llm.components import connected_components
@@ -41,7 +41,8 @@ PERCENT = 85
 MOST_SMALL = 24
 #: What it costs to list, fetch and compare a set under one shingle, where listing it under one subset costs 1.
 COMPARISON = 20
-NEIGHBOURS = 6
+#: Shingles that are compared in one block.
+BLOCK = 4_000_000
 COUNTERS = 1 << 20
 COUNTER_ROWS = 16
 FILTER_BITS = 1 << 24
@@ -165,90 +166,139 @@ def listings(sets: DataFrame, counts: np.ndarray, limit: int, percent: int = PER
     return sets.select("size", "set_id", "hashes").mapInArrow(place, "key long, shared int, turn int, size int, set_id long")
 
 
-def compared_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``pairs`` (a, b) with the ``distance`` of their sets, the part of all their shingles that they do not
-    share, and whether they are ``similar``: share at least ``percent`` in a hundred."""
-    # A table of bits of fixed size keeps most sets that no pair names from being shuffled.
-    places = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).select(F.pmod("set_id", F.lit(FILTER_BITS)).alias("place"))
-    bits = places.groupBy(F.shiftright("place", 5).alias("word")).agg(
+def marked(places: DataFrame) -> np.ndarray:
+    """A table of bits of fixed size with the bits of all ``place`` values set."""
+    bits = places.select(F.pmod("place", F.lit(FILTER_BITS)).alias("place")).groupBy(F.shiftright("place", 5).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(place & 31 as int))")).alias("bits")).toPandas()
     table = np.zeros(FILTER_BITS // 32, np.int64)
     table[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
-    sent = sets.sparkSession.sparkContext.broadcast(table)
+    return table
 
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def among(rows: DataFrame, column: str, table: np.ndarray) -> DataFrame:
+    """The ``rows`` whose ``column`` is among the marked values, and few others: it spares shuffling the rest."""
+    sent = rows.sparkSession.sparkContext.broadcast(table)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column("set_id").fill_null(0).to_numpy(zero_copy_only=False) % FILTER_BITS
+            at = batch.column(column).fill_null(0).to_numpy(zero_copy_only=False) % FILTER_BITS
             yield batch.filter(pa.array((sent.value[at >> 5] >> (at & 31)) & 1 == 1))
 
+    return rows.mapInArrow(pick, rows.schema)
+
+
+def joining_links(names: np.ndarray, groups: np.ndarray, asked: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets of different ``groups``, as many as it takes to join what belongs together.
+
+    Every set that is ``asked`` is compared with all others of this block, but those it has been compared with already
+    or that are in its group by now.  The first set goes first, then those that it leaves in other groups.
+    """
+    groups, waiting, links = groups.copy(), np.ones(len(sets), bool), []
+    queue = np.flatnonzero(asked).tolist()
+    sizes = np.array([len(s) for s in sets])
+    shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], owner[order]
+    while queue:
+        k = queue.pop(0)
+        waiting[k] = False
+        if not (waiting & (groups != groups[k])).any():
+            continue
+        start, end = np.searchsorted(shingles, sets[k], "left"), np.searchsorted(shingles, sets[k], "right")
+        counts = end - start
+        holders = owner[np.repeat(start - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+        shared = np.bincount(holders, minlength=len(sets))
+        similar = np.flatnonzero((100 * shared >= percent * (sizes[k] + sizes - shared)) & (groups != groups[k]))
+        for group, first in zip(*np.unique(groups[similar], return_index=True)):
+            links.append((int(names[k]), int(names[similar[first]])))
+            groups[groups == group] = groups[k]
+        if k == 0:
+            queue.sort(key=lambda other: groups[other] == groups[0])
+    return links
+
+
+def block_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the similar sets of every block.
+
+    ``members`` has a ``block`` key (several columns), the ``set_id``, its ``component`` so far and whether it is ``asked``.
+    A block's sets come together in one task; of all their pairs only the joining links leave it.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            same, apart = [], []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                left, right = np.frombuffer(left.as_buffer(), "<u4"), np.frombuffer(right.as_buffer(), "<u4")
-                at = np.searchsorted(right, left)
-                shared = int((right[np.minimum(at, len(right) - 1)] == left).sum())
-                together = len(left) + len(right) - shared
-                same.append(100 * shared >= percent * together)
-                apart.append(1 - shared / together)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(apart, pa.float64()), pa.array(same, pa.bool_())],
-                                             names=["a", "b", "distance", "similar"])
-
-    known = sets.select("set_id", "hashes").mapInArrow(named, "set_id long, hashes binary").dropDuplicates(["set_id"])
-    known = written(known, "compared-sets")
-    both = pairs.join(known.toDF("a", "left"), "a").join(known.toDF("b", "right"), "b")
-    return both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long, distance double, similar boolean")
-
-
-def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``set_id`` and ``component`` (a set_id) of every set that is similar to another one."""
+        for block in whole_blocks(batches):
+            names, groups, asked, keys = (block.column(c).to_numpy() for c in ("set_id", "component", "asked", "block"))
+            sets = [np.frombuffer(h.as_buffer(), "<u4") for chunk in block.column("hashes").chunks for h in chunk]
+            edges = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1, append=keys[-1] + 1))
+            links = [link for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()) if b - a > 1
+                     for link in joining_links(names[a:b], groups[a:b], asked[a:b], sets[a:b], percent)]
+            a, b = zip(*links) if links else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    known = among(sets.select("set_id", "hashes"), "set_id", marked(members.select(F.col("set_id").alias("place")))).dropDuplicates(["set_id"])
+    dealt = members.join(known, "set_id").repartition("block").sortWithinPartitions("block", F.col("asked").desc(), F.col("first").desc())
+    return dealt.select("block", "set_id", "component", "asked", "hashes").mapInArrow(compare, "a long, b long")
+
+
+def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of ``batches``, sorted by block, in tables that end where a block ends."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column("block").to_numpy()
+        ends = np.flatnonzero(np.diff(keys, prepend=held[-1].column("block")[-1].as_py() if held else keys[0])) if len(keys) else []
+        if len(ends):
+            yield pa.Table.from_batches([*held, batch.slice(0, ends[-1])])
+            held, batch = [], batch.slice(ends[-1])
+        if len(batch):
+            held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def similar_sets(sets: DataFrame, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
+    """``set_id`` and ``component`` (a set_id) of every set that is similar to another one.
+
+    Sets that meet in any list with the same first set form a neighbourhood, in which all of them are compared.  One
+    with more than ``block`` shingles is compared in blocks, each with the first set, which joins most copies of a text;
+    then the sets still apart from the first are compared with the other blocks.
+    """
     sizes = {r["size"]: r["count"] for r in sets.filter(F.col("size").between(1, 2 * MOST_SMALL)).groupBy("size").count().collect()}
     listed = listings(sets, shingle_counts(sets), small_limit(sizes, percent), percent)
-    close = lambda a, b: F.expr(f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})")
-
-    order = Window.partitionBy("key", "shared").orderBy("turn", "set_id")
-    other = F.struct("set_id", "size")
-    lists = listed.withColumn("first", F.first(other).over(order)).withColumn("place", F.row_number().over(order)).withColumn(
-        "near", F.collect_list(other).over(order.rowsBetween(-NEIGHBOURS, -1)))
-    # Every list of several sets keeps its later rows; its first set stands in each of them.
-    lists = written(lists.filter("place > 1 AND set_id <> first.set_id"), "similar-lists")
-    ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    by_size = lists.filter("shared > 0").filter(F.expr(f"100 * shared >= {percent} * (size + first.size - shared)"))
-    sure = by_size.select(*ordered("set_id", "first.set_id"))
-    met = lists.filter("shared = 0").select("set_id", "size", F.explode(F.concat("near", F.array("first"))).alias("other"))
-    pairs = written(met.filter(close("size", "other.size")).select(*ordered("set_id", "other.set_id")).filter("a <> b").distinct(), "pairs")
-    compared = written(compared_pairs(pairs, sets, percent), "compared-pairs")
-    links = compared.filter("similar").select("a", "b").unionByName(sure)
+    firsts = listed.groupBy("key", "shared").agg(F.min(F.struct("turn", "set_id", "size")).alias("first"), F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+    firsts = written(firsts.filter("low < high").select("key", "shared", "first.set_id", "first.size").toDF("key", "shared", "first", "first_size"), "first-sets")
+    lists = among(listed, "key", marked(firsts.select(F.col("key").alias("place")))).join(firsts, ["key", "shared"]).filter("set_id <> first")
+    lists = written(lists.select("shared", "set_id", "size", "first", "first_size").distinct(), "similar-lists")
+    sure = lists.filter("shared > 0").filter(F.expr(f"100 * shared >= {percent} * (size + first_size - shared)")).select(F.col("set_id").alias("a"), F.col("first").alias("b"))
+
+    met = lists.filter("shared = 0")
+    totals = met.groupBy("first").agg(F.ceil((F.sum("size") + F.max("first_size")) / block).cast("int").alias("blocks"))
+    totals = written(totals, "neighbourhoods")
+    place = F.pmod(F.xxhash64("set_id"), "blocks").cast("int")
+    members = met.join(totals.filter("blocks > 1"), "first", "left").fillna(1, ["blocks"]).select("first", "set_id", "blocks", place.alias("part"))
+    centres = totals.select("first", F.col("first").alias("set_id"), "blocks", F.explode(F.expr("sequence(0, blocks - 1)")).alias("part"))
+    members = written(members.unionByName(centres), "neighbours")
+    whole = members.select(F.xxhash64("first", "part").alias("block"), "set_id", F.col("set_id").alias("component"), F.lit(True).alias("asked"), (F.col("first") == F.col("set_id")).alias("first"))
+    links = block_links(whole, sets, percent).unionByName(sure)
     groups = written(connected_components(links), "similar-groups")
 
-    long = lists.filter("shared = 0").groupBy("key").agg(F.max("place").alias("n")).filter(F.col("n") > NEIGHBOURS + 1).select("key")
-    # How far every set is from the first of its list bounds how close two of them can be: the distance of sets obeys
-    # the triangle inequality.  Of sets too different in size to be compared, only a least distance is known.
-    rows = lists.filter("shared = 0").join(long, "key")
-    by_size = F.expr("1 - least(size, first.size) / greatest(size, first.size)")
-    later = rows.select("key", "set_id", "size", *ordered("set_id", "first.set_id"), by_size.alias("by_size")).join(compared, ["a", "b"], "left").select(
-        "key", "set_id", "size", F.coalesce("distance", "by_size").alias("least"), F.coalesce("distance", F.lit(1.0)).alias("most"))
-    rows = later.unionByName(rows.select("key", "first.set_id", "first.size", F.lit(0.0).alias("least"), F.lit(0.0).alias("most")).distinct())
-    rows = rows.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    mixed = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("key")
-    rows = written(rows.join(mixed, "key"), "mixed-lists")
-    rows = rows.select("key", "set_id", "size", "least", "most", "component")
-    left, right = (rows.toDF("key", *(f"{side}{c}" for c in ("", "_size", "_least", "_most", "_component"))) for side in "ab")
-    reach = 1 - percent / 100 + 1e-9
-    near = F.greatest(F.col("a_least") - F.col("b_most"), F.col("b_least") - F.col("a_most")) <= reach
-    rest = left.join(right, "key").filter("a < b AND a_component <> b_component").filter(close("a_size", "b_size") & near).select("a", "b").distinct()
-    rest = written(rest.join(pairs, ["a", "b"], "left_anti"), "other-pairs")
-    if not rest.isEmpty():
-        more = compared_pairs(rest, sets, percent).filter("similar").select("a", "b")
+    named = written(members.filter("blocks > 1").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "split-neighbours")
+    if not named.isEmpty():
+        of_first = named.filter("set_id = first").select("first", F.col("component").alias("main")).distinct()
+        named = named.filter("set_id <> first").join(of_first, "first").withColumn("apart", F.col("component") != F.col("main"))
+        apart = named.filter("apart").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).filter("other <> part")
+        asking = apart.select("first", "part", "other").distinct()
+        rest = named.withColumnRenamed("part", "other").join(asking, ["first", "other"])
+        pairs = apart.withColumn("asked", F.lit(True)).unionByName(rest.withColumn("asked", F.lit(False)))
+        blocks = pairs.select(F.xxhash64("first", "part", "other").alias("block"), "set_id", "component", "asked", F.lit(False).alias("first"))
+        more = block_links(written(blocks, "blocks-apart"), sets, percent)
         groups = connected_components(groups.toDF("a", "b").unionByName(more))
     return groups.withColumnRenamed("node", "set_id")
 
 
-def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT,
+                      block: int = BLOCK) -> DataFrame:
     """Per document the size of its shingle set and the smallest id among the documents that links lead to."""
     sets = written(shingle_sets(docs, doc_id, text, shingle), "shingle-sets")
     named = sets.select("doc_id", F.col("size").alias("n_shingles"), "set_id")
-    grouped = named.join(similar_sets(sets, percent), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    grouped = named.join(similar_sets(sets, percent, block), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = grouped.filter("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(smallest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
