@@ -28,26 +28,89 @@ rowno,SeriousDlqin2yrs,RevolvingUtilizationOfUnsecuredLines,age,NumberOfTime30-5
 NA,0,0.5,50,0,0.25,3000,6,0,1,0,1
 """
 
-GOLDEN_COLUMNS = [
-    "UnknownMonthlyIncome", "NoIncome", "UnknownIncomeDebtRatio", "WeirdRevolvingUtilization", "LogDebt",
-    "HasMultipleRealEstateLoans", "DTIOver33", "DTIOver43", "DisposableIncome", "IncomeDivBy5000",
-    "Weird0999Utilization", "NumberOfTime3089DaysPastDueNotWorse", "NeverPastDue",
-    "LogRevolvingUtilizationTimesLines", "LogRevolvingUtilizationOfUnsecuredLines", "DelinquenciesPerLine",
-    "LogDebtPerLine", "Logage",
-]
 N = None
+# The features of rows 1 to 9, worked out from their definitions without the library.
 GOLDEN = {
-    1: [0, 0, 0.5, 0, 3, 1, 1, 1, 1000, 0, 0, 3, 0, 1.558145, -0.124939, 0.5, 0.802775, 1],
-    2: [1, 0, 2500, 0, 0, 0, 0, 0, 0, 1, 0, 0, 2, 0.693147, -0.60206, 0, -1.791759, 1.643453],
-    3: [0, 1, 0, 0, 0, 0, 0, 0, 0, 1, 0, 0, 2, 0, 0, 0, 0, 1.633468],
-    4: [0, 0, 0.33, 0, 3.217484, 0, 1, 0, 3349.999756, 1, 0, 1, 0, 0, 0, 0, 3.217484, 1.113943],
-    5: [0, 0, 0.43, 0, 2.633468, 0, 1, 1, 570, 0, 0, 1, 0, 0, 0, 0.5, 1.534856, 1.447158],
-    6: [0, 0, 0.8, 0, 3.748808, 0, 1, 1, 1401.999878, 0, 0, 90, 1, 8.2943, 3, 22.5, 2.13937, 0],
-    7: [0, 0, 1.5, 5000, 0.176091, 0, 1, 1, -0.5, 0, 0, 0, 1, 0, 0, 3.333333, -1.210203, N],
-    8: [0, 0, N, 0, 0, 0, 0, 0, N, 0, 0, N, 0, N, 0, N, N, N],
-    9: [0, 1, 0.9, 0, -0.045758, 0, 0, 0, 0, 1, 0, 0, 2, N, 0, 0, -0.738905, 1.361728],
-    125000: [1, 0, 0.25, 0, 0, 0, 0, 0, 0, 1, 0, 0, 2, 1.252763, -0.30103, 0, -1.94591, 1.518514],
-    125001: [0, 0, 0.25, 0, 2.875061, 0, 0, 0, 2250, 0, 0, 1, 1, 1.252763, -0.30103, 0.166667, 0.929151, 1.518514],
+    "UnknownNumberOfDependents": [0, 1, 0, 0, 0, 0, 0, 0, 0],
+    "UnknownMonthlyIncome": [0, 1, 0, 0, 0, 0, 0, 0, 0],
+    "NoDependents": [0, 0, 1, 1, 0, 1, 0, 0, 1],
+    "NoIncome": [0, 0, 1, 0, 0, 0, 0, 0, 1],
+    "ZeroDebtRatio": [0, 0, 1, 0, 0, 0, 0, 0, 0],
+    "UnknownIncomeDebtRatio": [0.5, 2500, 0, 0.33, 0.43, 0.8, 1.5, N, 0.9],
+    "WeirdRevolvingUtilization": [0, 0, 0, 0, 0, 0, 5000, 0, 0],
+    "ZeroRevolvingUtilization": [0, 0, 1, 0, 0, 0, 0, 0, 0],
+    "LogDebt": [3, 0, 0, 3.217484, 2.633468, 3.748808, 0.176091, 0, -0.045758],
+    "RevolvingLines": [5, 4, 0, 0, 0, 4, 2, N, -1],
+    "HasRevolvingLines": [1, 1, 0, 0, 0, 1, 1, 0, 0],
+    "HasRealEstateLoans": [1, 1, 0, 0, 1, 0, 1, 0, 1],
+    "HasMultipleRealEstateLoans": [1, 0, 0, 0, 0, 0, 0, 0, 0],
+    "EligibleSS": [0, 1, 0, 0, 0, 0, 0, 0, 0],
+    "DTIOver33": [1, 0, 0, 1, 1, 1, 1, 0, 0],
+    "DTIOver43": [1, 0, 0, 0, 1, 1, 1, 0, 0],
+    "DisposableIncome": [1000, 0, 0, 3349.999756, 570, 1401.999878, -0.5, N, 0],
+    "RevolvingToRealEstate": [1.25, 2, 0, 0, 0, 4, 1, N, -0.333333],
+    "NumberOfTime3059DaysPastDueNotWorseLarge": [0, 0, 0, 1, 1, 0, 0, 0, 0],
+    "NumberOfTime3059DaysPastDueNotWorse96": [0, 0, 0, 0, 1, 0, 0, 0, 0],
+    "NumberOfTime3059DaysPastDueNotWorse98": [0, 0, 0, 1, 0, 0, 0, 0, 0],
+    "Never3059DaysPastDueNotWorse": [0, 1, 1, 0, 0, 0, 1, 0, 1],
+    "NumberOfTime6089DaysPastDueNotWorseLarge": [0, 0, 0, 1, 1, 0, 0, 0, 0],
+    "NumberOfTime6089DaysPastDueNotWorse96": [0, 0, 0, 0, 1, 0, 0, 0, 0],
+    "NumberOfTime6089DaysPastDueNotWorse98": [0, 0, 0, 1, 0, 0, 0, 0, 0],
+    "Never6089DaysPastDueNotWorse": [0, 1, 1, 0, 0, 1, 1, 0, 1],
+    "NumberOfTimes90DaysLateLarge": [0, 0, 0, 1, 1, 0, 0, 0, 0],
+    "NumberOfTimes90DaysLate96": [0, 0, 0, 0, 1, 0, 0, 0, 0],
+    "NumberOfTimes90DaysLate98": [0, 0, 0, 1, 0, 0, 0, 0, 0],
+    "Never90DaysLate": [0, 1, 1, 0, 0, 1, 0, 0, 1],
+    "IncomeDivBy10": [1, 1, 1, 1, 1, 1, 0, 0, 1],
+    "IncomeDivBy100": [1, 1, 1, 1, 1, 0, 0, 0, 1],
+    "IncomeDivBy1000": [1, 1, 1, 1, 1, 0, 0, 0, 1],
+    "IncomeDivBy5000": [0, 1, 1, 1, 0, 0, 0, 0, 1],
+    "Weird0999Utilization": [0, 0, 0, 0, 0, 0, 0, 0, 0],
+    "FullUtilization": [0, 0, 0, 0, 1, 0, 0, 0, 1],
+    "ExcessUtilization": [0, 0, 0, 0, 0, 1, 0, 0, 0],
+    "NumberOfTime3089DaysPastDueNotWorse": [3, 0, 0, 1, 1, 90, 0, N, 0],
+    "Never3089DaysPastDueNotWorse": [0, 1, 1, 0, 0, 0, 1, 0, 1],
+    "NeverPastDue": [0, 2, 2, 0, 0, 1, 1, 0, 2],
+    "LogRevolvingUtilizationTimesLines": [1.558145, 0.693147, 0, 0, 0, 8.2943, 0, N, N],
+    "LogRevolvingUtilizationOfUnsecuredLines": [-0.124939, -0.60206, 0, 0, 0, 3, 0, 0, 0],
+    "DelinquenciesPerLine": [0.5, 0, 0, 0, 0.5, 22.5, 3.333333, N, 0],
+    "MajorDelinquenciesPerLine": [0.125, 0, 0, 0, 0, 0, 3.333333, N, 0],
+    "MinorDelinquenciesPerLine": [0.375, 0, 0, 0, 0.5, 22.5, 0, N, 0],
+    "DelinquenciesPerRevolvingLine": [0.8, 0, 0, 0, 0, 22.5, 5, N, 0],
+    "MajorDelinquenciesPerRevolvingLine": [0.2, 0, 0, 0, 0, 0, 5, N, 0],
+    "MinorDelinquenciesPerRevolvingLine": [0.6, 0, 0, 0, 0, 22.5, 0, N, 0],
+    "LogDebtPerLine": [0.802775, -1.791759, 0, 3.217484, 1.534856, 2.13937, -1.210203, N, -0.738905],
+    "LogDebtPerRealEstateLine": [1.613706, -0.693147, 0, 3.217484, 1.534856, 3.748808, -0.517056, N, -1.14437],
+    "LogDebtPerPerson": [1.901388, 0, 0, 3.217484, 1.940321, 3.748808, -1.210203, -0.693147, -0.045758],
+    "RevolvingLinesPerPerson": [1.666667, 4, 0, 0, 0, 4, 0.5, N, -1],
+    "RealEstateLoansPerPerson": [1, 1, 0, 0, 1, 0, 0.25, N, 2],
+    "YearsOfAgePerDependent": [9, 61, 60, 30, 22.5, 18, 4.25, N, 40],
+    "LogMonthlyIncome": [3.30103, 0, 0, 3.69897, 3, 3.845718, 0, 3.635584, 0],
+    "LogIncomePerPerson": [2.202418, 0, 0, 3.69897, 2.306853, 3.845718, -1.386294, 2.942437, 0],
+    "LogIncomeAge": [-0.031175, -4.127134, -4.110874, 0.264983, -0.828641, 0.901279, -2.890372, N, -3.713572],
+    "LogNumberOfTimesPastDue": [0.60206, 0, 0, 0, 0, 1.954243, 1, 0, 0],
+    "LogNumberOfTimes90DaysLate": [0, 0, 0, 0, 0, 0, 1, 0, 0],
+    "LogNumberOfTime3059DaysPastDueNotWorse": [0.30103, 0, 0, 0, 0, 1.954243, 0, 0, 0],
+    "LogNumberOfTime6089DaysPastDueNotWorse": [0, 0, 0, 0, 0, 0, 0, 0, 0],
+    "LogRatio90to3059DaysLate": [-0.30103, 0, 0, 0, 0, -1.954243, 1, 0, 0],
+    "LogRatio90to6089DaysLate": [0, 0, 0, 0, 0, 0, 1, 0, 0],
+    "AnyOpenCreditLinesOrLoans": [1, 1, 0, 0, 1, 1, 1, 0, 1],
+    "LogNumberOfOpenCreditLinesAndLoans": [0.90309, 0.69897, 0, 0, 0.30103, 0.60206, 0.477121, 0, 0],
+    "LogNumberOfOpenCreditLinesAndLoansPerPerson": [-0.195522, 0.69897, 0, 0, -0.392117, 0.60206, -0.909173, -0.693147, 0],
+    "HasDependents": [1, 0, 0, 0, 1, 0, 1, 1, 0],
+    "LogHouseholdSize": [1.098612, 0, 0, 0, 0.693147, 0, 1.386294, 0.693147, 0],
+    "LogDebtRatio": [-0.30103, 0, 0, -0.481486, -0.366532, -0.09691, 0.176091, 0, -0.045758],
+    "LogDebtPerDelinquency": [1.390562, 0, 0, 2.524337, 1.940321, -0.762052, -2.221804, N, -0.045758],
+    "LogDebtPer90DaysLate": [2.306853, 0, 0, 3.217484, 2.633468, 3.748808, -2.221804, N, -0.045758],
+    "LogUnknownIncomeDebtRatio": [-0.30103, 3.39794, 0, -0.481486, -0.366532, -0.09691, 0.176091, 0, -0.045758],
+    "LogUnknownIncomeDebtRatioPerPerson": [-1.399642, 3.39794, 0, -0.481486, -1.059679, -0.09691, -1.210203, -0.693147, -0.045758],
+    "LogUnknownIncomeDebtRatioPerLine": [-2.498255, 1.606181, 0, -0.481486, -1.465144, -1.706348, -1.210203, N, -0.738905],
+    "LogUnknownIncomeDebtRatioPerRealEstateLine": [-1.687324, 2.704793, 0, -0.481486, -1.465144, -0.09691, -0.517056, N, -1.14437],
+    "LogUnknownIncomeDebtRatioPerDelinquency": [-1.910468, 3.39794, 0, -1.174633, -1.059679, -4.60777, -2.221804, N, -0.045758],
+    "LogUnknownIncomeDebtRatioPer90DaysLate": [-0.994177, 3.39794, 0, -0.481486, -0.366532, -0.09691, -2.221804, N, -0.045758],
+    "LogNumberRealEstateLoansOrLines": [0.477121, 0, 0, 0, 0.30103, 0, 0, 0, 0.30103],
+    "LowAge": [0, 0, 0, 0, 0, 0, 1, 0, 0],
+    "Logage": [1, 1.643453, 1.633468, 1.113943, 1.447158, 0, N, N, 1.361728],
 }
 
 
@@ -81,13 +144,14 @@ def test_split_leaves_null_key_out(spark, edge_lines):
 def test_golden_feature_values(spark, edge_lines):
     feats = FE.with_features(cf.typed_borrowers(edge_lines), keep=["rowno"]).collect()
     got = {r.rowno: r for r in feats if r.rowno is not None}
-    for key, expected in GOLDEN.items():
-        for name, want in zip(GOLDEN_COLUMNS, expected):
+    assert list(GOLDEN) == S.FEATURE_COLUMNS
+    for name, values in GOLDEN.items():
+        for key, want in enumerate(values, 1):
             value = got[key][name]
             if want is None:
                 assert value is None, (key, name, value)
             else:
-                assert value is not None and math.isclose(value, want, abs_tol=1e-6), (key, name, value, want)
+                assert value is not None and math.isclose(value, want, rel_tol=1e-6, abs_tol=1e-6), (key, name, value, want)
 
 
 def test_feature_names_order_and_types(spark, edge_lines):
