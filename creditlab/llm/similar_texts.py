@@ -46,6 +46,18 @@ BLOCK = 4_000_000
 COUNTERS = 1 << 20
 COUNTER_ROWS = 16
 FILTER_BITS = 1 << 24
+#: Bits of a rank that come from the set's hash; those above are its turn.
+RANK_BITS = 48
+
+
+def packed(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as their differences, all first bytes together, then all second ones: the last ones are nearly all small."""
+    return np.diff(hashes.astype("<u4"), prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<u4").ravel(), dtype=np.uint32)
 
 
 def shingle_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE) -> DataFrame:
@@ -69,7 +81,7 @@ def shingle_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sh
                     found = mix((words[start:end] * factors[:end - start]).sum(keepdims=True) + np.uint64(end - start))[:end - start]
                 sizes.append(len(found))
                 names.append(int(mix(found).sum().view(np.int64)) if len(found) else None)
-                sets.append(np.unique(found.astype("<u4")).tobytes())
+                sets.append(packed(np.unique(found.astype("<u4"))))
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
                                               pa.array(sets, pa.binary())], names=["doc_id", "size", "set_id", "hashes"])
 
@@ -84,8 +96,8 @@ def shingle_counts(sets: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            data = b"".join(batch.column("hashes").to_pylist())
-            total += np.bincount(np.frombuffer(data, "<u4") % COUNTERS, minlength=COUNTERS)
+            hashes = np.concatenate([np.zeros(0, np.uint32), *map(unpacked, batch.column("hashes"))])
+            total += np.bincount(hashes % COUNTERS, minlength=COUNTERS)
         parts = [part.astype("<i8" if total.max() >> 31 else "<i4").astype("<i8").tobytes() for part in total.reshape(COUNTER_ROWS, width)]
         yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_ROWS), pa.int32()), pa.array(parts)], names=["part", "counts"])
 
@@ -124,11 +136,11 @@ def small_limit(sizes: dict[int, int], percent: int = PERCENT) -> int:
 
 
 def listings(sets: DataFrame, counts: np.ndarray, limit: int, percent: int = PERCENT) -> DataFrame:
-    """``key``, ``shared``, ``turn``, ``size`` and ``set_id``: a set under each of its subsets or rarest shingles.
+    """``key``, ``shared``, ``size``, ``set_id`` and ``rank``: a set under each of its subsets or rarest shingles.
 
-    ``shared`` is the size of the subset, 0 where the key is a shingle.  ``turn`` orders a list: subsets by the size
-    of their set; sets under a shingle by how frequent their shingles are, most frequent first.  Among the copies of
-    a text that is the least changed one, which most of the others are similar to.
+    ``shared`` is the size of the subset, 0 where the key stands for a shingle.  ``rank`` names the set and orders a
+    list: subsets by the size of their set; sets under a shingle by how frequent their shingles are, most frequent first.
+    Among the copies of a text that is the least changed one, which most of the others are similar to.
     """
     sent = sets.sparkSession.sparkContext.broadcast(np.minimum(counts, (1 << 31) - 1).astype(np.uint32))
 
@@ -140,12 +152,13 @@ def listings(sets: DataFrame, counts: np.ndarray, limit: int, percent: int = PER
                 if not size or name in seen:
                     continue
                 seen.add(name)
-                hashes = np.frombuffer(data.as_buffer(), "<u4")
+                hashes = unpacked(data)
                 if size <= limit:
                     scattered = mix(hashes.astype(np.uint64))
                     for left in range(min(spare(size, percent) + 1, len(hashes))):
                         gone = np.array(list(combinations(range(len(hashes)), left)), np.int64).reshape(comb(len(hashes), left), left)
-                        keys.append((scattered.sum() - scattered[gone].sum(1, dtype=np.uint64)).view(np.int64))
+                        subset = mix(scattered.sum() - scattered[gone].sum(1, dtype=np.uint64) + np.uint64(size - left))
+                        keys.append((subset | np.uint64(1)).view(np.int64))
                         shared.append(np.full(len(gone), size - left, np.int32))
                         turns.append(np.full(len(gone), size, np.int32))
                         owner.append(np.full(len(gone), row))
@@ -153,17 +166,19 @@ def listings(sets: DataFrame, counts: np.ndarray, limit: int, percent: int = PER
                     often = sent.value[hashes % COUNTERS]
                     rare = often.astype(np.uint64) << np.uint64(32) | hashes
                     first = min(spare(size, percent) + 1, len(rare))
-                    keys.append((np.partition(rare, first - 1)[:first] & np.uint64(0xFFFFFFFF)).astype(np.int64))
+                    keys.append((np.partition(rare, first - 1)[:first] & np.uint64(0xFFFFFFFF)).astype(np.int64) << 1)
                     shared.append(np.zeros(first, np.int32))
-                    turns.append(np.full(first, -1000 * np.log1p(often).mean(), np.int32))
+                    turns.append(np.full(first, 30_000 - 1000 * np.log1p(often).mean(), np.int32))
                     owner.append(np.full(first, row))
             if keys:
                 rows = pa.array(np.concatenate(owner))
+                names = batch.column("set_id").take(rows)
+                rank = np.concatenate(turns).astype(np.int64) << RANK_BITS | names.to_numpy() & (1 << RANK_BITS) - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys)), pa.array(np.concatenate(shared)), pa.array(np.concatenate(turns)), batch.column("size").cast(pa.int32()).take(rows),
-                     batch.column("set_id").take(rows)], names=["key", "shared", "turn", "size", "set_id"])
+                    [pa.array(np.concatenate(keys)), pa.array(np.concatenate(shared)), batch.column("size").cast(pa.int32()).take(rows), names, pa.array(rank)],
+                    names=["key", "shared", "size", "set_id", "rank"])
 
-    return sets.select("size", "set_id", "hashes").mapInArrow(place, "key long, shared int, turn int, size int, set_id long")
+    return sets.select("size", "set_id", "hashes").mapInArrow(place, "key long, shared int, size int, set_id long, rank long")
 
 
 def marked(places: DataFrame) -> np.ndarray:
@@ -226,7 +241,7 @@ def block_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_blocks(batches):
             names, groups, asked, keys = (block.column(c).to_numpy() for c in ("set_id", "component", "asked", "block"))
-            sets = [np.frombuffer(h.as_buffer(), "<u4") for chunk in block.column("hashes").chunks for h in chunk]
+            sets = [unpacked(h) for chunk in block.column("hashes").chunks for h in chunk]
             edges = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1, append=keys[-1] + 1))
             links = [link for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()) if b - a > 1
                      for link in joining_links(names[a:b], groups[a:b], asked[a:b], sets[a:b], percent)]
@@ -234,7 +249,7 @@ def block_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     known = among(sets.select("set_id", "hashes"), "set_id", marked(members.select(F.col("set_id").alias("place")))).dropDuplicates(["set_id"])
-    dealt = members.join(known, "set_id").repartition("block").sortWithinPartitions("block", F.col("asked").desc(), F.col("first").desc())
+    dealt = members.join(known, "set_id").repartition("block").sortWithinPartitions("block", F.col("asked").desc(), F.col("is_first").desc())
     return dealt.select("block", "set_id", "component", "asked", "hashes").mapInArrow(compare, "a long, b long")
 
 
@@ -262,32 +277,34 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT, block: int = BLOCK) ->
     """
     sizes = {r["size"]: r["count"] for r in sets.filter(F.col("size").between(1, 2 * MOST_SMALL)).groupBy("size").count().collect()}
     listed = listings(sets, shingle_counts(sets), small_limit(sizes, percent), percent)
-    firsts = listed.groupBy("key", "shared").agg(F.min(F.struct("turn", "set_id", "size")).alias("first"), F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-    firsts = written(firsts.filter("low < high").select("key", "shared", "first.set_id", "first.size").toDF("key", "shared", "first", "first_size"), "first-sets")
-    lists = among(listed, "key", marked(firsts.select(F.col("key").alias("place")))).join(firsts, ["key", "shared"]).filter("set_id <> first")
-    lists = written(lists.select("shared", "set_id", "size", "first", "first_size").distinct(), "similar-lists")
-    sure = lists.filter("shared > 0").filter(F.expr(f"100 * shared >= {percent} * (size + first_size - shared)")).select(F.col("set_id").alias("a"), F.col("first").alias("b"))
-
-    met = lists.filter("shared = 0")
-    totals = met.groupBy("first").agg(F.ceil((F.sum("size") + F.max("first_size")) / block).cast("int").alias("blocks"))
-    totals = written(totals, "neighbourhoods")
+    firsts = listed.groupBy("key").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
+    firsts = written(firsts.filter("first < last").select("key", "first"), "first-sets")
+    lists = among(listed, "key", marked(firsts.select(F.col("key").alias("place")))).join(firsts, "key")
+    lists = written(lists.select("shared", "set_id", "size", "first", (F.col("rank") == F.col("first")).alias("is_first")).distinct(), "similar-lists")
+    # The first set of a list of subsets is linked to its rank as well, which stands for it.
+    first_size = F.shiftright("first", RANK_BITS)
+    sure = lists.filter("shared > 0").filter(100 * F.col("shared") >= percent * (F.col("size") + first_size - F.col("shared"))).select(
+        F.col("set_id").alias("a"), F.col("first").alias("b"))
+
+    met = lists.filter("shared = 0").drop("shared")
+    split = met.groupBy("first").agg(F.ceil(F.sum("size") / block).cast("int").alias("blocks")).filter("blocks > 1")
     place = F.pmod(F.xxhash64("set_id"), "blocks").cast("int")
-    members = met.join(totals.filter("blocks > 1"), "first", "left").fillna(1, ["blocks"]).select("first", "set_id", "blocks", place.alias("part"))
-    centres = totals.select("first", F.col("first").alias("set_id"), "blocks", F.explode(F.expr("sequence(0, blocks - 1)")).alias("part"))
-    members = written(members.unionByName(centres), "neighbours")
-    whole = members.select(F.xxhash64("first", "part").alias("block"), "set_id", F.col("set_id").alias("component"), F.lit(True).alias("asked"), (F.col("first") == F.col("set_id")).alias("first"))
+    parts = F.when(F.col("is_first"), F.expr("sequence(0, blocks - 1)")).otherwise(F.array(place))
+    members = met.join(split, "first", "left").fillna(1, ["blocks"]).select("first", "set_id", "is_first", "blocks", F.explode(parts).alias("part"))
+    members = written(members, "neighbours")
+    whole = members.select(F.xxhash64("first", "part").alias("block"), "set_id", F.col("set_id").alias("component"), F.lit(True).alias("asked"), "is_first")
     links = block_links(whole, sets, percent).unionByName(sure)
     groups = written(connected_components(links), "similar-groups")
 
     named = written(members.filter("blocks > 1").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "split-neighbours")
     if not named.isEmpty():
-        of_first = named.filter("set_id = first").select("first", F.col("component").alias("main")).distinct()
-        named = named.filter("set_id <> first").join(of_first, "first").withColumn("apart", F.col("component") != F.col("main"))
+        of_first = named.filter("is_first").select("first", F.col("component").alias("main")).distinct()
+        named = named.filter("NOT is_first").join(of_first, "first").withColumn("apart", F.col("component") != F.col("main"))
         apart = named.filter("apart").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).filter("other <> part")
         asking = apart.select("first", "part", "other").distinct()
         rest = named.withColumnRenamed("part", "other").join(asking, ["first", "other"])
         pairs = apart.withColumn("asked", F.lit(True)).unionByName(rest.withColumn("asked", F.lit(False)))
-        blocks = pairs.select(F.xxhash64("first", "part", "other").alias("block"), "set_id", "component", "asked", F.lit(False).alias("first"))
+        blocks = pairs.select(F.xxhash64("first", "part", "other").alias("block"), "set_id", "component", "asked", "is_first")
         more = block_links(written(blocks, "blocks-apart"), sets, percent)
         groups = connected_components(groups.toDF("a", "b").unionByName(more))
     return groups.withColumnRenamed("node", "set_id")
