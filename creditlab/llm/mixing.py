@@ -7,23 +7,30 @@ tend to come first.  Running sums over that order stop at the target.  The keys
 come from the documents themselves, so a rerun takes the same ones.
 
 A running sum over a whole source would stand in one task.  The keys are
-therefore cut into slices: slices are summed first, and only the slice in which
-a source reaches its target is ordered row by row.
+therefore cut into slices: slices are summed first, and only where a source
+reaches its target are documents gone through one by one.  There, each one that
+still fits is taken, so that a long document doesn't end the filling.
 
 Documents without a source form a source of their own; null and empty texts
-have size 0 and are never taken.
+have size 0 and are never taken.  Rows with equal ids and texts count each.  An
+empty table gives no rows.  Other columns are not read.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creditlab.llm.quality import fit_quality, score_quality
 from creditlab.llm.storage import written
 from creditlab.tables import table_path
 
 MOST_EPOCHS = 3
 SLICES = 4096
+#: Documents that are gone through one by one at least, if the source has as many left.
+FILLING = 1_000
 WORDS = r"[^\x20\x09-\x0D]+"
 #: Stands for the documents without a source; named sources have a "=" before their name, and so come first.
 NO_SOURCE = "~"
@@ -76,31 +83,52 @@ def mix(docs: DataFrame, weight: Column | None = None, doc_id: str = "doc_id", t
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(NO_SOURCE)).alias("source"), word_count(text).alias("size"),
                        digest.alias("text_hash"), key.alias("key"))
     sized = written(rows.withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * SLICES).cast("int")), "mixing-keys")
-    by_slice = written(sized.groupBy("source", "slice").agg(F.sum("size").alias("size")), "mixing-slices")
+    by_slice = written(sized.groupBy("source", "slice").agg(F.sum("size").alias("size"), F.count("*").alias("documents")), "mixing-slices")
 
     targets = source_targets(by_slice, weights, most_epochs)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = targets.withColumn("epochs", epochs).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
-    running = by_slice.withColumn("until", F.sum("size").over(Window.partitionBy("source").orderBy("slice")))
-    reached = running.join(plan, "source").filter("until > rest").groupBy("source").agg(
-        F.min("slice").alias("last_slice"), F.min(F.col("until") - F.col("size")).alias("before"))
-    plan = written(plan.join(reached, "source", "left"), "mixing-plan")
+    order = Window.partitionBy("source").orderBy("slice")
+    running = by_slice.withColumn("until", F.sum("size").over(order)).withColumn("counted", F.sum("documents").over(order)).join(plan, "source")
+    # The slice in which the target is reached, and the later ones that are gone through with it.
+    reached = running.filter("until > rest").groupBy("source").agg(
+        F.min("slice").alias("first_slice"), F.min(F.col("until") - F.col("size")).alias("before"), F.min("counted").alias("counted_first"))
+    last = running.join(reached.select("source", "first_slice", "counted_first"), "source").filter(
+        F.col("slice") >= F.col("first_slice")).filter(F.col("counted") - F.col("documents") < F.col("counted_first") + FILLING)
+    last = last.groupBy("source").agg(F.max("slice").alias("last_slice"))
+    plan = written(plan.join(reached.join(last, "source"), "source", "left"), "mixing-plan")
 
     planned = sized.join(plan, "source")
     named = F.when(F.col("source") != NO_SOURCE, F.substring("source", 2, 1 << 30)).alias("source")
+    copies = lambda taken: F.when(F.col("size") > 0, F.col("epochs") + taken).otherwise(0).cast("int").alias("copies")
     columns = ["doc_id", "text_hash", named, "size", "source_size", "target"]
-    # Without a last slice the source has no words, and nothing of it is taken.
-    inside = F.coalesce(F.col("slice") < F.col("last_slice"), F.lit(False))
-    clear = planned.filter("last_slice IS NULL OR slice <> last_slice").select(
-        *columns, (F.col("epochs") + inside.cast("int")).cast("int").alias("copies"))
-    order = Window.partitionBy("source").orderBy("key", "doc_id", "text_hash").rowsBetween(Window.unboundedPreceding, 0)
-    middle = F.col("before") + F.sum("size").over(order) - F.col("size") / 2  # the document that comes closest is the last
-    edge = planned.filter("slice = last_slice").select(
-        *columns, (F.col("epochs") + (middle <= F.col("rest")).cast("int")).cast("int").alias("copies"))
-    return clear.unionByName(edge)
+    edge = F.coalesce(F.col("slice").between(F.col("first_slice"), F.col("last_slice")), F.lit(False))
+    # Without a first slice the source has no words.
+    clear = planned.filter(~edge).select(*columns, copies(F.coalesce(F.col("slice") < F.col("first_slice"), F.lit(False)).cast("int")))
+    rows = planned.filter(edge).select("doc_id", "text_hash", "source", "size", "source_size", "target", "epochs", "key", (F.col("rest") - F.col("before")).alias("room"))
+    filled = rows.groupBy("source").applyInPandas(fill, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema) + ", taken int")
+    return clear.unionByName(filled.select(*columns, copies(F.col("taken"))))
+
+
+def fill(rows: pd.DataFrame) -> pd.DataFrame:
+    """In the order of their keys, take the documents that fit into the ``room`` still left."""
+    rows = rows.sort_values(["key", "doc_id", "text_hash"])
+    room, taken = rows["room"].iloc[0], []
+    for size in rows["size"].tolist():
+        taken.append(int(size <= room))
+        room -= size * taken[-1]
+    return rows.assign(taken=np.array(taken, np.int32))
+
+
+def quality_weight(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with a sampling ``weight`` from 0.05 to 1, by a quality model that is fitted on them."""
+    scored = score_quality(docs, fit_quality(docs, labels), "weight")
+    return scored.withColumn("weight", F.greatest(F.lit(0.05), F.round("weight", 2)))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words of it the mix of all sources takes."""
-    mixed = mix(spark.read.parquet(table_path(data_dir, "documents")))
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text", "source")
+    weighed = quality_weight(docs, spark.read.parquet(table_path(data_dir, "labels")))
+    mixed = mix(weighed, F.col("weight"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
