@@ -14,8 +14,9 @@ that one of any length has room.  A message whose quotations are found nowhere
 begins a conversation.  Of several messages with the same text, an earlier one in
 the same conversation of the input goes first, then one of any other conversation.
 Should replies lead around in a circle, its first message begins the conversation.
-A null text counts as
-empty and is never a quotation's source.  Rows that are equal in all columns are
+What people wrote themselves stays as it is, indentation included; where quotations
+were, blank lines at both ends go with them.  A null text counts as empty and is
+never a quotation's source.  An empty table gives no rows, and other columns are not read.  Rows that are equal in all columns are
 one message; different messages may share their conversation and turn.
 """
 
@@ -26,7 +27,10 @@ from pyspark.sql import functions as F
 
 from creditlab.llm.storage import written
 
-QUOTE_MARKS = r"^((?:[ \t]*>)*)[ \t]?"
+#: Quotation marks at the start of a line, with one blank after them; nothing where a line has no marks.
+QUOTE_MARKS = r"^(?:((?:[ \t]*>)+)[ \t]?)?"
+#: Blank lines that removed quotations leave at both ends.
+LOOSE_ENDS = r"\A(?:[ \t]*\n)+|\s+\z"
 
 
 def quote_level(line: Column) -> Column:
@@ -56,7 +60,8 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
     levels = F.array_distinct(F.transform(F.filter("lines", lambda x: x["level"] > 0), lambda x: x["level"]))
     key = F.struct("conv_id", "turn", F.xxhash64("role", "text", F.isnull("role"), F.isnull("text")).alias("id"))
     once = messages.select("conv_id", "turn", "role", "text").distinct().withColumn("message", key).withColumn("lines", lines)
-    return once.select("message", "conv_id", "turn", "role", F.trim(at_level(F.lit(0))).alias("text"), passages(F.col("lines"), F.lit(0)).alias("passages"),
+    own = F.when(F.size(levels) == 0, F.coalesce("text", F.lit(""))).otherwise(F.regexp_replace(at_level(F.lit(0)), LOOSE_ENDS, ""))
+    return once.select("message", "conv_id", "turn", "role", own.alias("text"), passages(F.col("lines"), F.lit(0)).alias("passages"),
                        F.size(levels).alias("n_quotes"), F.flatten(F.transform(levels, lambda level: F.transform(
                            passages(F.col("lines"), level), lambda passage, place: F.struct(
                                level.alias("level"), (place > 0).alias("part"), passage.alias("passage"))))).alias("quotes"))
