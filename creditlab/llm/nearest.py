@@ -6,6 +6,11 @@ common prefix are likely close.  A query descends to the prefix that it shares
 with few vectors and then goes up in all trees at once, one bit at a time, until
 enough vectors share its prefixes.  Those are compared by their exact product.
 
+How many are enough depends on the vectors: clustered ones have their neighbours
+under long prefixes, vectors without structure nearly anywhere.  So a few queries
+are first answered by comparing them with every row, in one pass, and the number
+is chosen with which the forest finds most of these true neighbours.
+
 The order under a prefix is one range of the sorted strings, so all queries with
 the same prefix are compared with it in one matrix product.  Ranges are dealt to
 tasks by their first bits, and frequent ones in blocks of bounded size.
@@ -28,11 +33,12 @@ from creditlab.tables import table_path
 
 TREES = 18
 BITS = 24
-#: Length of the prefixes whose vectors are counted beforehand.
-COUNTED_BITS = 12
-#: How many vectors the prefixes of a query must hold, as a part of all; a vector counts in every tree.  Vectors
-#: without any structure need this much for nine of ten true neighbours.
-SHARE = 1.0
+#: Length of the longest prefixes whose vectors are counted beforehand; shorter in small tables.
+COUNTED_BITS = 16
+#: Queries that are answered exactly first, and the part of their neighbours that the forest must find.
+SAMPLE = 100
+RECALL = 0.94
+#: The fewest vectors that the prefixes of a query must hold; a vector counts in every tree.
 LEAST = 1_000
 BLOCK_ROWS = 16_384
 FIELDS = "tree int, node int, block int, code int, depth int, vec_id long, vector array<double>"
@@ -70,17 +76,45 @@ def search_node(group: pa.Table, count: int) -> pa.Table:
     return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
 
+def shared_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Length of the common prefix of two hash strings."""
+    return BITS - np.ceil(np.log2((left ^ right) + 1)).astype(np.int64)
+
+
+def held(by_depth: list[np.ndarray], code: np.ndarray) -> np.ndarray:
+    """How many vectors the prefixes of each length (first axis) hold for every string, in all trees together."""
+    return np.stack([sum(counts[t, code[:, t] >> (BITS - d)] for t in range(code.shape[1])) for d, counts in enumerate(by_depth)])
+
+
+def stops(held: np.ndarray, enough: float) -> np.ndarray:
+    """The longest prefixes that hold ``enough``, from what those of each length (first axis) hold."""
+    full = held[::-1] >= enough
+    return np.where(full.any(0), len(held) - 1 - full.argmax(0), 0)
+
+
+def enough_for(recall: float, held: np.ndarray, query: np.ndarray, depth: np.ndarray) -> float:
+    """The least number of vectors under a query's prefixes with which ``recall`` of its neighbours are among them.
+
+    ``held`` tells what the prefixes of each length hold for every query; neighbour ``k`` of ``query[k]`` shares ``depth[k]`` bits.
+    """
+    enough = LEAST
+    while len(query) and enough <= held[0].max(initial=0) and (depth >= stops(held, enough)[query]).mean() < recall:
+        enough *= 1.25
+    return enough
+
+
 def nearest_vectors(df: DataFrame, is_query: Column, row_id: str = "vec_id", vector: str = "embedding", count: int = 20,
-                    trees: int = TREES, share: float = SHARE) -> DataFrame:
+                    trees: int = TREES, recall: float = RECALL) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``count`` nearest rows found for every query.
 
-    ``is_query`` picks the queries among the rows by ``vec_id``.  Vectors that are null, zero or hold null or
+    ``is_query`` picks the queries among the rows by ``vec_id``; ``recall`` is the part of the true neighbours to find.  Vectors that are null, zero or hold null or
     non-finite components, and rows without an id, take no part.
     """
     spark = df.sparkSession
     rows = comparable_rows(df, row_id, vector).filter("vec_id IS NOT NULL")
     norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     total, size, longest = rows.agg(F.count("*"), F.first(F.size("vector")), F.max(norm)).first()
+    counted_bits = int(np.clip(np.ceil(np.log2(max(1, total) / LEAST)) + 6, 1, COUNTED_BITS))
     planes = np.random.default_rng(11).normal(size=((size or 1) + 1, trees * BITS))
     weights = 1 << np.arange(BITS - 1, -1, -1)
 
@@ -91,22 +125,44 @@ def nearest_vectors(df: DataFrame, is_query: Column, row_id: str = "vec_id", vec
         return sides.reshape(len(vectors), trees, BITS) @ weights
 
     def count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((trees, 1 << COUNTED_BITS), np.int64)
+        counts = np.zeros((trees, 1 << counted_bits), np.int64)
         for batch in batches:
-            for tree, column in enumerate((codes(matrix(batch.column("vector")), False) >> (BITS - COUNTED_BITS)).T):
-                counts[tree] += np.bincount(column, minlength=1 << COUNTED_BITS)
+            for tree, column in enumerate((codes(matrix(batch.column("vector")), False) >> (BITS - counted_bits)).T):
+                counts[tree] += np.bincount(column, minlength=1 << counted_bits)
         tree, prefix = np.nonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(tree.astype(np.int32)), pa.array(prefix.astype(np.int32)), pa.array(counts[tree, prefix])],
                                          names=["tree", "prefix", "n"])
 
     counted = rows.select("vector").mapInArrow(count_prefixes, "tree int, prefix int, n long").groupBy("tree", "prefix").agg(F.sum("n")).toPandas()
-    by_depth = [np.zeros((trees, 1 << COUNTED_BITS), np.int64)]  # a fixed number of prefixes, whatever the number of rows
+    by_depth = [np.zeros((trees, 1 << counted_bits), np.int64)]  # a fixed number of prefixes, whatever the number of rows
     by_depth[0][counted["tree"], counted["prefix"]] = counted["sum(n)"]
     while by_depth[0].shape[1] > 1:
         by_depth.insert(0, by_depth[0].reshape(trees, -1, 2).sum(2))
-    node_bits = int(np.clip(np.ceil(np.log2(max(1, total) / BLOCK_ROWS)), 0, COUNTED_BITS))
+    node_bits = int(np.clip(np.ceil(np.log2(max(1, total) / BLOCK_ROWS)), 0, counted_bits))
     blocks = np.maximum(1, -(-by_depth[node_bits] // BLOCK_ROWS))
-    enough = max(LEAST, share * total)
+    sample = rows.filter(is_query).orderBy(F.xxhash64("vec_id"), "vec_id", "vector").limit(SAMPLE).collect()
+    asked_vectors = np.array([r.vector for r in sample], np.float64).reshape(len(sample), -1)
+    asked_names = np.array([r.vec_id for r in sample], np.int64)
+    asked_codes = codes(asked_vectors, True) if sample else np.zeros((0, trees), np.int64)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The nearest rows of this task for each sampled query, and how many bits they share with it in their best tree."""
+        for batch in batches:
+            vectors, names = matrix(batch.column("vector")), batch.column("vec_id").to_numpy()
+            scores = asked_vectors @ vectors.T
+            scores[asked_names[:, None] == names] = -np.inf
+            near = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+            query = np.repeat(np.arange(len(sample)), near.shape[1])
+            depth = shared_bits(asked_codes[query], codes(vectors, False)[near.ravel()]).max(1)
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in (query, names[near.ravel()], scores[query, near.ravel()], depth)],
+                                             names=["query", "vec_id", "score", "depth"])
+
+    enough = LEAST
+    if sample:
+        first = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+        true = rows.mapInArrow(answer, "query long, vec_id long, score double, depth long").withColumn("place", first)
+        true = true.filter((F.col("place") <= count) & (F.col("score") > float("-inf"))).select("query", "depth").toPandas()
+        enough = enough_for(recall, held(by_depth, asked_codes), true["query"].to_numpy(), true["depth"].to_numpy())
     sent = spark.sparkContext.broadcast((by_depth, blocks))
 
     def deal(query: bool):
@@ -115,11 +171,9 @@ def nearest_vectors(df: DataFrame, is_query: Column, row_id: str = "vec_id", vec
             for batch in batches:
                 code = codes(matrix(batch.column("vector")), query)
                 names = batch.column("vec_id").to_numpy()
-                depth = np.full(len(names), COUNTED_BITS if query else -1)
+                depth = np.full(len(names), -1)
                 if query:  # up in all trees at once, until their prefixes hold enough
-                    held = lambda d: sum(by_depth[d][t, code[:, t] >> (BITS - d)] for t in range(trees))
-                    for level in range(COUNTED_BITS, 0, -1):
-                        depth[(depth == level) & (held(level) < enough)] = level - 1
+                    depth = stops(held(by_depth, code), enough)
                 for tree in range(trees):
                     node = code[:, tree] >> (BITS - node_bits)
                     row = np.arange(len(names))

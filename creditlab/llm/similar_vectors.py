@@ -6,7 +6,8 @@ beyond the plane between two centres follows from the threshold alone.  So every
 vector meets all vectors similar to it in its own cell, and no link is lost.
 
 Equal vectors are compared once.  Vectors that are null, zero or hold null or
-non-finite components, or have another length than most, are linked to nothing.
+non-finite components, or have another length than most, are linked to nothing,
+and so are those without an id.
 """
 
 from __future__ import annotations
@@ -100,7 +101,7 @@ def link_cell(group: pa.Table, threshold: float, step: int = 1024) -> pa.Table:
 def similar_vectors(df: DataFrame, row_id: str = "vec_id", vector: str = "embedding", threshold: float = THRESHOLD) -> DataFrame:
     """Per row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links lead to) and ``kept``."""
     spark = df.sparkSession
-    rows = comparable_rows(df, row_id, vector)
+    rows = comparable_rows(df, row_id, vector).filter("vec_id IS NOT NULL")
     distinct = written(rows.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
                        .select("vec_id", "copies", "vector"), "distinct-vectors")
     cells = int(np.clip(-(-distinct.count() // CELL_ROWS), 1, MOST_CELLS))
