@@ -158,7 +158,7 @@ def listings(sets: DataFrame, counts: np.ndarray, limit: int, percent: int = PER
                     for left in range(min(spare(size, percent) + 1, len(hashes))):
                         gone = np.array(list(combinations(range(len(hashes)), left)), np.int64).reshape(comb(len(hashes), left), left)
                         subset = mix(scattered.sum() - scattered[gone].sum(1, dtype=np.uint64) + np.uint64(size - left))
-                        keys.append((subset | np.uint64(1)).view(np.int64))
+                        keys.append((subset | np.uint64(1 << 63)).view(np.int64))  # below 0, where no shingle is
                         shared.append(np.full(len(gone), size - left, np.int32))
                         turns.append(np.full(len(gone), size, np.int32))
                         owner.append(np.full(len(gone), row))
@@ -166,7 +166,7 @@ def listings(sets: DataFrame, counts: np.ndarray, limit: int, percent: int = PER
                     often = sent.value[hashes % COUNTERS]
                     rare = often.astype(np.uint64) << np.uint64(32) | hashes
                     first = min(spare(size, percent) + 1, len(rare))
-                    keys.append((np.partition(rare, first - 1)[:first] & np.uint64(0xFFFFFFFF)).astype(np.int64) << 1)
+                    keys.append((np.partition(rare, first - 1)[:first] & np.uint64(0xFFFFFFFF)).astype(np.int64))
                     shared.append(np.zeros(first, np.int32))
                     turns.append(np.full(first, 30_000 - 1000 * np.log1p(often).mean(), np.int32))
                     owner.append(np.full(first, row))
@@ -271,9 +271,10 @@ def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def similar_sets(sets: DataFrame, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
     """``set_id`` and ``component`` (a set_id) of every set that is similar to another one.
 
-    Sets that meet in any list with the same first set form a neighbourhood, in which all of them are compared.  One
-    with more than ``block`` shingles is compared in blocks, each with the first set, which joins most copies of a text;
-    then the sets still apart from the first are compared with the other blocks.
+    Sets that lists lead to from one another are compared in one block, so that each set is sent once.  Where they have
+    more than ``block`` shingles, only those are compared that meet in lists with the same first set.  Should these still
+    be too many, they are dealt into blocks, each with the first set, which joins most copies of a text; then the sets
+    still apart from the first are compared with the other blocks.
     """
     sizes = {r["size"]: r["count"] for r in sets.filter(F.col("size").between(1, 2 * MOST_SMALL)).groupBy("size").count().collect()}
     listed = listings(sets, shingle_counts(sets), small_limit(sizes, percent), percent)
@@ -287,12 +288,19 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT, block: int = BLOCK) ->
         F.col("set_id").alias("a"), F.col("first").alias("b"))
 
     met = lists.filter("shared = 0").drop("shared")
+    reached = written(connected_components(met.select(F.col("set_id").alias("a"), F.col("first").alias("b"))), "reached-sets").withColumnRenamed("node", "set_id")
+    reached = written(met.groupBy("set_id").agg(F.max("size").alias("size"), F.max("is_first").alias("is_first")).join(reached, "set_id"), "reached-sizes")
+    large = reached.groupBy("component").agg(F.sum("size").alias("total")).filter(F.col("total") > block).select("component")
+    together = reached.join(large, "component", "left_anti").select(F.xxhash64("component").alias("block"), "set_id", "is_first")
+
+    met = met.join(reached.join(large, "component").select("set_id"), "set_id")
     split = met.groupBy("first").agg(F.ceil(F.sum("size") / block).cast("int").alias("blocks")).filter("blocks > 1")
     place = F.pmod(F.xxhash64("set_id"), "blocks").cast("int")
     parts = F.when(F.col("is_first"), F.expr("sequence(0, blocks - 1)")).otherwise(F.array(place))
     members = met.join(split, "first", "left").fillna(1, ["blocks"]).select("first", "set_id", "is_first", "blocks", F.explode(parts).alias("part"))
     members = written(members, "neighbours")
-    whole = members.select(F.xxhash64("first", "part").alias("block"), "set_id", F.col("set_id").alias("component"), F.lit(True).alias("asked"), "is_first")
+    whole = together.unionByName(members.select(F.xxhash64("first", "part").alias("block"), "set_id", "is_first")).select(
+        "*", F.col("set_id").alias("component"), F.lit(True).alias("asked"))
     links = block_links(whole, sets, percent).unionByName(sure)
     groups = written(connected_components(links), "similar-groups")
 
