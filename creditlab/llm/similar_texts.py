@@ -43,8 +43,10 @@ MOST_SMALL = 24
 COMPARISON = 20
 #: Shingles that are compared in one block.
 BLOCK = 4_000_000
-COUNTERS = 1 << 20
+COUNTERS = 1 << 23
 COUNTER_ROWS = 16
+#: A task counts no shingle further; it is frequent then.
+MOST_COUNTED = 255
 FILTER_BITS = 1 << 24
 #: Bits of a rank that come from the set's hash; those above are its turn.
 RANK_BITS = 48
@@ -94,11 +96,11 @@ def shingle_counts(sets: DataFrame) -> np.ndarray:
     width = COUNTERS // COUNTER_ROWS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros(COUNTERS, np.uint16)
         for batch in batches:
-            hashes = np.concatenate([np.zeros(0, np.uint32), *map(unpacked, batch.column("hashes"))])
-            total += np.bincount(hashes % COUNTERS, minlength=COUNTERS)
-        parts = [part.astype("<i8" if total.max() >> 31 else "<i4").astype("<i8").tobytes() for part in total.reshape(COUNTER_ROWS, width)]
+            place, n = np.unique(np.concatenate([np.zeros(0, np.uint32), *map(unpacked, batch.column("hashes"))]) % COUNTERS, return_counts=True)
+            total[place] = np.minimum(total[place] + n, MOST_COUNTED)
+        parts = [part.astype(np.uint8).tobytes() for part in total.reshape(COUNTER_ROWS, width)]
         yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_ROWS), pa.int32()), pa.array(parts)], names=["part", "counts"])
 
     def add(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,14 +109,15 @@ def shingle_counts(sets: DataFrame) -> np.ndarray:
         for batch in group:
             part = batch.column("part")[0].as_py()
             for counts in batch.column("counts"):
-                total += np.frombuffer(counts.as_buffer(), "<i8")
+                total += np.frombuffer(counts.as_buffer(), np.uint8)
+        total = np.minimum(total, (1 << 32) - 1).astype("<u4")
         yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([total.tobytes()])], names=["part", "counts"])
 
     partial = sets.select("hashes").mapInArrow(count, "part int, counts binary")
     rows = partial.groupBy("part").applyInArrow(add, "part int, counts binary").collect()
-    total = np.zeros((COUNTER_ROWS, width), np.int64)
+    total = np.zeros((COUNTER_ROWS, width), np.uint32)
     for row in rows:
-        total[row.part] = np.frombuffer(row.counts, "<i8")
+        total[row.part] = np.frombuffer(row.counts, "<u4")
     return total.ravel()
 
 
@@ -142,7 +145,7 @@ def listings(sets: DataFrame, counts: np.ndarray, limit: int, percent: int = PER
     list: subsets by the size of their set; sets under a shingle by how frequent their shingles are, most frequent first.
     Among the copies of a text that is the least changed one, which most of the others are similar to.
     """
-    sent = sets.sparkSession.sparkContext.broadcast(np.minimum(counts, (1 << 31) - 1).astype(np.uint32))
+    sent = sets.sparkSession.sparkContext.broadcast(counts)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
