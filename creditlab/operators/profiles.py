@@ -132,29 +132,30 @@ def summary_stats(df: DataFrame, columns: list[str]) -> DataFrame:
     return rows_of(df.agg(*aggs), structs)
 
 
+#: Size of a quantile sketch: a rank is then off by less than a thousandth of the rows, with a wide margin.
+SKETCH_SIZE = 16_384
+#: Groups of tasks whose sketches are merged side by side before the last merge.
+SKETCH_GROUPS = 64
+
+
 def approx_quantiles(df: DataFrame, columns: list[str], quantiles: list[float],
-                     accuracy: int = 10000, name: str = "column") -> DataFrame:
-    """Approximate quantiles per column, rank error at most ``n / accuracy``.
+                     size: int = SKETCH_SIZE, name: str = "column") -> DataFrame:
+    """Approximate quantiles per column, as values that occur; NULL for a column without values.
 
-    Uses mergeable quantile sketches (``percentile_approx``): each task builds a
-    sketch and only sketches are shuffled, so memory per task is bounded by the
-    accuracy, not by the data.
+    Each task builds one sketch per column.  They are merged in two levels, so
+    that the last task merges a fixed number of them however many tasks there
+    are.
     """
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    aggs = [
-        F.percentile_approx(F.col(c).cast("double"), qs, accuracy).alias(f"__q{i}")
-        for i, c in enumerate(columns)
-    ]
-    structs = [
-        F.struct(F.lit(c).alias(name), F.col(f"__q{i}").alias("values"))
-        for i, c in enumerate(columns)
-    ]
-    out = rows_of(df.agg(*aggs), structs)
-    missing = F.array_repeat(F.lit(None).cast("double"), len(quantiles))
-    return (
-        out.select(name, F.posexplode(F.coalesce(F.col("values"), missing)).alias("i", "value"))
-        .select(name, F.element_at(qs, F.col("i") + 1).alias("q"), "value")
-    )
+    sketches = [f"__s{i}" for i in range(len(columns))]
+    group = F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS))
+    parts = df.select(group.alias("__group"), *[F.col(c).cast("double").alias(s) for c, s in zip(columns, sketches)])
+    merged = parts.groupBy("__group").agg(*[F.kll_sketch_agg_double(s, size).alias(s) for s in sketches]).agg(
+        *[F.kll_merge_agg_double(s, size).alias(s) for s in sketches])
+    by_column = rows_of(merged, [F.struct(F.lit(c).alias(name), F.col(s).alias("sketch")) for c, s in zip(columns, sketches)])
+    ranks = F.array(*[F.lit(float(q)) for q in quantiles])
+    values = F.when(F.kll_sketch_get_n_double("sketch") > 0, F.kll_sketch_get_quantile_double("sketch", ranks)).otherwise(
+        F.array_repeat(F.lit(None).cast("double"), len(quantiles)))
+    return by_column.select(name, ranks.alias("q"), values.alias("value")).select(name, F.inline(F.arrays_zip("q", "value")))
 
 
 def _value_key(c: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlab import schema as S
@@ -40,28 +40,14 @@ def flag_rates(df: DataFrame, flags: list[str] = S.FLAG_FEATURES, label: str = S
     )
 
 
-def _pair_moments_of_task(batches, k: int):
-    """Per-task central moments of every ordered pair of columns over rows where both are set.
-
-    Batches are folded into running sums one at a time.  Values are shifted by
-    the column means of the task's first batch, which keeps the sums small, so
-    the conversion to central moments at the end loses no precision.
-    """
-    shift = None
-    n = np.zeros((k, k))
-    sa = np.zeros((k, k))
-    saa = np.zeros((k, k))
-    sab = np.zeros((k, k))
-    lo = np.full((k, k), np.inf)
-    hi = np.full((k, k), -np.inf)
+def _pair_sums_of_task(batches, shift: np.ndarray):
+    """Per-task sums of every pair of columns, less ``shift``, over the rows where both are set."""
+    k = len(shift)
+    n, sa, saa, sab = np.zeros((4, k, k))
+    lo, hi = np.full((k, k), np.inf), np.full((k, k), -np.inf)
     for pdf in batches:
-        if pdf.empty:
-            continue
         x = pdf.to_numpy(dtype=float, na_value=np.nan)
         m = ~np.isnan(x)
-        if shift is None:
-            counts = m.sum(axis=0)
-            shift = np.where(counts > 0, np.where(m, x, 0.0).sum(axis=0) / np.maximum(counts, 1), 0.0)
         xs = np.where(m, x - shift, 0.0)
         mf = m.astype(float)
         n += mf.T @ mf                  # [a, b]: rows where both a and b are set
@@ -70,77 +56,53 @@ def _pair_moments_of_task(batches, k: int):
         sab += xs.T @ xs                # [a, b]: sum of a times b
         pos = np.where(m, x, np.inf)
         neg = np.where(m, x, -np.inf)
-        col_lo, col_hi = pos.min(axis=0), neg.max(axis=0)
         for b in range(k):
-            # min and max of every column a over the rows where column b is set
-            rows = m[:, b]
-            if rows.all():
-                lo[:, b] = np.fmin(lo[:, b], col_lo)
-                hi[:, b] = np.fmax(hi[:, b], col_hi)
-            elif rows.any():
-                lo[:, b] = np.fmin(lo[:, b], pos[rows].min(axis=0))
-                hi[:, b] = np.fmax(hi[:, b], neg[rows].max(axis=0))
-    if shift is None:
-        return
-    a_idx, b_idx = np.triu_indices(k, 1)
-    nn = n[a_idx, b_idx]
-    safe = np.maximum(nn, 1.0)
-    mean_a = sa[a_idx, b_idx] / safe
-    mean_b = sa[b_idx, a_idx] / safe
+            # smallest and largest value of every column a over the rows where column b is set
+            rows = slice(None) if m[:, b].all() else m[:, b]
+            lo[:, b] = np.fmin(lo[:, b], pos[rows].min(axis=0, initial=np.inf))
+            hi[:, b] = np.fmax(hi[:, b], neg[rows].max(axis=0, initial=-np.inf))
+    a, b = np.triu_indices(k, 1)
     yield pd.DataFrame({
-        "slot_a": a_idx.astype("int32"), "slot_b": b_idx.astype("int32"), "n": nn,
-        "mean_a": mean_a + shift[a_idx], "mean_b": mean_b + shift[b_idx],
-        "m2_a": saa[a_idx, b_idx] - nn * mean_a * mean_a,
-        "m2_b": saa[b_idx, a_idx] - nn * mean_b * mean_b,
-        "c_ab": sab[a_idx, b_idx] - nn * mean_a * mean_b,
-        "lo_a": lo[a_idx, b_idx], "hi_a": hi[a_idx, b_idx],
-        "lo_b": lo[b_idx, a_idx], "hi_b": hi[b_idx, a_idx],
+        "slot_a": a.astype("int32"), "slot_b": b.astype("int32"), "n": n[a, b], "sum_a": sa[a, b], "sum_b": sa[b, a],
+        "sum_aa": saa[a, b], "sum_bb": saa[b, a], "sum_ab": sab[a, b],
+        "lo_a": lo[a, b], "hi_a": hi[a, b], "lo_b": lo[b, a], "hi_b": hi[b, a],
     })
 
 
-PAIR_MOMENTS_SCHEMA = (
-    "slot_a int, slot_b int, n double, mean_a double, mean_b double, m2_a double, m2_b double, c_ab double, "
-    "lo_a double, hi_a double, lo_b double, hi_b double"
-)
+PAIR_SUMS = ["n", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab"]
+PAIR_SUMS_SCHEMA = "slot_a int, slot_b int, " + ", ".join(f"{c} double" for c in [*PAIR_SUMS, "lo_a", "hi_a", "lo_b", "hi_b"])
+#: Rows whose means the sums are taken around.
+SHIFT_ROWS = 1000
 
 
 def pair_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every pair of columns (slot_a < slot_b), pairwise complete.
 
-    One pass over the rows: each task folds its rows into per-pair central
-    moments with matrix products (rows are never paired with each other), and
-    the per-task moments are merged exactly (parallel-variance formulas) by a
-    grouped aggregation over one record per pair and task.  NULL where a side
-    is constant over the shared rows or fewer than two rows are shared.
+    One pass over the rows: each task folds its rows into sums per pair with
+    matrix products, and Spark adds up one record per pair and task.  All tasks
+    take the sums around the same values near the means, so no digits are lost.
+    NULL where a side is constant over the shared rows or fewer than two rows
+    are shared.
     """
     k = len(columns)
     x = df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(columns)])
-    parts = x.mapInPandas(lambda it: _pair_moments_of_task(it, k), PAIR_MOMENTS_SCHEMA).where(F.col("n") > 0)
+    means = x.limit(SHIFT_ROWS).agg(*[F.coalesce(F.avg(c), F.lit(0.0)) for c in x.columns]).first()
+    shift = np.array(means, dtype=float)
     pair = ["slot_a", "slot_b"]
-    totals = parts.groupBy(*pair).agg(
-        F.sum("n").alias("tot_n"),
-        (F.sum(F.col("n") * F.col("mean_a")) / F.sum("n")).alias("tot_mean_a"),
-        (F.sum(F.col("n") * F.col("mean_b")) / F.sum("n")).alias("tot_mean_b"),
-        F.min("lo_a").alias("lo_a"), F.max("hi_a").alias("hi_a"),
-        F.min("lo_b").alias("lo_b"), F.max("hi_b").alias("hi_b"),
-    )
-    da, db = F.col("mean_a") - F.col("tot_mean_a"), F.col("mean_b") - F.col("tot_mean_b")
-    merged = parts.drop("lo_a", "hi_a", "lo_b", "hi_b").join(totals, pair).groupBy(*pair).agg(
-        F.first("tot_n").alias("tot_n"),
-        F.sum(F.col("m2_a") + F.col("n") * da * da).alias("tot_m2_a"),
-        F.sum(F.col("m2_b") + F.col("n") * db * db).alias("tot_m2_b"),
-        F.sum(F.col("c_ab") + F.col("n") * da * db).alias("tot_c"),
-        F.first(F.col("lo_a") < F.col("hi_a")).alias("varies_a"), F.first(F.col("lo_b") < F.col("hi_b")).alias("varies_b"),
-    )
-    ok = (F.col("tot_n") >= 2) & F.col("varies_a") & F.col("varies_b") & (F.col("tot_m2_a") > 0) & (F.col("tot_m2_b") > 0)
-    corr = F.least(F.greatest(F.try_divide(F.col("tot_c"), F.sqrt(F.col("tot_m2_a") * F.col("tot_m2_b"))), F.lit(-1.0)),
-                   F.lit(1.0))
-    every_pair = df.sparkSession.createDataFrame(
-        [(a, b) for a in range(k) for b in range(a + 1, k)], "slot_a int, slot_b int")
-    return every_pair.join(merged, pair, "left").select(
-        *pair, F.coalesce(F.col("tot_n"), F.lit(0)).cast("long").alias("rows"),
-        F.when(ok, corr).alias("correlation"),
-    )
+    total = x.mapInPandas(lambda batches: _pair_sums_of_task(batches, shift), PAIR_SUMS_SCHEMA).groupBy(*pair).agg(
+        *[F.sum(c).alias(c) for c in PAIR_SUMS], (F.min("lo_a") < F.max("hi_a")).alias("varies_a"), (F.min("lo_b") < F.max("hi_b")).alias("varies_b"))
+    n, sum_a, sum_b = F.col("n"), F.col("sum_a"), F.col("sum_b")
+    around = total.where(n > 0).select(*pair, "n", "varies_a", "varies_b", (F.col("sum_aa") - sum_a * sum_a / n).alias("aa"),
+                                       (F.col("sum_bb") - sum_b * sum_b / n).alias("bb"), (F.col("sum_ab") - sum_a * sum_b / n).alias("ab"))
+    every_pair = df.sparkSession.createDataFrame([(a, b) for a in range(k) for b in range(a + 1, k)], "slot_a int, slot_b int")
+    return every_pair.join(around, pair, "left").select(
+        *pair, F.coalesce("n", F.lit(0)).cast("long").alias("rows"), _correlation("ab", "aa", "bb", F.col("varies_a") & F.col("varies_b")).alias("correlation"))
+
+
+def _correlation(together: str, left: str, right: str, varies: Column) -> Column:
+    """The covariance over both spreads, from -1 to 1; NULL unless both sides vary."""
+    value = F.try_divide(F.col(together), F.sqrt(F.col(left) * F.col(right)))
+    return F.when(varies & (F.col(left) > 0) & (F.col(right) > 0), F.least(F.greatest(value, F.lit(-1.0)), F.lit(1.0)))
 
 
 def correlation_matrix(df: DataFrame, features: list[str] = S.FEATURE_COLUMNS) -> DataFrame:
@@ -152,15 +114,18 @@ def label_correlations(df: DataFrame, features: list[str] = S.FEATURE_COLUMNS,
                        label: str = S.LABEL) -> DataFrame:
     """Pearson correlation of each feature with the label over rows where both are set.
 
-    The label is one more column of the pairwise computation; its pairs with
-    each feature are the result.  NULL when either side is constant over the
-    shared rows or fewer than two rows are shared.
+    Built-in moments in one global aggregation.  NULL when either side is
+    constant over the shared rows or fewer than two rows are shared.
     """
-    k = len(features)
-    pairs = pair_correlations(df, [*features, label]).where(F.col("slot_b") == F.lit(k))
-    names = df.sparkSession.createDataFrame(list(enumerate(features)), "slot int, feature string")
-    return names.join(pairs.withColumnRenamed("slot_a", "slot"), "slot").select(
-        "slot", "feature", "rows", "correlation")
+    aggs, structs = [], []
+    for i, name in enumerate(features):
+        x, y = F.col(name).cast("double"), F.col(label).cast("double")
+        both = x.isNotNull() & y.isNotNull()
+        x, y = F.when(both, x), F.when(both, y)
+        aggs += [F.count(x).alias(f"__n{i}"), F.covar_pop(x, y).alias(f"__xy{i}"), F.var_pop(x).alias(f"__xx{i}"), F.var_pop(y).alias(f"__yy{i}")]
+        structs.append(F.struct(F.lit(i).alias("slot"), F.lit(name).alias("feature"), F.col(f"__n{i}").alias("rows"),
+                                _correlation(f"__xy{i}", f"__xx{i}", f"__yy{i}", F.col(f"__n{i}") >= 2).alias("correlation")))
+    return rows_of(df.agg(*aggs), structs)
 
 
 def degenerate_features(df: DataFrame, features: list[str] = S.FEATURE_COLUMNS) -> DataFrame:

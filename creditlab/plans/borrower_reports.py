@@ -137,8 +137,7 @@ PREDICTOR_QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 def predictor_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of each predictor (rank error below 0.001 of the rows)."""
-    return P.approx_quantiles(tables.borrowers(spark, data_dir), S.PREDICTORS, PREDICTOR_QUANTILES,
-                              accuracy=10000)
+    return P.approx_quantiles(tables.borrowers(spark, data_dir), S.PREDICTORS, PREDICTOR_QUANTILES)
 
 
 def distinct_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,7 +131,7 @@ FEATURE_QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 def feature_quantiles_approx(spark: SparkSession, data_dir: str, cutoff: int = S.DEFAULT_CUTOFF) -> DataFrame:
     """Approximate quantiles of each feature over the training rows."""
     return P.approx_quantiles(training_feature_table(spark, data_dir, cutoff), S.FEATURE_COLUMNS,
-                              FEATURE_QUANTILES, accuracy=10000, name="feature")
+                              FEATURE_QUANTILES, name="feature")
 
 
 def feature_mean_shift(spark: SparkSession, data_dir: str, cutoff: int = S.DEFAULT_CUTOFF) -> DataFrame:
