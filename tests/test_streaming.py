@@ -33,15 +33,15 @@ def test_dedup_and_hourly_counts_across_a_restart(spark, tmp_path):
         q1 = SA.append_to_files(SA.deduplicated(SA.read_stream(spark, land, 1)),
                                 str(tmp_path / "dedup"), str(tmp_path / "cp1"))
         q1.awaitTermination()
-        q2 = SA.upsert_batches(SA.hourly_counts(SA.read_stream(spark, land, 1)),
-                               str(tmp_path / "hourly"), str(tmp_path / "cp2"))
+        q2 = SA.count_batches(SA.hourly_submissions(SA.read_stream(spark, land, 1)),
+                              str(tmp_path / "hourly"), str(tmp_path / "cp2"))
         q2.awaitTermination()
         runs.append(spark.read.parquet(str(tmp_path / "dedup")).count())
     assert runs == [3, 5]
     ids = sorted(r.application_id for r in spark.read.parquet(str(tmp_path / "dedup")).collect())
     assert ids == [1, 2, 3, 4, 5]
     counts = {(r.branch, r.window_start.hour): r.applications
-              for r in SA.latest_rows(spark, str(tmp_path / "hourly"), ["branch", "window_start"]).collect()}
+              for r in SA.hourly_counts(spark, str(tmp_path / "hourly")).collect()}
     assert counts == {("BR-0001", 10): 2, ("BR-0002", 10): 1, ("BR-0001", 11): 1, (None, 13): 1}
 
 
