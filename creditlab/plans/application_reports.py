@@ -41,20 +41,40 @@ def application_dedup(spark: SparkSession, data_dir: str, output: str | None = N
     return spark.read.parquet(out)
 
 
-def merge_outcome_batch(spark: SparkSession, batch: DataFrame, table_dir: str, version: int) -> DataFrame:
-    """Upsert a batch of outcomes into the label table kept under ``table_dir``.
+#: Parts of the label table, by a hash of the application.
+LABEL_BUCKETS = 256
+HISTORY_SCHEMA = f"{S.APPLICATION_ID} bigint, {S.RECORDED_AT} timestamp, `{S.LABEL}` float, version int, bucket int"
 
-    Each merge writes a new snapshot: ``history-<version>`` holds the distinct
-    labelled records seen so far and ``labels-<version>`` the latest label per
-    application derived from it.  Re-merging records already present changes
-    nothing, so merges are idempotent and independent of batch order.
+
+def _bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(S.APPLICATION_ID), F.lit(buckets)).cast("int")
+
+
+def merge_outcome_batch(spark: SparkSession, batch: DataFrame, table_dir: str, version: int, buckets: int = LABEL_BUCKETS) -> DataFrame:
+    """Upsert a batch of outcomes into the label table kept under ``table_dir``; the labels after it.
+
+    The table keeps all distinct labelled records, in parts by application.  A merge writes only the parts that the
+    batch has applications of, under ``history/version=<version>``, and then ``parts-<version>``, which tells the
+    version of every part.  Earlier versions stay readable.  Re-merging records already present changes nothing, so
+    merges are idempotent and independent of batch order.  The number of parts is fixed by the first merge.
     """
-    previous = spark.read.parquet(f"{table_dir}/history-{version - 1}") if version > 0 else None
-    A.merge_outcome_history(previous, batch).write.mode("overwrite").parquet(f"{table_dir}/history-{version}")
-    history = spark.read.parquet(f"{table_dir}/history-{version}")
-    A.latest_labels(history).write.mode("overwrite").parquet(f"{table_dir}/labels-{version}")
-    return spark.read.parquet(f"{table_dir}/labels-{version}").select(
-        S.APPLICATION_ID, S.RECORDED_AT, S.LABEL, "records")
+    before = spark.read.parquet(f"{table_dir}/parts-{version - 1}") if version > 0 else None
+    incoming = batch.where(F.col(S.LABEL).isNotNull())
+    touched = incoming.select(_bucket(buckets).alias("bucket")).distinct()
+    history = _records(spark, table_dir, before.join(touched, "bucket", "left_semi")) if before is not None else None
+    merged = A.merge_outcome_history(history, incoming).withColumn("bucket", _bucket(buckets))
+    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/history/version={version}")
+    parts = touched.withColumn("version", F.lit(version))
+    if before is not None:
+        parts = parts.unionByName(before.join(touched, "bucket", "left_anti"))
+    parts.coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/parts-{version}")
+    return A.latest_labels(_records(spark, table_dir, spark.read.parquet(f"{table_dir}/parts-{version}")))
+
+
+def _records(spark: SparkSession, table_dir: str, parts: DataFrame) -> DataFrame:
+    """The records in these versions of the table's parts; Spark reads no other folder."""
+    records = spark.read.schema(HISTORY_SCHEMA).parquet(f"{table_dir}/history")
+    return records.join(F.broadcast(parts), ["version", "bucket"]).select(S.APPLICATION_ID, S.RECORDED_AT, S.LABEL)
 
 
 def outcome_latest_labels(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -41,6 +41,17 @@ def test_label_merges_are_idempotent_and_order_free(spark, tmp_path):
     assert [r[2] for r in ab] == [1.0, 1.0, 0.0]
 
 
+def test_merges_write_only_the_parts_they_touch(spark, tmp_path):
+    table = tmp_path / "labels"
+    AR.merge_outcome_batch(spark, outcomes(spark, [(i, day(0), 0.0) for i in range(60)]), str(table), 0, buckets=16)
+    got = AR.merge_outcome_batch(spark, outcomes(spark, [(7, day(1), 1.0)]), str(table), 1, buckets=16)
+    assert sum(r[S.LABEL] for r in got.collect()) == 1 and got.count() == 60
+    written = [len(list((table / "history" / f"version={v}").glob("bucket=*"))) for v in (0, 1)]
+    assert written[0] > 10 and written[1] == 1
+    nothing = AR.merge_outcome_batch(spark, outcomes(spark, [(7, day(2), None)]), str(table), 2, buckets=16)
+    assert sorted(map(tuple, nothing.collect())) == sorted(map(tuple, got.collect()))
+
+
 def test_dedup_keeps_values_and_counts_copies(spark):
     row = (7, " br-0001 ", T0, day(1), 0.5, 40, 0, 0.3, 5000, 4, 0, 1, 0, 1)
     df = spark.createDataFrame([row, row, (8, None, T0, T0, *row[4:])], S.APPLICATION_SCHEMA)
