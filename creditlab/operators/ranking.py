@@ -130,3 +130,18 @@ def equal_size_bands(df: DataFrame, order_by: list[str], bands: int = 10, name:
         *[F.col(c) for c in df.columns],
         (F.floor(F.try_divide(position * F.lit(bands), F.col("__one_total"))) + 1).cast("int").alias(name),
     )
+
+
+def counted_bands(counts: DataFrame, order_by: list[str], rows: str = "rows", bands: int = 10, name: str = "band") -> DataFrame:
+    """Like ``equal_size_bands`` for rows that are given as counts: ``rows`` equal ones for each key.
+
+    Equal rows that reach over a border are dealt out by number, so a key appears once for every band it has a part
+    in, with that part as ``rows``.  A line repeated very many times costs one row.
+    """
+    ranked = running_totals(counts, order_by, [rows])
+    end, total = F.col(f"{rows}_cum"), F.col(f"{rows}_total")
+    start = end - F.col(rows)
+    band_of = lambda position: F.floor(position * bands / total).cast("int") + 1
+    spread = ranked.where(F.col(rows) > 0).withColumn(name, F.explode(F.sequence(band_of(start), band_of(end - 1))))
+    part = F.least(end, F.ceil(F.col(name) * total / bands)) - F.greatest(start, F.ceil((F.col(name) - 1) * total / bands))
+    return spread.withColumn(rows, part.cast("long")).select(*counts.columns, name)

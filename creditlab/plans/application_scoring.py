@@ -33,20 +33,21 @@ def score_and_publish(spark: SparkSession, data_dir: str, cutoff: int = S.DEFAUL
     applications = tables.applications(spark, data_dir)
     location = workspace.new_location(spark, "application-scores")
     score_applications(run.model, applications).write.parquet(location)
-    TR.publish(spark, _register(run, applications), location)
+    TR.publish(spark, _register(spark, run, data_dir), location)
     return spark.read.parquet(location)
 
 
 def scored_applications(spark: SparkSession, data_dir: str, cutoff: int = S.DEFAULT_CUTOFF) -> DataFrame:
     """The score table published last for these applications and this model; scores them if there is none."""
     run = TR.trained_model(spark, tables.table_path(data_dir, tables.CREDIT_FILE), cutoff)
-    location = TR.latest(spark, _register(run, tables.applications(spark, data_dir)))
+    location = TR.latest(spark, _register(spark, run, data_dir))
     return spark.read.parquet(location) if location else score_and_publish(spark, data_dir, cutoff)
 
 
-def _register(run: TR.TrainedModel, applications: DataFrame) -> str:
-    """Where the score tables of these applications under this model are noted."""
-    return f"{run.location}/scored-{TR.content_digest(applications).replace(':', '-')}"
+def _register(spark: SparkSession, run: TR.TrainedModel, data_dir: str) -> str:
+    """Where the score tables of the data folder's applications under this model are noted."""
+    digest = TR.files_digest(spark, tables.table_path(data_dir, tables.APPLICATIONS))
+    return f"{run.location}/scored-{digest.replace(':', '-')}"
 
 
 def application_batch_scoring(spark: SparkSession, data_dir: str, cutoff: int = S.DEFAULT_CUTOFF) -> DataFrame:

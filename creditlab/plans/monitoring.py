@@ -112,11 +112,12 @@ def holdout_lift_table(spark: SparkSession, data_dir: str, cutoff: int = S.DEFAU
     of all holdout delinquents found in this and the higher deciles.
     """
     rows = MR.holdout_scoring(spark, data_dir, cutoff).where(F.col(S.LABEL).isNotNull())
-    ranked = rows.withColumn("neg_probability", -F.col("probability"))
-    banded = RK.equal_size_bands(ranked, ["neg_probability", S.ROW_KEY], bands=10, name="decile")
+    order = ["neg_probability", S.ROW_KEY, S.LABEL]
+    counts = rows.withColumn("neg_probability", -F.col("probability")).groupBy(*order).agg(F.count(F.lit(1)).alias("rows"))
+    banded = RK.counted_bands(counts, order, bands=10, name="decile")
     per = banded.groupBy("decile").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col(S.LABEL) == F.lit(1), F.lit(1))).alias("delinquents"),
+        F.sum("rows").alias("rows"),
+        F.sum(F.when(F.col(S.LABEL) == F.lit(1), F.col("rows")).otherwise(F.lit(0))).alias("delinquents"),
     )
     totals = RK.running_totals(per, ["decile"], ["delinquents", "rows"])
     rate = F.col("delinquents") / F.col("rows")

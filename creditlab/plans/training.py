@@ -266,10 +266,11 @@ class TrainedModel:
         return self.summary.sparkSession.read.parquet(f"{self.location}/{name}")
 
 
-def content_digest(table: DataFrame) -> str:
-    """A digest of a table's rows, whatever their order and files: their number and the sum of their hashes."""
-    hashes = F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))
-    return ":".join(str(v) for v in table.agg(F.count(F.lit(1)), hashes).first())
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A digest of the files under ``path``: their number, names, sizes and times.  No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    hashes = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return ":".join(str(v) for v in files.agg(F.count(F.lit(1)), hashes).first())
 
 
 def publish(spark: SparkSession, register: str, location: str) -> None:
@@ -297,14 +298,13 @@ def train_and_publish(spark: SparkSession, input_path: str, cutoff: int = S.DEFA
 
 def trained_model(spark: SparkSession, input_path: str, cutoff: int = S.DEFAULT_CUTOFF,
                   settings: ForestSettings = ForestSettings(), input_format: str = "parquet") -> TrainedModel:
-    """The run published last for these rows, settings and library version; trains one if there is none."""
+    """The run published last for these files, settings and library version; trains one if there is none."""
     location = latest(spark, _register(spark, input_path, cutoff, settings, input_format))
     return _load(spark, location) if location else train_and_publish(spark, input_path, cutoff, settings, input_format)
 
 
 def _register(spark: SparkSession, input_path: str, cutoff: int, settings: ForestSettings, input_format: str) -> str:
-    rows = content_digest(read_delivered(spark, input_path, input_format))
-    key = (__version__, rows, cutoff, FIT_PARTITIONS, tuple(asdict(settings).items()))
+    key = (__version__, input_format, files_digest(spark, input_path), cutoff, FIT_PARTITIONS, tuple(asdict(settings).items()))
     return workspace.fixed_location(spark, f"credit-models-{hashlib.sha1(repr(key).encode()).hexdigest()[:16]}")
 
 

@@ -125,10 +125,13 @@ def test_null_feature_handling(spark):
 def test_digest_is_stable_and_follows_new_files(spark, tmp_path):
     path = str(tmp_path / "many")
     spark.range(1000).repartition(20).write.parquet(path)
-    first = TR.content_digest(spark.read.parquet(path))
-    assert TR.content_digest(spark.read.parquet(path)) == first
+    first = TR.files_digest(spark, path)
+    assert TR.files_digest(spark, path) == first
     spark.range(5).write.mode("append").parquet(path)
-    assert TR.content_digest(spark.read.parquet(path)) != first
+    second = TR.files_digest(spark, path)
+    assert second != first
+    spark.range(1000).repartition(20).write.mode("overwrite").parquet(path)
+    assert TR.files_digest(spark, path) not in (first, second)
 
 
 def test_trees_do_not_depend_on_the_files(spark, small_dir, tmp_path):
@@ -140,10 +143,3 @@ def test_trees_do_not_depend_on_the_files(spark, small_dir, tmp_path):
         summary = TR.run_training_job(spark, f"{tmp_path}/in{n}", f"{tmp_path}/out{n}", 1200, TR.ForestSettings(num_trees=5)).first()
         trees.append((summary, TR.forest_of(PipelineModel.load(f"{tmp_path}/out{n}/model")).toDebugString.split("\n", 1)[1]))
     assert trees[0] == trees[1]
-
-
-def test_changed_content_is_never_taken_for_the_old(spark):
-    before = spark.createDataFrame([("1", "a"), ("2", "b")], "x string, y string")
-    after = spark.createDataFrame([("1", "b"), ("2", "a")], "x string, y string")
-    assert TR.content_digest(before) == TR.content_digest(before.orderBy(F.desc("x")))
-    assert TR.content_digest(before) != TR.content_digest(after)

@@ -104,3 +104,14 @@ def test_running_totals_of_negative_values(spark):
     df = spark.createDataFrame([(i, float(-i)) for i in range(50)], "k int, v double")
     got = {r.k: r.v_cum for r in RK.running_totals(df, ["k"], ["v"], partitions=6).collect()}
     assert got == {i: float(-sum(range(i + 1))) for i in range(50)}
+
+
+def test_counted_bands_split_repeated_keys_by_number(spark):
+    counts = {1: 3, 2: 40, 3: 1, 5: 9, 8: 0}  # made-up keys and how often each occurs
+    got = RK.counted_bands(spark.createDataFrame(list(counts.items()), "k int, rows long"), ["k"], bands=10).collect()
+    keys = [k for k, n in counts.items() for _ in range(n)]
+    want = {}
+    for place, k in enumerate(keys):
+        band = place * 10 // len(keys) + 1
+        want[k, band] = want.get((k, band), 0) + 1
+    assert {(r.k, r.band): r.rows for r in got} == want
