@@ -47,6 +47,7 @@ COUNTERS = 1 << 23
 COUNTER_ROWS = 16
 #: A task counts no shingle further; it is frequent then.
 MOST_COUNTED = 255
+LEVELS = 16
 FILTER_BITS = 1 << 24
 #: Bits of a rank that come from the set's hash; those above are its turn.
 RANK_BITS = 48
@@ -92,7 +93,7 @@ def shingle_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sh
 
 
 def shingle_counts(sets: DataFrame) -> np.ndarray:
-    """About how often each shingle occurs in all sets, in a table of fixed size that shingles share."""
+    """About how often each shingle occurs in all sets, as ``LEVELS`` steps per doubling, in a table of fixed size that shingles share."""
     width = COUNTERS // COUNTER_ROWS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,14 +111,14 @@ def shingle_counts(sets: DataFrame) -> np.ndarray:
             part = batch.column("part")[0].as_py()
             for counts in batch.column("counts"):
                 total += np.frombuffer(counts.as_buffer(), np.uint8)
-        total = np.minimum(total, (1 << 32) - 1).astype("<u4")
-        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([total.tobytes()])], names=["part", "counts"])
+        level = np.minimum(np.round(LEVELS * np.log2(total + 1)), 255).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([level.tobytes()])], names=["part", "counts"])
 
     partial = sets.select("hashes").mapInArrow(count, "part int, counts binary")
     rows = partial.groupBy("part").applyInArrow(add, "part int, counts binary").collect()
-    total = np.zeros((COUNTER_ROWS, width), np.uint32)
+    total = np.zeros((COUNTER_ROWS, width), np.uint8)
     for row in rows:
-        total[row.part] = np.frombuffer(row.counts, "<u4")
+        total[row.part] = np.frombuffer(row.counts, np.uint8)
     return total.ravel()
 
 
@@ -171,7 +172,7 @@ def listings(sets: DataFrame, counts: np.ndarray, limit: int, percent: int = PER
                     first = min(spare(size, percent) + 1, len(rare))
                     keys.append((np.partition(rare, first - 1)[:first] & np.uint64(0xFFFFFFFF)).astype(np.int64))
                     shared.append(np.zeros(first, np.int32))
-                    turns.append(np.full(first, 30_000 - 1000 * np.log1p(often).mean(), np.int32))
+                    turns.append(np.full(first, 30_000 - 100 * often.mean(), np.int32))
                     owner.append(np.full(first, row))
             if keys:
                 rows = pa.array(np.concatenate(owner))
