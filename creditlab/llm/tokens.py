@@ -1,9 +1,11 @@
 """Token ids of whole texts by a saved tokenizer, encoding every distinct word once.
 
-The vocabulary this module is made for splits at white space before anything
-else, so the ids of a text are the ids of its words in order.  Words repeat far
-more often than they are new, which makes the look-up several times faster than
-encoding the running text.
+A tokenizer that splits at white space before anything else gives a text the ids
+of its words in order.  Words repeat far more often than they are new, which
+makes the look-up several times faster than encoding the running text.  New
+words are taken apart into letters and the punctuation after them, so that each
+of these is encoded once in a batch.  Other tokenizers, such as those whose
+tokens begin with a blank, encode the texts themselves.
 """
 
 from __future__ import annotations
@@ -11,17 +13,23 @@ from __future__ import annotations
 import os
 from functools import lru_cache
 from itertools import chain, repeat
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from creditlab.llm.words import split_words
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-#: Punctuation that the vocabulary's splitter keeps apart from letters before it.
-TAIL = ".,;:!?|%&*$#()"
+#: Latin letters, which a lower-case vocabulary keeps apart from the punctuation after them.
+LETTERS = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]+"
+PUNCTUATION = r"[.,;:!?|%&*$#()]*"
+TOKEN_ID = attrgetter("id")
+#: Its words show whether a tokenizer encodes each by itself, whatever its case and the punctuation after it.
+PROBE = "One two,\tTHREE.\n  Vierß; été! (five) the"
 
 
 def default_tokenizer() -> str:
@@ -52,47 +60,45 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.most_words, self.letters = most_words, _byte_letters()
         self._forget()
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self._learn(pa.array(PROBE.split()))
+        self.by_word = ids(PROBE) == self.ids.tolist()
+        self._forget()
 
     def _forget(self) -> None:
         self.slots: dict[str, int] = {}
-        self.parts: dict[str, list[int]] = {}
         self.starts, self.counts, self.ids = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint32)
 
-    def _part(self, part: str) -> list[int]:
-        """Ids of lower-case Latin letters, or of a run of punctuation."""
-        if part.isalpha():
-            visible = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
-            ids = [t.id for t in self.tokenizer.model.tokenize(visible)]
-        else:
-            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        self.parts[part] = ids
-        return ids
-
-    def _words(self, words: list[str]) -> list[list[int]]:
-        known, found = self.parts, []
-        for word in words:
-            core = word.rstrip(TAIL)
-            if core.isalpha() and (core.isascii() or max(core) < "ɐ" and "İ" not in core):
-                low = core.lower()
-                ids = known.get(low) or self._part(low)
-                if len(core) < len(word):
-                    tail = word[len(core):]
-                    ids = ids + (known.get(tail) or self._part(tail))
-            else:
-                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-            found.append(ids)
-        return found
-
-    def _learn(self, words: list[str]) -> None:
-        found = self._words(words)
-        counts = np.fromiter(map(len, found), np.int32, len(found))
-        self.slots.update(zip(words, range(len(self.starts), len(self.starts) + len(words))))
+    def _part(self, part: str, letters: bool) -> list[int]:
+        """Ids of lower-case Latin letters, straight from the vocabulary's merges, or of anything else."""
+        if not letters:
+            return self.tokenizer.encode(part, add_special_tokens=False).ids
+        visible = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+        return list(map(TOKEN_ID, self.tokenizer.model.tokenize(visible)))
+
+    def _learn(self, words: pa.Array) -> None:
+        plain = pc.match_substring_regex(words, f"^{LETTERS}{PUNCTUATION}$")
+        rest = pc.if_else(plain, pc.replace_substring_regex(words, f"^{LETTERS}", ""), "")
+        head = pc.if_else(plain, pc.utf8_lower(pc.replace_substring_regex(words, f"{PUNCTUATION}$", "")), words)
+        parts = pa.concat_arrays([head, rest]).dictionary_encode()
+        letters = pc.match_substring_regex(parts.dictionary, f"^{LETTERS}$").to_pylist()
+        found = list(map(self._part, parts.dictionary.to_pylist(), letters))
+        sizes = np.fromiter(map(len, found), np.int32, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())
+        order = parts.indices.to_numpy().reshape(2, -1).T.ravel()  # every word's letters, then its punctuation
+        counts = sizes[order]
+        place = np.repeat((np.cumsum(sizes) - sizes)[order] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        self.slots.update(zip(words.to_pylist(), range(len(self.starts), len(self.starts) + len(words))))
+        counts = counts.reshape(-1, 2).sum(1, dtype=np.int32)
         self.starts = np.concatenate([self.starts, (len(self.ids) + np.cumsum(counts) - counts).astype(np.int32)])
         self.counts = np.concatenate([self.counts, counts])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, counts.sum())])
+        self.ids = np.concatenate([self.ids, ids[place]])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in order, and where each text's ids start (one offset more than texts)."""
+        if not self.by_word:
+            found = [np.array(self.tokenizer.encode(text or "", add_special_tokens=False).ids, np.uint32) for text in texts.to_pylist()]
+            return np.concatenate([np.zeros(0, np.uint32), *found]), np.cumsum([0, *map(len, found)], dtype=np.int64)
         words, offsets = split_words(texts)
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
@@ -103,7 +109,7 @@ class WordEncoder:
             new = np.arange(len(distinct))
         if len(new):
             slots[new] = np.arange(len(self.starts), len(self.starts) + len(new))
-            self._learn([distinct[k] for k in new])
+            self._learn(coded.dictionary.take(pa.array(new)))
         slot = slots[coded.indices.to_numpy()]
         counts = self.counts[slot]
         ends = np.concatenate([[0], np.cumsum(counts, dtype=np.int32)])
