@@ -16,6 +16,8 @@ more than any choice of neighbours could make good.  Only the words in between
 go through the algorithm.
 
 A null text has no secrets.  Spans count code points; their end is exclusive.
+Repeated rows are searched each, and an empty table gives no rows.  Columns of
+the input come through; one named like the result is replaced.
 """
 
 from __future__ import annotations
@@ -266,6 +268,7 @@ def find_secrets(docs: DataFrame, text: str = "text", secrets: str = "secrets")
             found = [[dict(zip(("start", "end", "kind"), s)) for s in spans] for spans in secret_spans(rows.column(text), field.value)]
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(found, span)], names=[*rows.schema.names, secrets])
 
+    docs = docs.drop(secrets)
     kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema)
     return docs.mapInArrow(scan, f"{kept}`{secrets}` array<struct<start:long,end:long,kind:string>>")
 

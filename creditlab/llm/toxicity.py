@@ -8,6 +8,8 @@ of toxic documents at that sum.
 
 A null text scores like an empty one, which has no sign of toxicity.  Without
 labelled rows of both kinds every score is the share of toxic rows (0 if none).
+Repeated rows are scored each.  Columns of the input come through; one named like
+the score is replaced.
 """
 
 from __future__ import annotations
@@ -191,6 +193,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, score: str = "score")
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(sent.value.score(rows.column("text")))],
                                              names=[*rows.schema.names, score])
 
+    docs = docs.drop(score)
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(rate, f"{kept}, `{score}` double")
 

@@ -25,11 +25,30 @@ def test_near_copies_go_however_the_scan_is_cut(spark, scanned):
     assert sorted(r.doc_id // 2 for r in kept.collect()) == list(range(20))
 
 
-def test_the_mix_repeats_the_same_documents_however_the_scan_is_cut(spark, scanned):
+def test_the_mix_repeats_the_same_documents_however_the_scan_is_cut(spark, scanned, tmp_path):
     docs, cut_otherwise = scanned
     spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
-    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
     want = Counter(r.doc_id for r in mixed.collect())
     cut_otherwise()
     # A new frame, as a collected one keeps its scan.
     assert Counter(r.doc_id for r in mixed.select("*").collect()) == want
+
+
+def test_all_stages_on_odd_rows(spark, tmp_path):
+    # invented texts; one holds an invented credential, and a column has the name of the row numbers
+    prose = lambda k: " ".join(f"word{(k * 7 + j * j) % 101}" for j in range(60 + k))
+    rows = [(i, prose(i), f"s{i % 2}", 0, "kept") for i in range(20)] + [(20, prose(3), None, 0, None), (21, None, "s0", 0, None), (None, "", None, 0, None),
+            (22, prose(40) + " password=Tr0ub4dorX12", "s1", 0, "kept")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long, `row` string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2, 0) for i in range(10)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.written(stage(spark, docs, str(tmp_path)), "test-stage")
+        assert docs.columns == ["doc_id", "text", "source", "n_chars", "row"], name
+    left = docs.collect()
+    assert {r.doc_id for r in left} <= {*range(20), 22} and len({r.doc_id for r in left}) > 15
+    assert all(r.text for r in left) and not any("Tr0ub4dorX12" in r.text for r in left)
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == {r.doc_id for r in left}
