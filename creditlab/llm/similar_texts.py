@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
-from math import comb
+from math import comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -276,7 +276,7 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT, block: int = BLOCK) ->
     """``set_id`` and ``component`` (a set_id) of every set that is similar to another one.
 
     Sets that lists lead to from one another are compared in one block, so that each set is sent once.  Where they have
-    more than ``block`` shingles, only those are compared that meet in lists with the same first set.  Should these still
+    more than ``block`` shingles, only those are compared that meet in lists with the same first set and are of similar size.  Should these still
     be too many, they are dealt into blocks, each with the first set, which joins most copies of a text; then the sets
     still apart from the first are compared with the other blocks.
     """
@@ -291,7 +291,11 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT, block: int = BLOCK) ->
     sure = lists.filter("shared > 0").filter(100 * F.col("shared") >= percent * (F.col("size") + first_size - F.col("shared"))).select(
         F.col("set_id").alias("a"), F.col("first").alias("b"))
 
-    met = lists.filter("shared = 0").drop("shared")
+    # Similar sets are of similar size: two of them are in the same or in neighbouring classes, so they share a part.
+    size_class = F.floor(F.log("size") / (1.001 * log(100 / percent)))
+    met = lists.filter("shared = 0").withColumn("place", F.explode(F.array(size_class, size_class + 1))).select(
+        "set_id", "size", "is_first", F.xxhash64("first", "place").alias("first"))
+    met = written(met.join(met.groupBy("first").count().filter("count > 1").select("first"), "first"), "met-sets")
     reached = written(connected_components(met.select(F.col("set_id").alias("a"), F.col("first").alias("b"))), "reached-sets").withColumnRenamed("node", "set_id")
     reached = written(met.groupBy("set_id").agg(F.max("size").alias("size"), F.max("is_first").alias("is_first")).join(reached, "set_id"), "reached-sizes")
     large = reached.groupBy("component").agg(F.sum("size").alias("total")).filter(F.col("total") > block).select("component")
@@ -310,8 +314,8 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT, block: int = BLOCK) ->
 
     named = written(members.filter("blocks > 1").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "split-neighbours")
     if not named.isEmpty():
-        of_first = named.filter("is_first").select("first", F.col("component").alias("main")).distinct()
-        named = named.filter("NOT is_first").join(of_first, "first").withColumn("apart", F.col("component") != F.col("main"))
+        main = named.groupBy("first").agg(F.mode("component", True).alias("main"))
+        named = named.filter("NOT is_first").join(main, "first").withColumn("apart", F.col("component") != F.col("main"))
         apart = named.filter("apart").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).filter("other <> part")
         asking = apart.select("first", "part", "other").distinct()
         rest = named.withColumnRenamed("part", "other").join(asking, ["first", "other"])
