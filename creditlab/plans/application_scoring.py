@@ -83,8 +83,9 @@ def _scored_outcomes(spark: SparkSession, data_dir: str, cutoff: int) -> DataFra
 
 def score_band_outcome_rates(spark: SparkSession, data_dir: str, cutoff: int = S.DEFAULT_CUTOFF) -> DataFrame:
     """Observed delinquency per decile of application score (band 1 lowest)."""
-    rows = _scored_outcomes(spark, data_dir, cutoff)
-    banded = RK.equal_size_bands(rows, [TR.PROBABILITY, S.APPLICATION_ID], bands=10)
+    joined = workspace.new_location(spark, "scored-outcomes")  # read several times for the running totals
+    _scored_outcomes(spark, data_dir, cutoff).select(S.APPLICATION_ID, TR.PROBABILITY, S.LABEL).write.parquet(joined)
+    banded = RK.equal_size_bands(spark.read.parquet(joined), [TR.PROBABILITY, S.APPLICATION_ID], bands=10)
     return banded.groupBy("band").agg(
         F.count(F.lit(1)).alias("applications"),
         count_if(F.col(S.LABEL) == F.lit(1)).alias("delinquents"),
