@@ -15,7 +15,7 @@ def smaller(x: Column, limit: float = float("inf")) -> Column:
 
 def comparable(vector: str) -> Column:
     """False for vectors that are null, empty, all zero or hold a null or non-finite component."""
-    return F.coalesce(F.forall(vector, smaller) & F.exists(vector, lambda x: x != 0), F.lit(False))
+    return F.coalesce(F.forall(vector, lambda x: smaller(x)) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
 def comparable_rows(df: DataFrame, row_id: str, vector: str) -> DataFrame:
