@@ -141,7 +141,7 @@ def nearest_vectors(df: DataFrame, is_query: Column, row_id: str = "vec_id", vec
     node_bits = int(np.clip(np.ceil(np.log2(max(1, total) / BLOCK_ROWS)), 0, counted_bits))
     blocks = np.maximum(1, -(-by_depth[node_bits] // BLOCK_ROWS))
     sample = rows.filter(is_query).orderBy(F.xxhash64("vec_id"), "vec_id", "vector").limit(SAMPLE).collect()
-    asked_vectors = np.array([r.vector for r in sample], np.float64).reshape(len(sample), -1)
+    asked_vectors = np.array([r.vector for r in sample], np.float64).reshape(len(sample), size or 1)
     asked_names = np.array([r.vec_id for r in sample], np.int64)
     asked_codes = codes(asked_vectors, True) if sample else np.zeros((0, trees), np.int64)
 

@@ -98,8 +98,8 @@ def shingle_counts(sets: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.uint16)
-        for batch in batches:
-            place, n = np.unique(np.concatenate([np.zeros(0, np.uint32), *map(unpacked, batch.column("hashes"))]) % COUNTERS, return_counts=True)
+        for part in (batch.column("hashes").slice(start, 1000) for batch in batches for start in range(0, batch.num_rows, 1000)):
+            place, n = np.unique(np.concatenate([*map(unpacked, part)]) % COUNTERS, return_counts=True)
             total[place] = np.minimum(total[place] + n, MOST_COUNTED)
         parts = [part.astype(np.uint8).tobytes() for part in total.reshape(COUNTER_ROWS, width)]
         yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_ROWS), pa.int32()), pa.array(parts)], names=["part", "counts"])
