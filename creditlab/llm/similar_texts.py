@@ -188,9 +188,9 @@ def listings(sets: DataFrame, counts: np.ndarray, limit: int, percent: int = PER
 def marked(places: DataFrame) -> np.ndarray:
     """A table of bits of fixed size with the bits of all ``place`` values set."""
     bits = places.select(F.pmod("place", F.lit(FILTER_BITS)).alias("place")).groupBy(F.shiftright("place", 5).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(place & 31 as int))")).alias("bits")).toPandas()
+        F.bit_or(F.expr("shiftleft(1L, cast(place & 31 as int))")).alias("bits")).toArrow()
     table = np.zeros(FILTER_BITS // 32, np.int64)
-    table[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
+    table[bits["word"].to_numpy()] = bits["bits"].to_numpy()
     return table
 
 
