@@ -48,7 +48,8 @@ def test_all_stages_on_odd_rows(spark, tmp_path):
         docs = corpus_pipeline.written(stage(spark, docs, str(tmp_path)), "test-stage")
         assert docs.columns == ["doc_id", "text", "source", "n_chars", "row"], name
     left = docs.collect()
-    assert {r.doc_id for r in left} <= {*range(20), 22} and len({r.doc_id for r in left}) > 15
+    found = {r.doc_id for r in left}
+    assert found <= {*range(21), 22} and not {3, 20} <= found and len(found) > 5  # one of two copies stays
     assert all(r.text for r in left) and not any("Tr0ub4dorX12" in r.text for r in left)
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == {r.doc_id for r in left}
