@@ -1,11 +1,11 @@
 """Groups of documents whose sets of word shingles are alike, found without comparing all pairs.
 
-Small and large sets go different ways.  A small set is listed under the hash of
-every subset that a similar set could share with it whole; sets in one list are
-similar by their sizes alone.  Those subsets become too many as sets grow, so a
-large set is listed under its rarest shingles instead, one of which any similar
-set must hold too, and the sets that meet in a list are compared.  The size at
-which the first way costs more than the second is worked out from the sets.
+Every set is cut into parts by a hash of its shingles.  There are more parts than
+shingles in which two similar sets of that size can differ, so similar sets hold
+some parts in common, shingle for shingle.  A set is listed under as many of its
+parts as it takes to meet every similar set there, those of the rarest shingles
+first.  A part has several shingles, so hardly any other sets meet, however many
+texts there are.
 
 Sets are compared whole.  The sets that meet in lists with the same first set,
 the one with the most frequent shingles, come together in one task, or in
@@ -22,8 +22,6 @@ a text with fewer words than a shingle has one shingle, all its words.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
-from math import comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +35,6 @@ from creditlab.tables import table_path
 
 SHINGLE = 4
 PERCENT = 85
-#: Sizes up to which subsets may be listed at all.
-MOST_SMALL = 24
-#: What it costs to list, fetch and compare a set under one shingle, where listing it under one subset costs 1.
-COMPARISON = 20
 #: Shingles that are compared in one block.
 BLOCK = 4_000_000
 COUNTERS = 1 << 23
@@ -122,67 +116,67 @@ def shingle_counts(sets: DataFrame) -> np.ndarray:
     return total.ravel()
 
 
-def spare(size: int, percent: int) -> int:
-    """How many shingles of a set of ``size`` a similar set may lack."""
-    return size * (100 - percent) // 100
+def can_differ(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """In how many shingles two similar sets can differ that have ``sizes`` shingles together."""
+    return sizes * (100 - percent) // (100 + percent)
 
 
-def small_limit(sizes: dict[int, int], percent: int = PERCENT) -> int:
-    """The size up to which listing subsets is the cheaper way for sets of these ``sizes`` (size: sets)."""
-    subsets = lambda s: sum(comb(s, k) for k in range(spare(s, percent) + 1))
-    shingles = lambda s: (spare(s, percent) + 1) * COMPARISON
+def part_keys(hashes: np.ndarray, rare: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The number of a set and the key of a part, for each part that the set is listed under.
 
-    def cost(limit: int) -> int:
-        both = (limit + 1) * percent // 100  # from here on a small set can be similar to a large one
-        return sum(n * (subsets(s) * (s <= limit) + shingles(s) * (s > limit or s >= both)) for s, n in sizes.items())
-
-    return min(range(MOST_SMALL + 1), key=lambda limit: (cost(limit), limit))
-
-
-def listings(sets: DataFrame, counts: np.ndarray, limit: int, percent: int = PERCENT) -> DataFrame:
-    """``key``, ``shared``, ``size``, ``set_id`` and ``rank``: a set under each of its subsets or rarest shingles.
-
-    ``shared`` is the size of the subset, 0 where the key stands for a shingle.  ``rank`` names the set and orders a
-    list: subsets by the size of their set; sets under a shingle by how frequent their shingles are, most frequent first.
-    Among the copies of a text that is the least changed one, which most of the others are similar to.
+    ``hashes`` has the shingles of all sets, one set after another, and ``rare`` how rare each of them is.  Sets of
+    similar size have the same number of parts: it changes where sizes double, and a set that larger similar ones can
+    lie beyond such a border is cut up in their way as well.
+    """
+    scattered = mix(hashes.astype(np.uint64))
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    largest = sizes * 100 // percent
+    border = 2
+    while border <= largest.max(initial=0):
+        parts = int(can_differ(np.int64(4 * border - 2), percent))
+        parts += 1 + max(1, parts // 4)  # some more, so that parts of few or frequent shingles can be left out
+        differ = can_differ(sizes + np.minimum(largest, 2 * border - 1), percent)
+        # Sets that can differ in no shingle are equal and need no list.
+        listed = np.flatnonzero((sizes < 2 * border) & (largest >= border) & (differ > 0))
+        if len(listed):
+            row = np.full(len(sizes), -1)
+            row[listed] = np.arange(len(listed))
+            here = row[owner] >= 0
+            at = row[owner[here]] * parts + (scattered[here] % np.uint64(parts)).astype(np.int64)
+            content = np.zeros(len(listed) * parts, np.uint64)
+            np.add.at(content, at, mix(scattered[here]))
+            rarity = np.bincount(at, rare[here], len(content)).reshape(-1, parts)
+            keys = mix(content.reshape(-1, parts) + mix(np.arange(parts, dtype=np.uint64) + np.uint64(border << 32)))
+            order = np.lexsort((keys, -rarity))
+            row, place = np.nonzero(np.arange(parts) <= differ[listed][:, None])
+            yield listed[row], keys[row, order[row, place]].view(np.int64)
+        border *= 2
+
+
+def listings(sets: DataFrame, counts: np.ndarray, percent: int = PERCENT) -> DataFrame:
+    """``key``, ``size``, ``set_id`` and ``rank``: a set under each of the parts that it is listed by.
+
+    ``rank`` names the set and orders a list by how frequent the sets' shingles are, most frequent first.  Among the
+    copies of a text that is the least changed one, which most of the others are similar to.
     """
     sent = sets.sparkSession.sparkContext.broadcast(counts)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen, keys, shared, turns, owner = set(), [], [], [], []
-            sizes, names = batch.column("size").to_pylist(), batch.column("set_id").to_pylist()
-            for row, (size, name, data) in enumerate(zip(sizes, names, batch.column("hashes"))):
-                if not size or name in seen:
-                    continue
-                seen.add(name)
-                hashes = unpacked(data)
-                if size <= limit:
-                    scattered = mix(hashes.astype(np.uint64))
-                    for left in range(min(spare(size, percent) + 1, len(hashes))):
-                        gone = np.array(list(combinations(range(len(hashes)), left)), np.int64).reshape(comb(len(hashes), left), left)
-                        subset = mix(scattered.sum() - scattered[gone].sum(1, dtype=np.uint64) + np.uint64(size - left))
-                        keys.append((subset | np.uint64(1 << 63)).view(np.int64))  # below 0, where no shingle is
-                        shared.append(np.full(len(gone), size - left, np.int32))
-                        turns.append(np.full(len(gone), size, np.int32))
-                        owner.append(np.full(len(gone), row))
-                if size > limit or size >= (limit + 1) * percent // 100:
-                    often = sent.value[hashes % COUNTERS]
-                    rare = often.astype(np.uint64) << np.uint64(32) | hashes
-                    first = min(spare(size, percent) + 1, len(rare))
-                    keys.append((np.partition(rare, first - 1)[:first] & np.uint64(0xFFFFFFFF)).astype(np.int64))
-                    shared.append(np.zeros(first, np.int32))
-                    turns.append(np.full(first, 30_000 - 100 * often.mean(), np.int32))
-                    owner.append(np.full(first, row))
-            if keys:
-                rows = pa.array(np.concatenate(owner))
-                names = batch.column("set_id").take(rows)
-                rank = np.concatenate(turns).astype(np.int64) << RANK_BITS | names.to_numpy() & (1 << RANK_BITS) - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys)), pa.array(np.concatenate(shared)), batch.column("size").cast(pa.int32()).take(rows), names, pa.array(rank)],
-                    names=["key", "shared", "size", "set_id", "rank"])
-
-    return sets.select("size", "set_id", "hashes").mapInArrow(place, "key long, shared int, size int, set_id long, rank long")
+        for part in (batch.slice(start, 1000) for batch in batches for start in range(0, batch.num_rows, 1000)):
+            part = part.filter(part.column("set_id").is_valid())
+            names, first = np.unique(part.column("set_id").to_numpy(), return_index=True)
+            if not len(names):
+                continue
+            found = [unpacked(data) for data in part.column("hashes").take(pa.array(first))]
+            sizes, hashes = np.array([len(f) for f in found]), np.concatenate(found)
+            often = sent.value[hashes % COUNTERS].astype(np.int64)
+            turn = 30_000 - 100 * np.add.reduceat(often, np.cumsum(sizes) - sizes) // sizes
+            rank = turn << RANK_BITS | names & (1 << RANK_BITS) - 1
+            for row, keys in part_keys(hashes, 256 - often, sizes, percent):
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sizes[row].astype(np.int32)), pa.array(names[row]), pa.array(rank[row])],
+                                                 names=["key", "size", "set_id", "rank"])
+
+    return sets.select("set_id", "hashes").mapInArrow(place, "key long, size int, set_id long, rank long")
 
 
 def marked(places: DataFrame) -> np.ndarray:
@@ -276,26 +270,15 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT, block: int = BLOCK) ->
     """``set_id`` and ``component`` (a set_id) of every set that is similar to another one.
 
     Sets that lists lead to from one another are compared in one block, so that each set is sent once.  Where they have
-    more than ``block`` shingles, only those are compared that meet in lists with the same first set and are of similar size.  Should these still
+    more than ``block`` shingles, only those are compared that meet in lists with the same first set.  Should these still
     be too many, they are dealt into blocks, each with the first set, which joins most copies of a text; then the sets
     still apart from the first are compared with the other blocks.
     """
-    sizes = {r["size"]: r["count"] for r in sets.filter(F.col("size").between(1, 2 * MOST_SMALL)).groupBy("size").count().collect()}
-    listed = listings(sets, shingle_counts(sets), small_limit(sizes, percent), percent)
+    listed = listings(sets, shingle_counts(sets), percent)
     firsts = listed.groupBy("key").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
     firsts = written(firsts.filter("first < last").select("key", "first"), "first-sets")
     lists = among(listed, "key", marked(firsts.select(F.col("key").alias("place")))).join(firsts, "key")
-    lists = written(lists.select("shared", "set_id", "size", "first", (F.col("rank") == F.col("first")).alias("is_first")).distinct(), "similar-lists")
-    # The first set of a list of subsets is linked to its rank as well, which stands for it.
-    first_size = F.shiftright("first", RANK_BITS)
-    sure = lists.filter("shared > 0").filter(100 * F.col("shared") >= percent * (F.col("size") + first_size - F.col("shared"))).select(
-        F.col("set_id").alias("a"), F.col("first").alias("b"))
-
-    # Similar sets are of similar size: two of them are in the same or in neighbouring classes, so they share a part.
-    size_class = F.floor(F.log("size") / (1.001 * log(100 / percent)))
-    met = lists.filter("shared = 0").withColumn("place", F.explode(F.array(size_class, size_class + 1))).select(
-        "set_id", "size", "is_first", F.xxhash64("first", "place").alias("first"))
-    met = written(met.join(met.groupBy("first").count().filter("count > 1").select("first"), "first"), "met-sets")
+    met = written(lists.select("set_id", "size", "first", (F.col("rank") == F.col("first")).alias("is_first")).distinct(), "met-sets")
     reached = written(connected_components(met.select(F.col("set_id").alias("a"), F.col("first").alias("b"))), "reached-sets").withColumnRenamed("node", "set_id")
     reached = written(met.groupBy("set_id").agg(F.max("size").alias("size"), F.max("is_first").alias("is_first")).join(reached, "set_id"), "reached-sizes")
     large = reached.groupBy("component").agg(F.sum("size").alias("total")).filter(F.col("total") > block).select("component")
@@ -309,8 +292,7 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT, block: int = BLOCK) ->
     members = written(members, "neighbours")
     whole = together.unionByName(members.select(F.xxhash64("first", "part").alias("block"), "set_id", "is_first")).select(
         "*", F.col("set_id").alias("component"), F.lit(True).alias("asked"))
-    links = block_links(whole, sets, percent).unionByName(sure)
-    groups = written(connected_components(links), "similar-groups")
+    groups = written(connected_components(block_links(whole, sets, percent)), "similar-groups")
 
     named = written(members.filter("blocks > 1").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "split-neighbours")
     if not named.isEmpty():
