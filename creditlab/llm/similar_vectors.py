@@ -4,6 +4,8 @@ Every vector lives in the cell of its nearest centre.  It also visits each other
 cell that a vector similar to it could live in: how far a similar vector can lie
 beyond the plane between two centres follows from the threshold alone.  So every
 vector meets all vectors similar to it in its own cell, and no link is lost.
+Where the vectors have so little structure that most would visit most cells, all
+of them share one cell, whose large blocks take fewer copies of each vector.
 
 Equal vectors are compared once.  Vectors that are null, zero or hold null or
 non-finite components, or have another length than most, are linked to nothing,
@@ -18,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from creditlab.llm.components import connected_components
 from creditlab.llm.storage import written
@@ -29,8 +32,13 @@ CELL_ROWS = 4096
 MOST_CELLS = 1024
 #: Vectors that the centres are fitted on, at most; they are chosen by hash.
 CENTRE_ROWS = 20_000
-BLOCK_ROWS = 16_384
-FIELDS = "cell int, home_block int, block int, home boolean, vec_id long, copies long, vector array<double>"
+#: Vector components in one side of a block, at most.
+BLOCK_VALUES = 4_000_000
+#: Cosines that are held at once.
+HELD_COSINES = 16_000_000
+#: Sides that a cell shared by all is cut into at least, so that there is work for many tasks.
+LEAST_SIDES = 4
+FIELDS = "cell int, home_block int, block int, home boolean, vec_id long, copies long, vector"
 
 
 def centres(sample: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
@@ -66,18 +74,30 @@ def linked(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.nd
     return a[keep], b[keep]
 
 
+def sides(homes: int, seen: int, rows: int) -> tuple[int, int]:
+    """Into how many blocks of ``rows`` a cell's own vectors and those seen there are cut."""
+    return max(1, -(-homes // rows)), max(1, -(-seen // rows))
+
+
+def copies_sent(cells: list[tuple[int, int]], rows: int) -> int:
+    """How many copies of vectors the blocks of ``cells`` (own vectors, those seen there) take."""
+    cut = [(homes, seen, *sides(homes, seen, rows)) for homes, seen in cells]
+    return sum(homes * others + seen * own for homes, seen, own, others in cut)
+
+
 def link_cell(group: pa.Table, threshold: float, step: int = 1024) -> pa.Table:
-    """Compare a block's home vectors, ``step`` at a time, with all others: ``a`` lies in one group with ``b`` and has
+    """Compare a block's home vectors, ``step`` at a time at most, with all others: ``a`` lies in one group with ``b`` and has
     ``links`` links here."""
     home = group.column("home").to_numpy()
     names, copies = group.column("vec_id").to_numpy(), group.column("copies").to_numpy()
-    unit = matrix(group.column("vector").combine_chunks())
-    unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
+    unit = matrix(group.column("vector").combine_chunks()).astype(np.float64)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     left, right = np.flatnonzero(home), np.flatnonzero(~home)
+    others, step = unit[right], max(1, min(step, HELD_COSINES // max(1, len(right))))
     links, label = np.zeros(len(names), np.int64), names.copy()
     pairs = []
     for start in range(0, len(left), step):
-        a, b = linked(unit[left[start:start + step]], unit[right], threshold)
+        a, b = linked(unit[left[start:start + step]], others, threshold)
         a, b = left[start + a], right[b]
         other = names[a] != names[b]
         a, b = a[other], b[other]
@@ -104,9 +124,11 @@ def similar_vectors(df: DataFrame, row_id: str = "vec_id", vector: str = "embedd
     rows = comparable_rows(df, row_id, vector).filter("vec_id IS NOT NULL")
     distinct = written(rows.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
                        .select("vec_id", "copies", "vector"), "distinct-vectors")
-    cells = int(np.clip(-(-distinct.count() // CELL_ROWS), 1, MOST_CELLS))
+    total = distinct.count()
+    cells = int(np.clip(-(-total // CELL_ROWS), 1, MOST_CELLS))
     sample = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(CENTRE_ROWS).collect()
     found = centres(np.array([r.vector for r in sample]), cells) if sample else np.zeros((0, 1))
+    rows_a_block = max(1, BLOCK_VALUES // max(1, found.shape[1]))
     sent = spark.sparkContext.broadcast(found)
 
     def visits(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -120,9 +142,14 @@ def similar_vectors(df: DataFrame, row_id: str = "vec_id", vector: str = "embedd
                                               pa.array(seen.sum(0))], names=["cell", "homes", "seen"])
 
     sizes = distinct.mapInArrow(count, "cell int, homes long, seen long").groupBy("cell").agg(F.sum("homes"), F.sum("seen")).collect()
+    shared_rows = min(rows_a_block, max(CELL_ROWS, -(-total // LEAST_SIDES)))
+    if copies_sent([(total, total)], shared_rows) < copies_sent([(homes, seen) for _, homes, seen in sizes], rows_a_block):
+        sent, sizes, rows_a_block = spark.sparkContext.broadcast(found[:1]), [(0, total, total)], shared_rows
     blocks = np.ones((max(1, len(found)), 2), np.int64)
     for cell, homes, seen in sizes:
-        blocks[cell] = max(1, -(-homes // CELL_ROWS)), max(1, -(-seen // BLOCK_ROWS))
+        blocks[cell] = sides(homes, seen, rows_a_block)
+    # Components that were given in single precision travel in it.
+    single = df.schema[vector].dataType.elementType == FloatType()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,10 +167,12 @@ def similar_vectors(df: DataFrame, row_id: str = "vec_id", vector: str = "embedd
             for start in range(0, len(row), 20_000):
                 part = slice(start, start + 20_000)
                 kept = batch.take(pa.array(row[part]))
+                if single:
+                    kept = kept.set_column(kept.schema.get_field_index("vector"), "vector", kept.column("vector").cast(pa.list_(pa.float32())))
                 yield pa.RecordBatch.from_arrays([pa.array(v[part].astype(np.int32)) for v in (cell, own, block)] + [pa.array(is_home[part])] + kept.columns,
                                                  names=["cell", "home_block", "block", "home", *kept.schema.names])
 
-    met = distinct.mapInArrow(deal, FIELDS).groupBy("cell", "home_block", "block").applyInArrow(
+    met = distinct.mapInArrow(deal, f"{FIELDS} array<{'float' if single else 'double'}>").groupBy("cell", "home_block", "block").applyInArrow(
         lambda group: link_cell(group, threshold), "a long, b long, links long")
     met = written(met, "vector-links")
     links = met.groupBy(F.col("a").alias("first_id")).agg(F.sum("links").alias("links"))

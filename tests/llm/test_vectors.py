@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from creditlab.llm import similar_vectors as module
 from creditlab.llm.nearest import nearest_vectors
-from creditlab.llm.similar_vectors import link_cell, similar_vectors
+from creditlab.llm.similar_vectors import link_cell, sides, similar_vectors
 
 NAN = float("nan")
 SCHEMA = "vec_id long, embedding array<double>, component_id string"  # the last name clashes with a result's
@@ -40,6 +41,18 @@ def test_similar_vectors_match_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_vectors_without_structure_share_one_cell(spark, monkeypatch):
+    monkeypatch.setattr(module, "CELL_ROWS", 20)
+    dealt = []
+    monkeypatch.setattr(module, "sides", lambda *cell: dealt.append(cell) or sides(*cell))
+    x = np.random.default_rng(5).normal(size=(400, 8)).astype(np.float32).astype(float)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    found = similar_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>"))
+    assert {r.vec_id: r.n_links for r in found.collect()} == dict(enumerate(links.tolist()))
+    assert dealt[-1] == (400, 400, 100)
+
+
 def test_a_chain_stays_whole_over_several_steps():
     turns = np.radians(20 * np.arange(6))
     chain = np.column_stack([np.cos(turns), np.sin(turns)]).tolist()
