@@ -67,8 +67,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids in pieces, each with its sequence of at most 4096 ids and its place there."""
-    return pack(written(pieces(docs, keep_ids=True), "pieces"))
+    """Token ids in pieces, each with its sequence of at most 4096 ids and its place there.
+
+    Places follow from the lengths alone, so that the ids need not be held in memory group by group.
+    """
+    rows, row = numbered(pieces(docs, keep_ids=True))
+    return rows.join(pack(rows.select(row, "length")).drop("length"), row).drop(row)
 
 
 STAGES = [

@@ -29,6 +29,8 @@ CAPACITY = 4096
 END_OF_DOCUMENT = 1
 GROUP_TOKENS = 16_000_000
 GROUP_PIECES = 50_000
+#: Text that is encoded at once: its words and ids take many times its size.
+ENCODED_BYTES = 2 << 20
 
 
 class OpenSequences:
@@ -99,7 +101,7 @@ def pieces(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tokenize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition.value).encode
-        for rows in chunks(batches, "text"):
+        for rows in chunks(batches, "text", ENCODED_BYTES):
             ids, ends = encode(rows.column("text"))
             ids = np.insert(ids, ends[1:], end_id).astype("<u4")
             ends = ends + np.arange(len(ends))

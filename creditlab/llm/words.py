@@ -13,13 +13,17 @@ CHUNK_BYTES = 6 << 20
 
 
 def chunks(batches: Iterator[pa.RecordBatch], text: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in pieces of about ``limit`` bytes of text; a single longer text stands alone."""
+    """The rows of ``batches`` in pieces of about ``limit`` bytes of text; a single longer text stands alone.
+
+    After the last one, memory that Arrow keeps for later goes back: a Python worker may wait long for its next task.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         piece = np.cumsum(sizes, dtype=np.int64) // limit
         starts = np.flatnonzero(np.diff(piece, prepend=-1)) if len(piece) else []
         for start, end in zip(starts, [*starts[1:], len(piece)]):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def plain(texts: pa.Array) -> pa.Array:

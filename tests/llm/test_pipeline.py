@@ -1,10 +1,13 @@
 """Stages of the corpus pipeline on made-up documents."""
 
 from collections import Counter
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from creditlab.llm import packing, words
 
 
 @pytest.fixture
@@ -53,3 +56,31 @@ def test_all_stages_on_odd_rows(spark, tmp_path):
     assert all(r.text for r in left) and not any("Tr0ub4dorX12" in r.text for r in left)
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == {r.doc_id for r in left}
+
+
+def test_packing_places_pieces_by_their_lengths_and_keeps_all_ids(spark, monkeypatch):
+    docs = spark.createDataFrame([(i % 7, "one two three " * (50 * i)) for i in range(40)] + [(None, None)], "doc_id long, text string")
+    given = []
+
+    def pack(items):
+        given.append(items.columns)
+        return packing.pack(items)
+
+    monkeypatch.setattr(corpus_pipeline, "pack", pack)
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert len(given) == 1 and "ids" not in given[0]
+    content = lambda rows: Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32, tuple(r.ids)) for r in rows)
+    assert content(packed) == content(packing.pieces(docs, keep_ids=True).collect())
+    ends = {}
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends.get(r.sequence_id, 0)
+        ends[r.sequence_id] = r.offset + r.length
+    assert max(ends.values()) <= packing.CAPACITY
+
+
+def test_memory_is_given_back_after_the_last_text(monkeypatch):
+    released = []
+    monkeypatch.setattr(words.pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: released.append(True)))
+    pieces = words.chunks(iter([pa.record_batch({"text": ["one", "two"]})]), "text", 3)
+    assert [next(pieces)["text"].to_pylist() for _ in range(2)] == [["one"], ["two"]] and not released
+    assert list(pieces) == [] and released
