@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from creditlab import schema as S
@@ -50,6 +51,18 @@ def test_saved_model_reloads_with_identical_predictions(spark, run, small_dir):
     assert sorted((r.rowno, r.probability) for r in again) == first
 
 
+@pytest.mark.parametrize("depth", [0, 4, 10])
+def test_batch_scores_are_exactly_those_of_the_fitted_trees(spark, run, depth):
+    features = run.table("training_features")
+    model = TR.fit_forest(features, TR.ForestSettings(num_trees=20, max_depth=depth))
+    vectors = TR.assembler().transform(TR.fill_features(features))
+    p1 = vector_to_array(F.col(TR.PROBABILITY)).getItem(1)
+    want = TR.forest_of(model).transform(vectors).select(S.ROW_KEY, p1, F.col(TR.PREDICTION)).collect()
+    scores = TR.score_feature_rows(model, features, [S.ROW_KEY])
+    assert "ArrowEvalPython" in scores._jdf.queryExecution().toString()
+    assert sorted(map(tuple, scores.collect())) == sorted(map(tuple, want))
+
+
 def test_refit_gives_the_same_trees(spark, small_dir):
     features = training_feature_table(spark, small_dir, cutoff=1200)
     settings = TR.ForestSettings(num_trees=10)
