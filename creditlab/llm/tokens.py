@@ -26,7 +26,7 @@ from creditlab.llm.words import split_words
 WORD_VOCABULARY = "word_bpe_49k.json"
 #: Latin letters, which a lower-case vocabulary keeps apart from the punctuation after them.
 LETTERS = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]+"
-PUNCTUATION = r"[.,;:!?|%&*$#()]*"
+PUNCTUATION = ".,;:!?|%&*$#()"
 TOKEN_ID = attrgetter("id")
 #: Its words show whether a tokenizer encodes each by itself, whatever its case and the punctuation after it.
 PROBE = "One two,\tTHREE.\n  Vierß; été! (five) the"
@@ -52,6 +52,11 @@ def _byte_letters() -> dict[int, int]:
     return {b: 256 + n for n, b in enumerate(hidden)}
 
 
+def _strings(array: pa.Array) -> list[str]:
+    """The strings of an array without nulls; much faster than ``to_pylist`` for many short ones."""
+    return array.to_numpy(zero_copy_only=False).tolist()
+
+
 class WordEncoder:
     """Encodes batches of texts; remembers at most ``most_words`` distinct words."""
 
@@ -77,18 +82,18 @@ class WordEncoder:
         return list(map(TOKEN_ID, self.tokenizer.model.tokenize(visible)))
 
     def _learn(self, words: pa.Array) -> None:
-        plain = pc.match_substring_regex(words, f"^{LETTERS}{PUNCTUATION}$")
+        plain = pc.match_substring_regex(words, f"^{LETTERS}[{PUNCTUATION}]*$")
         rest = pc.if_else(plain, pc.replace_substring_regex(words, f"^{LETTERS}", ""), "")
-        head = pc.if_else(plain, pc.utf8_lower(pc.replace_substring_regex(words, f"{PUNCTUATION}$", "")), words)
+        head = pc.if_else(plain, pc.utf8_lower(pc.utf8_rtrim(words, PUNCTUATION)), words)
         parts = pa.concat_arrays([head, rest]).dictionary_encode()
-        letters = pc.match_substring_regex(parts.dictionary, f"^{LETTERS}$").to_pylist()
-        found = list(map(self._part, parts.dictionary.to_pylist(), letters))
+        letters = pc.match_substring_regex(parts.dictionary, f"^{LETTERS}$").to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self._part, _strings(parts.dictionary), letters))
         sizes = np.fromiter(map(len, found), np.int32, len(found))
         ids = np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())
         order = parts.indices.to_numpy().reshape(2, -1).T.ravel()  # every word's letters, then its punctuation
         counts = sizes[order]
         place = np.repeat((np.cumsum(sizes) - sizes)[order] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        self.slots.update(zip(words.to_pylist(), range(len(self.starts), len(self.starts) + len(words))))
+        self.slots.update(zip(_strings(words), range(len(self.starts), len(self.starts) + len(words))))
         counts = counts.reshape(-1, 2).sum(1, dtype=np.int32)
         self.starts = np.concatenate([self.starts, (len(self.ids) + np.cumsum(counts) - counts).astype(np.int32)])
         self.counts = np.concatenate([self.counts, counts])
@@ -101,7 +106,7 @@ class WordEncoder:
             return np.concatenate([np.zeros(0, np.uint32), *found]), np.cumsum([0, *map(len, found)], dtype=np.int64)
         words, offsets = split_words(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = _strings(coded.dictionary)
         slots = np.fromiter(map(self.slots.get, distinct, repeat(-1)), np.int32, len(distinct))
         new = np.flatnonzero(slots < 0)
         if self.slots and len(self.slots) + len(new) > self.most_words:
