@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from creditlab import schema as S
 from creditlab import tables, workspace
+from creditlab.functions import features as FE
+from creditlab.functions.forest import forest_probabilities
 from creditlab.operators import split as SP
 from creditlab.operators import value_ranks as VR
 from creditlab.plans import training as TR
@@ -25,29 +27,23 @@ def decision_reasons(model: PipelineModel, applications: DataFrame, typical: dic
                      most: int = REASONS) -> DataFrame:
     """Up to ``most`` reasons per distinct application, the largest impact first.
 
-    A predictor that already has its typical value is not scored again, as its impact is 0.  ``typical`` may leave a
-    predictor out; NULL then stands for its typical value.  Equal impacts rank in the order of the predictors.
+    All versions of an application are scored side by side in its own row, and only the features that read the changed
+    predictor are derived again.  ``typical`` may leave a predictor out; NULL then stands for its typical value.  Equal
+    impacts rank in the order of the predictors.
     """
     usual = {p: F.lit(typical.get(p)).cast(S.BORROWER_SCHEMA[p].dataType) for p in S.PREDICTORS}
-
-    def version(changed: int | None):
-        return F.struct(F.lit(changed).cast("int").alias("changed"), *[
-            (usual[p] if i == changed else F.col(p)).alias(p) for i, p in enumerate(S.PREDICTORS)])
-
-    changed = [F.when(~F.col(p).eqNullSafe(usual[p]), version(i)) for i, p in enumerate(S.PREDICTORS)]
-    versions = F.filter(F.array(version(None), *changed), lambda v: v.isNotNull())
     distinct = A.deduplicate(applications.select(S.APPLICATION_ID, *S.PREDICTORS))
-    scored = TR.score(model, distinct.select(S.APPLICATION_ID, F.inline(versions)), [S.APPLICATION_ID, "changed"])
-    probability = F.col(TR.PROBABILITY)
-    together = scored.groupBy(S.APPLICATION_ID).agg(
-        F.max(F.when(F.col("changed").isNull(), probability)).alias(TR.PROBABILITY),
-        F.collect_list(F.when(F.col("changed").isNotNull(), F.struct(probability.alias("p"), "changed"))).alias("others"))
-    lowered = F.transform("others", lambda o: F.struct((o["p"] - probability).alias("change"), o["changed"].alias("changed")))
+    versions, names = FE.with_changed_features(distinct, usual, [S.APPLICATION_ID])
+    filled = TR.fill_features(versions, features=[c for c in versions.columns if c != S.APPLICATION_ID])
+    scored = filled.select(S.APPLICATION_ID, forest_probabilities(TR.forest_of(model), names).alias("scores"))
+    together = scored.select(S.APPLICATION_ID, F.get("scores", F.lit(0)).alias(TR.PROBABILITY), "scores")
+    lowered = F.array(*[F.struct((F.get("scores", F.lit(i + 1)) - F.col(TR.PROBABILITY)).alias("change"), F.lit(i).alias("changed"))
+                        for i in range(len(S.PREDICTORS))])
     reasons = F.slice(F.array_sort(F.filter(lowered, lambda o: o["change"] < 0)), 1, most)
-    names = F.array(*[F.lit(p) for p in S.PREDICTORS])
+    predictors = F.array(*[F.lit(p) for p in S.PREDICTORS])
     return together.select(S.APPLICATION_ID, TR.PROBABILITY, F.posexplode(reasons).alias("place", "reason")).select(
         S.APPLICATION_ID, (F.col("place") + 1).cast("int").alias("rank"),
-        F.get(names, F.col("reason.changed")).alias("predictor"), (-F.col("reason.change")).alias("impact"),
+        F.get(predictors, F.col("reason.changed")).alias("predictor"), (-F.col("reason.change")).alias("impact"),
         TR.PROBABILITY)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditlab import schema as S
 from creditlab import tables
+from creditlab.functions import features as FE
 from creditlab.operators import value_ranks as VR
 from creditlab.plans import decision_reasons as DR
 from creditlab.plans import retraining as RT
@@ -72,6 +73,16 @@ def test_reasons_match_one_by_one_scoring(spark, run, small_dir):
     assert sorted(tuple(r) for r in DR.decision_reasons(run.model, apps.union(apps), typical).collect()) == sorted(want)
 
 
+def test_only_features_of_the_changed_predictor_are_derived_again(spark, small_dir):
+    apps = A.deduplicate(tables.applications(spark, small_dir)).limit(50).persist()
+    changes = {S.AGE: F.lit(52), S.INCOME: F.lit(None).cast("int")}
+    rows, (plain, *versions) = FE.with_changed_features(apps, changes, [S.APPLICATION_ID])
+    assert plain == S.FEATURE_COLUMNS and 81 < len(rows.columns) < 81 + 40
+    for names, changed in zip([plain, *versions], [apps, *(apps.withColumn(p, v) for p, v in changes.items())]):
+        want = FE.with_features(changed, keep=[S.APPLICATION_ID]).collect()
+        assert sorted(map(str, map(tuple, rows.select(S.APPLICATION_ID, *names).collect()))) == sorted(map(str, map(tuple, want)))
+
+
 def test_retrained_model_is_saved_beside_the_current_one(spark, run, small_dir, tmp_path):
     labels = A.latest_labels(tables.outcomes(spark, small_dir)).select(S.APPLICATION_ID, S.LABEL)
     labelled = A.deduplicate(tables.applications(spark, small_dir)).join(labels, S.APPLICATION_ID)
