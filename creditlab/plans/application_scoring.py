@@ -81,11 +81,17 @@ def _scored_outcomes(spark: SparkSession, data_dir: str, cutoff: int) -> DataFra
     return scored_applications(spark, data_dir, cutoff).join(labels.drop(S.RECORDED_AT), S.APPLICATION_ID)
 
 
+def _stored_outcomes(spark: SparkSession, data_dir: str, cutoff: int) -> DataFrame:
+    """The scored outcomes as a written table, for statistics that read them several times for running totals."""
+    joined = workspace.new_location(spark, "scored-outcomes")
+    _scored_outcomes(spark, data_dir, cutoff).select(
+        S.APPLICATION_ID, S.SUBMITTED_AT, TR.PROBABILITY, S.LABEL).write.parquet(joined)
+    return spark.read.parquet(joined)
+
+
 def score_band_outcome_rates(spark: SparkSession, data_dir: str, cutoff: int = S.DEFAULT_CUTOFF) -> DataFrame:
     """Observed delinquency per decile of application score (band 1 lowest)."""
-    joined = workspace.new_location(spark, "scored-outcomes")  # read several times for the running totals
-    _scored_outcomes(spark, data_dir, cutoff).select(S.APPLICATION_ID, TR.PROBABILITY, S.LABEL).write.parquet(joined)
-    banded = RK.equal_size_bands(spark.read.parquet(joined), [TR.PROBABILITY, S.APPLICATION_ID], bands=10)
+    banded = RK.equal_size_bands(_stored_outcomes(spark, data_dir, cutoff), [TR.PROBABILITY, S.APPLICATION_ID], bands=10)
     return banded.groupBy("band").agg(
         F.count(F.lit(1)).alias("applications"),
         count_if(F.col(S.LABEL) == F.lit(1)).alias("delinquents"),
@@ -98,7 +104,7 @@ def score_band_outcome_rates(spark: SparkSession, data_dir: str, cutoff: int = S
 
 def scored_outcome_evaluation(spark: SparkSession, data_dir: str, cutoff: int = S.DEFAULT_CUTOFF) -> DataFrame:
     """Per month of submission: labelled scored applications, positives and exact AUC."""
-    rows = _scored_outcomes(spark, data_dir, cutoff).withColumn(
+    rows = _stored_outcomes(spark, data_dir, cutoff).withColumn(
         "month", A.utc_month(F.col(S.SUBMITTED_AT)))
     return RK.auc(rows, TR.PROBABILITY, S.LABEL, group_by=["month"]).select(
         "month", F.col("rows").alias("applications"), "positives", "auc")

@@ -59,6 +59,12 @@ def test_outcome_evaluation_counts_ties_half(spark, small_dir, scores):
         assert got[month].auc == (pytest.approx(wins / len(ones) / len(zeros)) if ones and zeros else None)
 
 
+def test_outcomes_are_joined_to_scores_once(spark, small_dir):
+    for report in (AS.scored_outcome_evaluation, AS.score_band_outcome_rates):
+        files = report(spark, small_dir, CUTOFF).inputFiles()
+        assert files and all("/scored-outcomes-" in f for f in files)
+
+
 def test_holdout_tables(spark, small_dir):
     rows = [r for r in MR.holdout_scoring(spark, small_dir, CUTOFF).collect() if r[S.LABEL] is not None]
     confusion = {(r.label, r.prediction): r.rows for r in MR.holdout_confusion_counts(spark, small_dir, CUTOFF).collect()}
